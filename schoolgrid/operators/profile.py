@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from schoolgrid.functions import numbers as N
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import classify as C
 
@@ -127,14 +128,18 @@ def approx_quartiles(df: DataFrame, group: str, column: str, accuracy: int = 10_
 
 
 def mean_rounded(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
-    """Mean of the non-null values per group, rounded to one decimal; null when all are null."""
-    return df.groupBy(*keys).agg(F.round(F.avg(column), 1).alias(name))
+    """Mean of the non-null one-decimal values per group, to one decimal; null when all are null."""
+    agg = df.groupBy(*keys).agg(N.sum_tenths(column).alias("_s"), F.count(column).alias("_n"))
+    return agg.select(*keys, N.mean_one_decimal(F.col("_s"), F.col("_n")).alias(name))
 
 
 def sector_status_lifetimes(lifetimes: DataFrame) -> DataFrame:
     """Locations per sector and status, with their mean years of operation."""
-    return lifetimes.groupBy("education_sector", "location_status").agg(
-        F.count(_one()).alias("locations"), F.round(F.avg("years_of_operation"), 1).alias("mean_years"))
+    agg = lifetimes.groupBy("education_sector", "location_status").agg(
+        F.count(_one()).alias("locations"), N.sum_tenths("years_of_operation").alias("_s"),
+        F.count("years_of_operation").alias("_n"))
+    return agg.select("education_sector", "location_status", "locations",
+                      N.mean_one_decimal(F.col("_s"), F.col("_n")).alias("mean_years"))
 
 
 def ordered_distribution(df: DataFrame, group: str, key: str) -> DataFrame:
@@ -152,7 +157,7 @@ def geocode_coverage(points: DataFrame) -> DataFrame:
     d = points.where(F.col("education_sector") != "primary")
     agg = d.groupBy("education_sector").agg(F.count("latitude").alias("matched"), F.count(_one()).alias("total"))
     return agg.select("education_sector", "matched", (F.col("total") - F.col("matched")).alias("failed"),
-                      "total", F.round(F.lit(100.0) * F.col("matched") / F.col("total"), 1).alias("coverage_pct"))
+                      "total", N.percent_one_decimal(F.col("matched"), F.col("total")).alias("coverage_pct"))
 
 
 def match_quality_audit(matched: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolgrid.functions import dates as D
+from schoolgrid.functions import numbers as N
 from schoolgrid.functions import status as ST
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import classify as C
@@ -101,7 +102,8 @@ def refined_summary(points: DataFrame) -> DataFrame:
     counts = sum_cells(points, cells).withColumn("value", F.col("value").cast("double"))
     per_sector = points.groupBy("education_sector").agg(
         F.count(F.lit(1)).alias("_n"), F.count("latitude").alias("_matched"),
-        F.round(F.avg("years_of_operation"), 1).alias("_mean"))
+        N.sum_tenths("years_of_operation").alias("_s"), F.count("years_of_operation").alias("_y"))
+    per_sector = per_sector.withColumn("_mean", N.mean_one_decimal(F.col("_s"), F.col("_y")))
     non_primary = F.col("education_sector") != "primary"
     extra = per_sector.select("education_sector", F.explode(F.array(
         F.struct(F.lit("mean_years").alias("section"), F.col("_mean").alias("value"),
@@ -109,7 +111,7 @@ def refined_summary(points: DataFrame) -> DataFrame:
         F.struct(F.lit("matched").alias("section"), F.col("_matched").cast("double").alias("value"),
                  non_primary.alias("keep")),
         F.struct(F.lit("coverage_pct").alias("section"),
-                 F.round(F.lit(100.0) * F.col("_matched") / F.col("_n"), 1).alias("value"),
+                 N.percent_one_decimal(F.col("_matched"), F.col("_n")).alias("value"),
                  non_primary.alias("keep")),
     )).alias("_r")).where(F.col("_r.keep")).select(
         F.col("_r.section").alias("section"), F.col("education_sector").alias("sector"),

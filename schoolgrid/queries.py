@@ -26,6 +26,7 @@ from schoolgrid.operators import cleaning, dedupe, fuzzy, geocode, lifetime, mat
 from schoolgrid.plans import jobs
 from schoolgrid.session import run_folder
 from schoolgrid.sources import tables as S
+from schoolgrid.streaming import changes
 
 AS_OF = _dt.date(2025, 1, 21)
 
@@ -523,3 +524,68 @@ def register_to_map_points(spark, data_dir):
                                          geocode.RecordedService(t.replies()), out, AS_OF,
                                          answered_path=f"{out}/answered_queries")
     return result.refined.points
+
+
+# Change feed ---------------------------------------------------------------------
+
+def _feed(t: Inputs) -> str:
+    """The change feed as a stream source: every register_changes file of the folder."""
+    return f"{t.dir}/register_changes*.parquet"
+
+
+def ingest_register_changes(spark, data_dir):
+    """Stream the change feed, drop repeated deliveries, quarantine invalid changes; accepted changes."""
+    t = Inputs(spark, data_dir)
+    out = run_folder(spark, "ingest_register_changes")
+    folders = changes.ingest_changes(spark, _feed(t), f"{out}/feed", f"{out}/checkpoint")
+    return folders.accepted(spark)
+
+
+def late_changes(spark, data_dir):
+    """Changes whose extract time is earlier than that of a change delivered before them."""
+    return changes.flag_late_changes(Inputs(spark, data_dir).changes())
+
+
+def daily_change_counts(spark, data_dir):
+    """Changes per extract day from the streamed feed: all, accepted and late."""
+    t = Inputs(spark, data_dir)
+    out = run_folder(spark, "daily_change_counts")
+    folders = changes.ingest_changes(spark, _feed(t), f"{out}/feed", f"{out}/checkpoint")
+    accepted = folders.accepted(spark)
+    every = accepted.unionByName(folders.quarantine(spark).drop("reject_reason"))
+    return changes.daily_change_counts(every, accepted)
+
+
+def _store(spark, t: Inputs, out: str) -> changes.SectorStore:
+    store = changes.SectorStore(spark, f"{out}/sector_tables")
+    store.initialize(t.locations())
+    return store
+
+
+def incremental_sector_locations(spark, data_dir):
+    """Sector tables kept current while the change feed streams in; the final tables."""
+    t = Inputs(spark, data_dir)
+    out = run_folder(spark, "incremental_sector_locations")
+    store = _store(spark, t, out)
+    changes.stream_sector_updates(spark, _feed(t), store, t.book(), AS_OF, f"{out}/feed", f"{out}/checkpoint")
+    return store.table()
+
+
+def upsert_sector_locations(spark, data_dir):
+    """All changes merged into the stored sector tables as one batch."""
+    t = Inputs(spark, data_dir)
+    out = run_folder(spark, "upsert_sector_locations")
+    store = _store(spark, t, out)
+    changes.upsert_changes(store, t.changes(), t.book(), AS_OF, changes.FeedFolders(f"{out}/feed"))
+    return store.table()
+
+
+def stream_geocode_new_addresses(spark, data_dir):
+    """Non-primary addresses the streamed changes add, geocoded through the (recorded) service."""
+    t = Inputs(spark, data_dir)
+    out = run_folder(spark, "stream_geocode_new_addresses")
+    store = _store(spark, t, out)
+    geocoder = changes.NewAddressGeocoder(spark, geocode.RecordedService(t.replies()), f"{out}/answered")
+    changes.stream_sector_updates(spark, _feed(t), store, t.book(), AS_OF, f"{out}/feed", f"{out}/checkpoint",
+                                  geocoder=geocoder)
+    return geocoder.results(store)
