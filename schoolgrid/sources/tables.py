@@ -184,10 +184,18 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite",
     w.csv(path)
 
 
+# Marker no field holds; an unquoted empty field is read as this and so as null.
+_NO_FIELD = "\u0001"
+
+
 def read_csv_as(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a CSV written by write_csv, with its declared types."""
+    """Read back a CSV written by write_csv, with its declared types.
+
+    An unquoted empty field is null and a quoted one ("") is the empty text.
+    """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("escape", '"').option("nullValue", _NO_FIELD).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).option("dateFormat", "yyyy-MM-dd")
             .option("enforceSchema", False)
             .csv(path))
