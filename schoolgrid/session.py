@@ -38,11 +38,34 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Row counts (capped) of plans already checked in this process, keyed by the
+# plan's semantic hash and the files it reads (a rewritten table has new files).
+_checked: dict[tuple, int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the table is proven to hold at most max_rows rows.
 
     Counting stops after max_rows + 1 rows, so the check is cheap even for a
-    large table, which is then joined by a shuffle instead.
+    large table, which is then joined by a shuffle instead.  A plan checked
+    once over the same files is not counted again.
     """
-    n = df.limit(max_rows + 1).count()
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    n = _checked.get(key)
+    if n is None:
+        n = _checked[key] = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than there are cores.
+
+    A table stored as one large row group is read by a single task; the
+    row-wise cleaning that follows is CPU-bound, so the rows are dealt out
+    round-robin first.  A scan with enough tasks is returned as it is, so a
+    large input is never shuffled here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

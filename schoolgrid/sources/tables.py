@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from schoolgrid.session import spread_small_scan
+
 S = T.StringType()
 
 REGISTER_TEXT_COLUMNS = [
@@ -108,7 +110,7 @@ def read_register(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".csv"):
         df = read_text_csv(spark, path, _names(REGISTER_SCHEMA))
         return df.withColumn("line_no", F.col("line_no").cast("long"))
-    return read_parquet(spark, path, REGISTER_SCHEMA)
+    return spread_small_scan(read_parquet(spark, path, REGISTER_SCHEMA))
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
