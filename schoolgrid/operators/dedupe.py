@@ -25,6 +25,7 @@ from schoolgrid.functions import status as ST
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import classify as C
 from schoolgrid.operators.cleaning import CLEAN_ORGANIZATION_COLUMNS
+from schoolgrid.operators.ranking import HOT_GROUP_ROWS, rank_within_groups
 
 ADDRESS_KEY = ["education_sector", "full_address", "postcode_cleaned"]
 
@@ -75,12 +76,15 @@ def sector_locations(clean: DataFrame, book: DataFrame, extra: list[str] | None
     return keep_latest(tagged).select(*SECTOR_LOCATION_COLUMNS, *(extra or []))
 
 
-def sort_by_recency(clean: DataFrame, book: DataFrame) -> DataFrame:
-    """Rank every record within its address group, 1 for the record the selection keeps."""
-    tagged = split_by_sector(clean, book)
-    w = Window.partitionBy(*ADDRESS_KEY).orderBy(*recency_order())
-    return tagged.select("line_no", "education_sector",
-                         F.row_number().over(w).cast("int").alias("recency_rank"))
+def sort_by_recency(clean: DataFrame, book: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Rank every record within its address group, 1 for the record the selection keeps.
+
+    Address groups above ``hot_rows`` records are ranked across many tasks
+    (see :mod:`schoolgrid.operators.ranking`).
+    """
+    tagged = split_by_sector(clean, book).select("line_no", *ADDRESS_KEY, "dt_in_bedrijf", "dt_uit_bedrijf")
+    ranked = rank_within_groups(tagged, ADDRESS_KEY, recency_order(), "recency_rank", hot_rows=hot_rows)
+    return ranked.select("line_no", "education_sector", F.col("recency_rank").cast("int"))
 
 
 def _recency_struct() -> Column:

@@ -73,3 +73,13 @@ def test_summaries_count_every_row(spark, odd_dir):
     total = clean.count()
     assert s[("total", None, None)] == total
     assert sum(v for (sec, _, _), v in s.items() if sec == "by_sector") == total
+
+
+def test_ranks_of_hot_groups_equal_a_plain_window(spark, odd_dir):
+    t = Inputs(spark, odd_dir)
+    plain = {r.line_no: r.recency_rank for r in dedupe.sort_by_recency(t.clean(), t.book()).collect()}
+    sizes = dedupe.address_group_sizes(t.clean(), t.book()).agg(F.max("n")).collect()[0][0]
+    assert sizes > 20
+    split = {r.line_no: r.recency_rank
+             for r in dedupe.sort_by_recency(t.clean(), t.book(), hot_rows=20).collect()}
+    assert split == plain
