@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolgrid.session import bounded_broadcast
+from schoolgrid.session import bounded_broadcast, materialize
 
 # Groups larger than this are split across tasks; smaller ones are sorted whole.
 HOT_GROUP_ROWS = 1_000_000
@@ -36,7 +36,8 @@ def rank_within_groups(df: DataFrame, keys: list[str], order: list[Column], name
         name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     n = chunks or max(df.sparkSession.sparkContext.defaultParallelism, 1) * 4
     spread = (df.join(hot, keys, "left_semi").repartitionByRange(n, *[F.col(k) for k in keys], *order)
-              .withColumn("_chunk", F.spark_partition_id()).checkpoint())
+              .withColumn("_chunk", F.spark_partition_id()))
+    spread = materialize(spread)
     local = spread.withColumn("_local", F.row_number().over(
         Window.partitionBy("_chunk", *keys).orderBy(*order)))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

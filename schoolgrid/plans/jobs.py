@@ -173,7 +173,9 @@ def export_points(points: DataFrame, out_dir: str) -> dict[str, str]:
     """Write one CSV per sector with a header: the 16 export columns, plus coordinates outside primary.
 
     Each sector is written on its own, so a failure in one sector is logged
-    and does not stop the others.  Returns the folder of every written sector.
+    and does not stop the others; with points partitioned by sector each
+    export reads only its own partition.  Returns the folder of every
+    written sector.
     """
     written = {}
     for sector in SECTORS:
@@ -206,7 +208,8 @@ class Refined:
 def refine_locations(locations: DataFrame, book: DataFrame, lookup: DataFrame | None, out_dir: str,
                      as_of: _dt.date) -> Refined:
     """Build, write and export the map points of all four sectors, with their summary."""
-    points = write_table(refine(locations, book, lookup, as_of), f"{out_dir}/map_points")
+    points = write_table(refine(locations, book, lookup, as_of), f"{out_dir}/map_points",
+                         partition_by=["education_sector"])
     points = points.select(*REFINED_COLUMNS)
     exports = export_points(points, f"{out_dir}/exports")
     summary = write_table(reports.refined_summary(points), f"{out_dir}/refined_summary")

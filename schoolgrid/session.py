@@ -69,3 +69,17 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage: write the rows to the checkpoint folder and continue from there.
+
+    The rows are persisted while the checkpoint is written, so the input is
+    computed once rather than once for the action and again for the write.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from schoolgrid.functions import dates as D
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import cleaning, dedupe, geocode
-from schoolgrid.session import bounded_broadcast
+from schoolgrid.session import bounded_broadcast, materialize
 from schoolgrid.sources.tables import CHANGES_SCHEMA
 
 REASON_MISSING_ID = "missing institution id"
@@ -223,7 +223,7 @@ class SectorStore:
         cand = (cand.join(known, dedupe.ADDRESS_KEY, "left")
                 .withColumn("is_new_key", F.coalesce("_known_new", F.lit(True))).drop("_known_new"))
         merged = dedupe.keep_latest(stored.unionByName(cand.select(*stored.columns)))
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged)
         self._write(merged, "dynamic")
         return merged
 
