@@ -145,23 +145,31 @@ def postcode_from_text(c) -> F.Column:
                             F.regexp_extract(col, _POSTCODE_IN_TEXT, 2)))
 
 
-def match_weighted(locations: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def match_weighted(locations: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD,
+                   text_col: str = "geocode_query", id_col: str = "geo_id") -> DataFrame:
     """Match non-primary locations against lookup entries that carry only a long query text.
 
-    Candidates share the sector and the postcode found in the entry's query
-    text; their short standardised address is scored against the entry's
-    standardised query text.  The best entry at or above the threshold wins,
-    ties to the lowest id; no candidate gives nulls.  One row per location.
+    The lookup needs the query text, latitude and longitude; an id column
+    and a sector column are used when present (without an id, the entry's
+    position in the scan stands in).  Candidates share the postcode found in the entry's
+    query text, and the sector when the lookup has one; their short
+    standardised address is scored against the entry's standardised query
+    text.  The best entry at or above the threshold wins, ties to the lowest
+    id; no candidate gives nulls.  One row per location.
     """
     loc = (locations.where(F.col("education_sector") != "primary")
            .select("line_no", "education_sector", TX.clean_postcode("postcode_vest").alias("_pc"),
                    TX.standardize_address("full_address").alias("address_key")))
-    lk = lookup.select(F.col("geo_id"), F.col("education_sector").alias("_s"),
-                       postcode_from_text("geocode_query").alias("_lpc"),
-                       TX.standardize_address("geocode_query").alias("query_key"), "latitude", "longitude")
+    entry_id = F.col(id_col) if id_col in lookup.columns else F.monotonically_increasing_id()
+    sector = F.col("education_sector") if "education_sector" in lookup.columns else F.lit(None).cast("string")
+    lk = lookup.select(entry_id.alias("geo_id"), sector.alias("_s"),
+                       postcode_from_text(text_col).alias("_lpc"),
+                       TX.standardize_address(text_col).alias("query_key"), "latitude", "longitude")
     lk = lk.where((F.col("_lpc") != "") & (F.col("query_key") != ""))
-    cand = loc.where((F.col("_pc") != "") & (F.col("address_key") != "")).join(
-        lk, (F.col("education_sector") == F.col("_s")) & (F.col("_pc") == F.col("_lpc")), "inner")
+    same_block = F.col("_pc") == F.col("_lpc")
+    if "education_sector" in lookup.columns:
+        same_block = same_block & (F.col("education_sector") == F.col("_s"))
+    cand = loc.where((F.col("_pc") != "") & (F.col("address_key") != "")).join(lk, same_block, "inner")
     scored = score_pairs(cand, "address_key", "query_key").where(F.col("score") >= threshold)
     best = (scored.groupBy("line_no")
             .agg(F.min(F.struct((-F.col("score")).alias("neg"), "geo_id", "latitude", "longitude")).alias("_b"))

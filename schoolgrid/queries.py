@@ -589,3 +589,27 @@ def stream_geocode_new_addresses(spark, data_dir):
     changes.stream_sector_updates(spark, _feed(t), store, t.book(), AS_OF, f"{out}/feed", f"{out}/checkpoint",
                                   geocoder=geocoder)
     return geocoder.results(store)
+
+
+# Further checks -----------------------------------------------------------------
+
+def geocode_outcomes(spark, data_dir):
+    """How the geocoding service answered: queries and calls used per final outcome."""
+    results = geocode.resolve_replies(Inputs(spark, data_dir).replies())
+    return results.groupBy("outcome").agg(F.count(F.lit(1)).alias("queries"),
+                                          F.sum("calls_used").cast("long").alias("calls"))
+
+
+def programme_duplicates(spark, data_dir):
+    """Programme rows that occur more than once, identically, with how often they occur."""
+    p = Inputs(spark, data_dir).programmes()
+    return (p.groupBy(*p.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1))
+
+
+def quarantine_reasons(spark, data_dir):
+    """Distinct register changes the ingest would quarantine, per reason."""
+    d = changes.distinct_changes(Inputs(spark, data_dir).changes())
+    return (d.withColumn("reject_reason", changes.rejection_reason())
+            .where(F.col("reject_reason").isNotNull())
+            .groupBy("reject_reason").agg(F.count(F.lit(1)).alias("changes")))

@@ -427,6 +427,25 @@ UNION ALL SELECT 'function_type', education_sector, function_type, NULL, count(*
 UNION ALL SELECT 'temporal_status', education_sector, temporal_status, NULL, count(*) FROM locs GROUP BY 2, 3
 """
 
+GEOCODE_OUTCOME_COUNTS = f"""
+WITH r AS ({PROVIDER_RESULTS})
+SELECT outcome, count(*)::BIGINT AS queries, sum(calls_used)::BIGINT AS calls FROM r GROUP BY 1
+"""
+
+REPEATED_PROGRAMME_ROWS = """
+SELECT opleidingscode, onderwijssector, onderwijstype, soort_opleiding_mbo, naam, omschrijving, begindatum,
+       einddatum, datum_laatste_wijziging, niveau, leerweg, count(*)::BIGINT AS occurrences
+FROM programme_register
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+QUARANTINE_REASON_COUNTS = f"""
+WITH d AS (SELECT DISTINCT * FROM register_changes),
+r AS (SELECT CASE WHEN {blank('nr_administratie')} THEN 'missing institution id'
+                  WHEN {_invalid('dt_in_bedrijf')} THEN 'invalid opening date' END AS reject_reason FROM d)
+SELECT reject_reason, count(*)::BIGINT AS changes FROM r WHERE reject_reason IS NOT NULL GROUP BY 1
+"""
+
 ORACLES: dict[str, str] = {
     "count_records": COUNT_RECORDS,
     "value_counts": CODE_VALUE_COUNTS,
@@ -475,4 +494,7 @@ ORACLES: dict[str, str] = {
     "institutions_without_locations": LONELY_INSTITUTIONS,
     "organization_summary": ORGANIZATION_SUMMARY,
     "sector_summary": SECTOR_SUMMARY,
+    "geocode_outcomes": GEOCODE_OUTCOME_COUNTS,
+    "programme_duplicates": REPEATED_PROGRAMME_ROWS,
+    "quarantine_reasons": QUARANTINE_REASON_COUNTS,
 }

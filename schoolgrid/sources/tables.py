@@ -137,6 +137,15 @@ def read_codebook(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, CODEBOOK_SCHEMA)
 
 
+def read_stage_table(spark: SparkSession, path: str, sector: str | None = None) -> DataFrame:
+    """A stage table written partitioned by education_sector, whole or for one sector.
+
+    The sector filter is a partition filter, so only that sector's folder is read.
+    """
+    df = spark.read.parquet(path)
+    return df.where(F.col("education_sector") == sector) if sector else df
+
+
 # Windows-1252 differs from ISO-8859-1 only in bytes 0x80-0x9F.  Reading the
 # file as ISO-8859-1 yields U+0080-U+009F for those bytes; this pair of strings
 # maps each of them to its Windows-1252 character.  The five bytes that

@@ -122,3 +122,17 @@ def test_weighted_match_returns_one_row_per_location(spark, small_dir):
     out = fuzzy.match_weighted(locs, t.geocoded())
     n = locs.where(F.col("education_sector") != "primary").count()
     assert out.count() == n == out.select("line_no").distinct().count()
+
+
+def test_weighted_match_accepts_a_three_column_lookup(spark):
+    # Made-up old-shape lookup: only the long query text and coordinates.
+    loc = spark.createDataFrame(
+        [(1, "higher", "Kerkstraat 12 ", "1234 AB"), (2, "higher", "Dorpsweg 3 ", "1234AB"),
+         (3, "higher", "Kerkstraat 12 ", "9999ZZ")],
+        "line_no long, education_sector string, full_address string, postcode_vest string")
+    lookup = spark.createDataFrame(
+        [("Kerkstraat 12 , 1234AB, Delft, Zuid-Holland, Netherlands", 52.0, 4.0),
+         ("Molenlaan 8 , 1234AB, Delft, Zuid-Holland, Netherlands", 51.0, 4.5)],
+        "geocode_query string, latitude double, longitude double")
+    out = {r.line_no: (r.latitude, r.match_score is not None) for r in fuzzy.match_weighted(loc, lookup).collect()}
+    assert out[1] == (52.0, True) and out[3] == (None, False)
