@@ -24,7 +24,7 @@ from schoolgrid.functions import text as TX
 from schoolgrid.operators import classify as C
 from schoolgrid.operators import cleaning, dedupe, fuzzy, geocode, lifetime, matching, profile, reports
 from schoolgrid.plans import jobs
-from schoolgrid.session import run_folder
+from schoolgrid.session import materialize, run_folder
 from schoolgrid.sources import tables as S
 from schoolgrid.streaming import changes
 
@@ -37,6 +37,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.dir = data_dir.rstrip("/")
+        self._shared_locations: DataFrame | None = None
+        self._shared_lookup: DataFrame | None = None
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}.parquet"
@@ -71,6 +73,18 @@ class Inputs:
     def lookup(self) -> DataFrame:
         return matching.coordinate_lookup(self.geocoded())
 
+    def shared_locations(self) -> DataFrame:
+        """The sector tables computed once and kept, for queries that use them in several branches."""
+        if self._shared_locations is None:
+            self._shared_locations = materialize(self.locations())
+        return self._shared_locations
+
+    def shared_lookup(self) -> DataFrame:
+        """The coordinate lookup computed once and kept."""
+        if self._shared_lookup is None:
+            self._shared_lookup = materialize(self.lookup())
+        return self._shared_lookup
+
     def clean_programmes(self) -> DataFrame:
         return cleaning.clean_programmes(self.programmes(), AS_OF)
 
@@ -355,32 +369,32 @@ def match_exact(spark, data_dir):
 def match_fuzzy(spark, data_dir):
     """Edit-similarity matches (at least 85) for locations without an exact hit."""
     t = Inputs(spark, data_dir)
-    return matching.match_fuzzy(t.locations(), t.lookup())
+    return matching.match_fuzzy(t.shared_locations(), t.shared_lookup())
 
 
 def best_candidate(spark, data_dir):
     """Most similar geocoded address of every non-primary location, no threshold."""
     t = Inputs(spark, data_dir)
-    return matching.best_candidate(t.locations(), t.lookup())
+    return matching.best_candidate(t.shared_locations(), t.shared_lookup())
 
 
 def match_cascade(spark, data_dir):
     """Exact then fuzzy coordinates of non-primary locations, with method and score."""
     t = Inputs(spark, data_dir)
-    return matching.match_cascade(t.locations(), t.lookup())
+    return matching.match_cascade(t.shared_locations(), t.shared_lookup())
 
 
 def attach_coordinates(spark, data_dir):
     """Coordinates for every sector location: matched outside primary, null in primary."""
     t = Inputs(spark, data_dir)
-    return matching.attach_coordinates(t.locations(), t.lookup())
+    return matching.attach_coordinates(t.shared_locations(), t.shared_lookup())
 
 
 def match_quality_audit(spark, data_dir):
     """Locations per sector and match method, with coordinates and mean score."""
     t = Inputs(spark, data_dir)
-    locs = t.locations()
-    m = matching.match_cascade(locs, t.lookup())
+    locs = t.shared_locations()
+    m = matching.match_cascade(locs, t.shared_lookup())
     m = m.join(locs.select("line_no", "education_sector"), "line_no")
     return profile.match_quality_audit(m)
 
@@ -461,19 +475,19 @@ def refine_locations(spark, data_dir):
     """Build, write and export the map points of all four sectors."""
     t = Inputs(spark, data_dir)
     out = run_folder(spark, "refine_locations")
-    return jobs.refine_locations(t.locations(), t.book(), t.lookup(), out, AS_OF).points
+    return jobs.refine_locations(t.shared_locations(), t.book(), t.shared_lookup(), out, AS_OF).points
 
 
 def refined_summary(spark, data_dir):
     """Summary of the map points in long form."""
     t = Inputs(spark, data_dir)
-    return reports.refined_summary(jobs.refine(t.locations(), t.book(), t.lookup(), AS_OF))
+    return reports.refined_summary(jobs.refine(t.shared_locations(), t.book(), t.shared_lookup(), AS_OF))
 
 
 def geocode_coverage(spark, data_dir):
     """Map points with and without coordinates per non-primary sector."""
     t = Inputs(spark, data_dir)
-    return profile.geocode_coverage(jobs.refine(t.locations(), t.book(), t.lookup(), AS_OF))
+    return profile.geocode_coverage(jobs.refine(t.shared_locations(), t.book(), t.shared_lookup(), AS_OF))
 
 
 def export_gis_points(spark, data_dir):
