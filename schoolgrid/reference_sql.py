@@ -446,6 +446,235 @@ r AS (SELECT CASE WHEN {blank('nr_administratie')} THEN 'missing institution id'
 SELECT reject_reason, count(*)::BIGINT AS changes FROM r WHERE reject_reason IS NOT NULL GROUP BY 1
 """
 
+CLEAN_REGISTER = f"""
+WITH {CLEAN.strip()}
+SELECT line_no, nr_administratie, code_functie, code_soort, education_sector, institution_type, naam_volledig,
+       full_address, postcode_vest, naam_plaats_vest, provincie_vest, dt_in_bedrijf, dt_uit_bedrijf, is_active,
+       code_stand_record
+FROM clean2
+"""
+
+CLEAN_PROGRAMME_CTE = f"""
+cp AS (
+  SELECT onderwijssector, {PROGRAMME_SECTOR_CASE} AS education_sector, onderwijstype, soort_opleiding_mbo,
+         opleidingscode, naam, omschrijving, {dmy('begindatum')} AS begindatum,
+         {open_end(dmy('einddatum'))} AS einddatum, niveau, leerweg
+  FROM programme_register
+),
+cp2 AS (
+  SELECT onderwijssector, education_sector,
+         CASE WHEN education_sector = 'vocational' THEN soort_opleiding_mbo ELSE onderwijstype END AS education_type,
+         onderwijstype, opleidingscode, naam, omschrijving, begindatum, einddatum,
+         (einddatum IS NULL OR einddatum > {AS_OF}) AS is_active, niveau, leerweg
+  FROM cp
+)"""
+
+CLEAN_PROGRAMME_TABLE = f"WITH {CLEAN_PROGRAMME_CTE.strip()} SELECT * FROM cp2"
+
+PROGRAMME_SUMMARY = f"""
+WITH {CLEAN_PROGRAMME_CTE.strip()}
+SELECT 'total' AS section, NULL::VARCHAR AS sector, NULL::VARCHAR AS key1, NULL::VARCHAR AS key2,
+       count(*)::BIGINT AS value FROM cp2
+UNION ALL SELECT 'by_sector', education_sector, NULL, NULL, count(*) FROM cp2
+          WHERE education_sector IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'by_sector_activity', education_sector, CASE WHEN is_active THEN 'true' ELSE 'false' END, NULL,
+                 count(*) FROM cp2 WHERE education_sector IS NOT NULL GROUP BY 2, 3
+UNION ALL SELECT 'by_sector_type', education_sector, education_type, NULL, count(*) FROM cp2
+          WHERE education_sector IS NOT NULL AND education_type IS NOT NULL GROUP BY 2, 3
+"""
+
+
+def geocode_query_sql(alias: str = "") -> str:
+    a = f"{alias}." if alias else ""
+    parts = [f"coalesce({a}{c}, '')" for c in ("full_address", "postcode_vest", "naam_plaats_vest", "provincie_vest")]
+    return " || ', ' || ".join(parts) + " || ', Netherlands'"
+
+
+REGISTER_GEOCODE_QUERIES = f"""
+WITH {CLEAN.strip()}
+SELECT line_no, {geocode_query_sql()} AS geocode_query FROM clean2
+"""
+
+GAZETTEER_COORDINATES = f"""
+WITH {TAGGED.strip()},
+g AS (
+  SELECT {std_key('geocode_query')} AS k,
+         arg_max({{'geo_id': geo_id, 'lat': latitude, 'lon': longitude}}, geo_id) AS best
+  FROM geocoded_addresses GROUP BY 1
+),
+q AS (SELECT line_no, {std_key(geocode_query_sql())} AS k FROM locs WHERE education_sector <> 'primary')
+SELECT q.line_no, g.best.lat AS latitude, g.best.lon AS longitude, g.best.geo_id AS matched_geo_id
+FROM q LEFT JOIN g ON q.k = g.k AND g.k <> ''
+"""
+
+SERVICE_GEOCODED_LOCATIONS = f"""
+WITH {TAGGED.strip()},
+res AS ({PROVIDER_RESULTS}),
+q AS (SELECT line_no, education_sector, full_address, postcode_vest, {geocode_query_sql()} AS geocode_query
+      FROM locs WHERE education_sector <> 'primary')
+SELECT q.line_no, q.education_sector, q.full_address, q.postcode_vest, q.geocode_query, res.latitude, res.longitude
+FROM q LEFT JOIN res ON q.geocode_query = res.query
+"""
+
+PRIMARY_EXPORT_POINTS = f"""
+WITH {LIFE.strip()}
+SELECT nr_administratie, code_functie, code_soort, naam_volledig, full_address, postcode_vest, naam_plaats_vest,
+       provincie_vest, location_status, facility_type, years_of_operation, decade_opened, decade_closed,
+       operation_period, dt_in_bedrijf, dt_uit_bedrijf
+FROM life WHERE education_sector = 'primary'
+"""
+
+ACCEPTED_CHANGES_CTE = f"""
+feed AS (SELECT DISTINCT * FROM register_changes),
+accepted AS (
+  SELECT * FROM feed WHERE NOT {blank('nr_administratie')} AND NOT {_invalid('dt_in_bedrijf')}
+)"""
+
+ACCEPTED_CHANGES = f"WITH {ACCEPTED_CHANGES_CTE.strip()} SELECT * FROM accepted"
+
+DAILY_CHANGES = f"""
+WITH {ACCEPTED_CHANGES_CTE.strip()},
+late AS ({LATE_CHANGE_FLAGS})
+SELECT (DATE '1970-01-01' + (epoch_us(l.extract_ts) // 86400000000)::INTEGER) AS extract_day,
+       count(*)::BIGINT AS changes,
+       count(*) FILTER (WHERE a.change_id IS NOT NULL)::BIGINT AS accepted,
+       count(*) FILTER (WHERE l.is_late)::BIGINT AS late
+FROM late l LEFT JOIN (SELECT DISTINCT change_id FROM accepted) a ON l.change_id = a.change_id
+GROUP BY 1
+"""
+
+_CHANGE_ADDRESS = " || ' ' || ".join(
+    strip(f"coalesce(a.{c}, '')") for c in ("naam_straat_vest", "nr_huis_vest", "nr_huis_toev_vest"))
+
+MERGED_CTE = f"""{TAGGED},
+{ACCEPTED_CHANGES_CTE.strip()},
+change_rows AS (
+  SELECT NULL::BIGINT AS line_no, a.nr_administratie, a.code_functie, a.code_soort,
+         b.sector_split AS education_sector, b.institution_type, a.naam_volledig,
+         {_CHANGE_ADDRESS} AS full_address,
+         {clean_postcode('a.postcode_vest')} AS postcode_vest, a.naam_plaats_vest, a.provincie_vest,
+         {dmy('a.dt_in_bedrijf')} AS dt_in_bedrijf, {open_end(dmy('a.dt_uit_bedrijf'))} AS dt_uit_bedrijf,
+         a.code_stand_record, a.change_id
+  FROM accepted a JOIN soort_codes b ON a.code_soort = b.code
+),
+change_tagged AS (
+  SELECT line_no, nr_administratie, code_functie, code_soort, education_sector, institution_type, naam_volledig,
+         full_address, postcode_vest, naam_plaats_vest, provincie_vest, dt_in_bedrijf, dt_uit_bedrijf,
+         (dt_uit_bedrijf IS NULL OR dt_uit_bedrijf > {AS_OF}) AS is_active, code_stand_record,
+         replace(lower(postcode_vest), ' ', '') AS postcode_cleaned, code_soort AS location_type,
+         code_functie AS function_type,
+         CASE WHEN dt_uit_bedrijf IS NULL OR dt_uit_bedrijf > {AS_OF} THEN 'Active' ELSE 'Historical' END
+           AS temporal_status,
+         change_id
+  FROM change_rows
+),
+both_rows AS (
+  SELECT *, NULL::BIGINT AS change_id FROM tagged
+  UNION ALL SELECT * FROM change_tagged
+),
+merged AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY education_sector, full_address, postcode_cleaned
+                                 ORDER BY dt_in_bedrijf DESC NULLS LAST, dt_uit_bedrijf ASC NULLS LAST,
+                                          line_no ASC NULLS LAST, change_id ASC NULLS LAST) AS rn
+    FROM both_rows) WHERE rn = 1
+)"""
+
+MERGED_SECTOR_TABLES = f"WITH {MERGED_CTE.strip()} SELECT * FROM merged"
+
+NEW_ADDRESS_GEOCODES = f"""
+WITH {MERGED_CTE.strip()},
+res AS ({PROVIDER_RESULTS}),
+new_keys AS (
+  SELECT m.* FROM merged m
+  WHERE m.education_sector <> 'primary' AND NOT EXISTS (
+    SELECT 1 FROM locs l WHERE l.education_sector = m.education_sector AND l.full_address = m.full_address
+                           AND l.postcode_cleaned = m.postcode_cleaned)
+)
+SELECT n.education_sector, n.full_address, n.postcode_cleaned, {geocode_query_sql('n')} AS geocode_query,
+       res.latitude, res.longitude
+FROM new_keys n LEFT JOIN res ON {geocode_query_sql('n')} = res.query
+"""
+
+
+def dense(cells: str) -> str:
+    """Zero-fill cells (section, sector, key1, key2, value) per section and sector."""
+    return f"""
+cells AS ({cells}),
+d1 AS (SELECT DISTINCT section, sector, key1 FROM cells),
+d2 AS (SELECT DISTINCT section, sector, key2 FROM cells),
+filled AS (
+  SELECT d1.section, d1.sector, d1.key1, d2.key2, coalesce(c.value, 0)::BIGINT AS value
+  FROM d1 JOIN d2 ON d1.section = d2.section AND d1.sector IS NOT DISTINCT FROM d2.sector
+  LEFT JOIN cells c ON c.section = d1.section AND c.sector IS NOT DISTINCT FROM d1.sector
+                   AND c.key1 = d1.key1 AND c.key2 = d2.key2
+)"""
+
+
+_MEMBERSHIP = """
+m AS (
+  SELECT r.*, s.audit_sector FROM org_register r
+  JOIN (SELECT code, unnest(audit_sectors) AS audit_sector FROM soort_codes) s ON r.code_soort = s.code
+)"""
+
+_AUDIT_CODE_CELLS = """
+  SELECT 'code_by_function' AS section, audit_sector AS sector, code_soort AS key1, code_functie AS key2,
+         count(*) AS value FROM m WHERE code_functie IS NOT NULL GROUP BY 2, 3, 4
+  UNION ALL
+  SELECT 'code_by_status', audit_sector, code_soort,
+         CASE WHEN dt_uit_bedrijf IS NOT NULL AND dt_uit_bedrijf <> '' THEN 'Historical' ELSE 'Active' END,
+         count(*) FROM m GROUP BY 2, 3, 4
+  UNION ALL
+  SELECT 'code_by_province', audit_sector, code_soort, provincie_vest, count(*) FROM m
+  WHERE provincie_vest IS NOT NULL GROUP BY 2, 3, 4"""
+
+AUDIT_CODE_COUNTS = f"""
+WITH {_MEMBERSHIP.strip()},
+{dense(_AUDIT_CODE_CELLS).strip()}
+SELECT * FROM filled
+UNION ALL SELECT 'total', audit_sector, NULL, NULL, count(*)::BIGINT FROM m GROUP BY 2
+"""
+
+_AUDIT_DECADE_CELLS = """
+  SELECT 'opened' AS section, NULL::VARCHAR AS sector, opened AS key1, code_soort AS key2, count(*) AS value
+  FROM r GROUP BY 3, 4
+  UNION ALL SELECT 'closed', NULL, closed, code_soort, count(*) FROM r GROUP BY 3, 4"""
+
+AUDIT_DECADE_COUNTS = f"""
+WITH r AS (
+  SELECT code_soort,
+         coalesce((floor(year({dmy('dt_in_bedrijf')}) / 10) * 10)::INTEGER, -1)::VARCHAR AS opened,
+         coalesce((floor(year({dmy('dt_uit_bedrijf')}) / 10) * 10)::INTEGER, -1)::VARCHAR AS closed
+  FROM org_register WHERE code_soort IS NOT NULL
+),
+{dense(_AUDIT_DECADE_CELLS).strip()}
+SELECT * FROM filled
+"""
+
+AUDIT_RELATIONSHIP_COUNTS = f"""
+WITH sectors AS (SELECT unnest(['primary', 'secondary', 'vocational', 'higher']) AS sector),
+inst AS (
+  SELECT b.sector_split AS sector, count(*) AS n FROM org_register r
+  JOIN soort_codes b ON r.code_soort = b.code AND NOT b.is_location GROUP BY 1
+),
+loc_codes AS (SELECT code FROM soort_codes WHERE is_location),
+per_code AS (
+  SELECT c.code, count(r.code_soort) AS n FROM loc_codes c LEFT JOIN org_register r ON r.code_soort = c.code
+  GROUP BY 1
+),
+lonely AS ({LONELY_INSTITUTIONS})
+SELECT 'institution_rows' AS section, s.sector, NULL::VARCHAR AS key1, NULL::VARCHAR AS key2,
+       coalesce(i.n, 0)::BIGINT AS value
+FROM sectors s LEFT JOIN inst i ON s.sector = i.sector
+UNION ALL SELECT 'location_rows', s.sector, p.code, NULL, p.n::BIGINT FROM sectors s, per_code p
+UNION ALL SELECT 'institutions_without_locations', sector, NULL, NULL, institutions FROM lonely
+"""
+
+AUDIT_REPORT = f"""
+WITH a AS ({AUDIT_CODE_COUNTS}), b AS ({AUDIT_RELATIONSHIP_COUNTS}), c AS ({AUDIT_DECADE_COUNTS})
+SELECT * FROM a UNION ALL SELECT * FROM b UNION ALL SELECT * FROM c
+"""
+
 ORACLES: dict[str, str] = {
     "count_records": COUNT_RECORDS,
     "value_counts": CODE_VALUE_COUNTS,
@@ -497,4 +726,20 @@ ORACLES: dict[str, str] = {
     "geocode_outcomes": GEOCODE_OUTCOME_COUNTS,
     "programme_duplicates": REPEATED_PROGRAMME_ROWS,
     "quarantine_reasons": QUARANTINE_REASON_COUNTS,
+    "clean_organizations": CLEAN_REGISTER,
+    "clean_programmes": CLEAN_PROGRAMME_TABLE,
+    "programme_summary": PROGRAMME_SUMMARY,
+    "geocode_query": REGISTER_GEOCODE_QUERIES,
+    "geocode_gazetteer": GAZETTEER_COORDINATES,
+    "geocode_locations": SERVICE_GEOCODED_LOCATIONS,
+    "export_gis_points": PRIMARY_EXPORT_POINTS,
+    "ingest_register_changes": ACCEPTED_CHANGES,
+    "daily_change_counts": DAILY_CHANGES,
+    "incremental_sector_locations": MERGED_SECTOR_TABLES,
+    "upsert_sector_locations": MERGED_SECTOR_TABLES,
+    "stream_geocode_new_addresses": NEW_ADDRESS_GEOCODES,
+    "audit_codes": AUDIT_CODE_COUNTS,
+    "audit_decades": AUDIT_DECADE_COUNTS,
+    "audit_relationships": AUDIT_RELATIONSHIP_COUNTS,
+    "audit_register": AUDIT_REPORT,
 }
