@@ -168,11 +168,19 @@ class LiveService:
 
 def geocode_queries(queries: DataFrame, service, answered: DataFrame | None = None,
                     max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Resolve each distinct query once; queries already in ``answered`` are not sent again."""
+    """Resolve each distinct query once; queries already in ``answered`` are not sent again.
+
+    Every query sent gets a result row, also when the service returned
+    nothing for it (outcome incomplete, no calls), so a later run does not
+    send it again.
+    """
     todo = queries.select("query").where(F.col("query").isNotNull()).distinct()
     if answered is not None:
         todo = todo.join(answered.select("query"), "query", "left_anti")
-    return resolve_replies(service.call_log(todo), max_attempts)
+    resolved = resolve_replies(service.call_log(todo), max_attempts)
+    return todo.join(resolved, "query", "left").select(
+        "query", F.coalesce("calls_used", F.lit(0)).alias("calls_used"),
+        F.coalesce("outcome", F.lit("incomplete")).alias("outcome"), "latitude", "longitude")
 
 
 def location_queries(locations: DataFrame) -> DataFrame:

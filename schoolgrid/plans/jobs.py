@@ -73,11 +73,13 @@ def clean_organizations(spark: SparkSession, register_path: str, book: DataFrame
                         as_of: _dt.date) -> CleanOrganizations:
     """Clean the raw register and write the clean table, the unknown-code warning and the summary."""
     register = S.read_register(spark, register_path)
-    unknown = profile.unknown_codes(register, book)
+    clean = write_table(cleaning.clean_organizations(register, book, as_of), f"{out_dir}/clean_organizations")
+    # A clean row has sector '' exactly when its code is not in the book.
+    unknown = (clean.where(F.col("education_sector") == "").groupBy("code_soort")
+               .agg(F.count(F.lit(1)).alias("rows")))
     unknown = write_table(unknown, f"{out_dir}/unknown_codes")
     for row in unknown.orderBy(F.desc("rows")).limit(20).collect():
         log.warning("code outside the code book: %r (%d rows)", row["code_soort"], row["rows"])
-    clean = write_table(cleaning.clean_organizations(register, book, as_of), f"{out_dir}/clean_organizations")
     summary = write_table(reports.organization_summary(clean), f"{out_dir}/organization_summary")
     return CleanOrganizations(clean, unknown, summary)
 
