@@ -16,12 +16,9 @@ map-side partial counts.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolgrid.functions import status as ST
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import classify as C
 from schoolgrid.operators.cleaning import CLEAN_ORGANIZATION_COLUMNS
@@ -140,7 +137,3 @@ def duplicate_addresses(clean: DataFrame, book: DataFrame) -> DataFrame:
                     F.col("duplicate_groups").cast("long"),
                     F.col("records_involved").cast("long"),
                     F.col("records_removed").cast("long")))
-
-
-def temporal_status(df: DataFrame, as_of: _dt.date | str) -> DataFrame:
-    return df.withColumn("temporal_status", ST.temporal_status("dt_uit_bedrijf", as_of))

@@ -44,8 +44,6 @@ CALL_LOG_SCHEMA = T.StructType([
     T.StructField("longitude", T.DoubleType()),
 ])
 
-RESULT_COLUMNS = ["query", "calls_used", "outcome", "latitude", "longitude"]
-
 
 def resolve_replies(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One result per query from its replies in call order.

@@ -30,8 +30,6 @@ from schoolgrid.functions import text as TX
 THRESHOLD = 85
 PRIMARY = "primary"
 
-MATCH_COLUMNS = ["line_no", "match_method", "matched_geo_id", "match_score", "latitude", "longitude"]
-
 
 def coordinate_lookup(geocoded: DataFrame, id_col: str = "geo_id") -> DataFrame:
     """One coordinate pair per (sector, postcode, address key); the last row wins.
@@ -231,14 +229,3 @@ def attach_coordinates(locations: DataFrame, lookup: DataFrame | None,
                                  "longitude": F.lit(None).cast("double")})
     m = match_cascade(locations, lookup, threshold).select("line_no", "latitude", "longitude")
     return base.join(m, "line_no", "left")
-
-
-def with_match(locations: DataFrame, lookup: DataFrame | None, threshold: int = THRESHOLD) -> DataFrame:
-    """Sector locations with the cascade's method, entry id, score and coordinates added."""
-    if lookup is None:
-        return locations.withColumns({
-            "match_method": F.lit(None).cast("string"), "matched_geo_id": F.lit(None).cast("long"),
-            "match_score": F.lit(None).cast("double"), "latitude": F.lit(None).cast("double"),
-            "longitude": F.lit(None).cast("double")})
-    m = match_cascade(locations, lookup, threshold)
-    return locations.join(m, "line_no", "left")

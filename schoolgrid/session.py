@@ -65,10 +65,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     round-robin first.  A scan with enough tasks is returned as it is, so a
     large input is never shuffled here.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

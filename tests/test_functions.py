@@ -121,3 +121,10 @@ def test_null_profile_counts_blank_text(spark):
     got = {r.column_name: r.missing for r in profile.null_profile(
         reg, ["nr_administratie", "code_soort", "postcode_vest"]).collect()}
     assert got == {"nr_administratie": 2, "code_soort": 3, "postcode_vest": 2}
+
+
+def test_filter_by_code_list_is_exact(spark):
+    reg = register(spark, [{"code_soort": "ROC"}, {"code_soort": "ROC "}, {"code_soort": None},
+                           {"code_soort": "VAK"}])
+    assert sorted(one(C.filter_by_codes(reg, ["ROC", "VAK"]), "line_no")) == [1, 4]
+    assert sorted(one(C.filter_by_sector_codes(reg, C.default_codebook(spark), "vocational"), "line_no")) == [1, 4]

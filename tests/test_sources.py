@@ -44,3 +44,13 @@ def test_register_reader_tolerates_extra_columns(spark, scratch):
     df = S.read_register(spark, path)
     assert df.columns == [f.name for f in S.REGISTER_SCHEMA.fields]
     assert df.collect()[0].line_no == 1
+
+
+def test_stage_table_for_one_sector(spark, scratch):
+    df = spark.createDataFrame([(1, "primary"), (2, "higher"), (3, "higher")], "line_no long, education_sector string")
+    path = os.path.join(scratch, "stage")
+    df.write.partitionBy("education_sector").parquet(path)
+    one = S.read_stage_table(spark, path, "higher")
+    assert sorted(r.line_no for r in one.collect()) == [2, 3]
+    assert "PartitionFilters: [isnotnull(education_sector" in one._jdf.queryExecution().executedPlan().toString()
+    assert S.read_stage_table(spark, path).count() == 3
