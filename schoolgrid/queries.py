@@ -627,3 +627,43 @@ def quarantine_reasons(spark, data_dir):
     return (d.withColumn("reject_reason", changes.rejection_reason())
             .where(F.col("reject_reason").isNotNull())
             .groupBy("reject_reason").agg(F.count(F.lit(1)).alias("changes")))
+
+
+# Sources, sinks and projections --------------------------------------------------
+
+def project_organizations(spark, data_dir):
+    """The clean register in the fourteen-column layout of the clean organisation table."""
+    return Inputs(spark, data_dir).clean().select(*cleaning.CLEAN_ORGANIZATION_COLUMNS[1:])
+
+
+def project_programmes(spark, data_dir):
+    """The clean programmes in the twelve-column layout of the clean programme table."""
+    return Inputs(spark, data_dir).clean_programmes().select(*cleaning.CLEAN_PROGRAMME_COLUMNS)
+
+
+def sink_csv(spark, data_dir):
+    """Write the clean register as CSV with a header and read it back with its types.
+
+    Padding, quotes, line breaks and the difference between '' and null survive.
+    """
+    t = Inputs(spark, data_dir)
+    clean = t.clean()
+    path = f"{run_folder(spark, 'sink_csv')}/clean_organizations"
+    S.write_csv(clean, path)
+    return S.read_csv_as(spark, path, clean.schema)
+
+
+def sink_by_sector(spark, data_dir):
+    """Write the sector tables one folder per sector and read them back from the folders."""
+    t = Inputs(spark, data_dir)
+    path = f"{run_folder(spark, 'sink_by_sector')}/sector_locations"
+    back = jobs.write_table(t.locations(), path, partition_by=["education_sector"])
+    return back.select(*dedupe.SECTOR_LOCATION_COLUMNS)
+
+
+def scan_stage_table(spark, data_dir):
+    """Read one sector (vocational) back from written sector tables, reading only its folder."""
+    t = Inputs(spark, data_dir)
+    path = f"{run_folder(spark, 'scan_stage_table')}/sector_locations"
+    jobs.write_table(t.locations(), path, partition_by=["education_sector"])
+    return S.read_stage_table(spark, path, "vocational").select(*dedupe.SECTOR_LOCATION_COLUMNS)

@@ -675,6 +675,19 @@ WITH a AS ({AUDIT_CODE_COUNTS}), b AS ({AUDIT_RELATIONSHIP_COUNTS}), c AS ({AUDI
 SELECT * FROM a UNION ALL SELECT * FROM b UNION ALL SELECT * FROM c
 """
 
+CLEAN_REGISTER_LAYOUT = f"""
+WITH {CLEAN.strip()}
+SELECT nr_administratie, code_functie, code_soort, education_sector, institution_type, naam_volledig,
+       full_address, postcode_vest, naam_plaats_vest, provincie_vest, dt_in_bedrijf, dt_uit_bedrijf, is_active,
+       code_stand_record
+FROM clean2
+"""
+
+VOCATIONAL_SECTOR_TABLE = f"""
+WITH {TAGGED.strip()}
+SELECT * FROM locs WHERE education_sector = 'vocational'
+"""
+
 ORACLES: dict[str, str] = {
     "count_records": COUNT_RECORDS,
     "value_counts": CODE_VALUE_COUNTS,
@@ -742,4 +755,9 @@ ORACLES: dict[str, str] = {
     "audit_decades": AUDIT_DECADE_COUNTS,
     "audit_relationships": AUDIT_RELATIONSHIP_COUNTS,
     "audit_register": AUDIT_REPORT,
+    "project_organizations": CLEAN_REGISTER_LAYOUT,
+    "project_programmes": CLEAN_PROGRAMME_TABLE,
+    "sink_csv": CLEAN_REGISTER,
+    "sink_by_sector": SECTOR_LOCATIONS,
+    "scan_stage_table": VOCATIONAL_SECTOR_TABLE,
 }

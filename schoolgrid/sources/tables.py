@@ -75,6 +75,10 @@ CODEBOOK_SCHEMA = T.StructType([
 ])
 
 
+# Marker no field holds; an unquoted empty field is read as this and so as null.
+_NO_FIELD = "\u0001"
+
+
 def _names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
 
@@ -89,12 +93,13 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str], *,
     """CSV with a header, every field as text, columns selected by header name.
 
     Quotes are doubled (RFC 4180), values may span lines, and padding is kept.
+    An unquoted empty field is null and a quoted one ("") the empty text.
     A CSV schema applies by position, so the header is read as written and
     the needed columns are then picked by name.
     """
     df = (spark.read.option("header", True).option("multiLine", True)
           .option("escape", '"').option("encoding", encoding)
-          .option("inferSchema", False)
+          .option("inferSchema", False).option("nullValue", _NO_FIELD).option("emptyValue", "")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     if rename:
@@ -171,6 +176,11 @@ def decode_cp1252(c):
     return F.translate(c, CP1252_FROM, CP1252_TO)
 
 
+def encode_cp1252(c):
+    """Prepare text for writing as ISO-8859-1 so that the bytes read as Windows-1252."""
+    return F.translate(c, CP1252_TO, CP1252_FROM)
+
+
 def read_cp1252_csv(spark: SparkSession, path: str, columns: list[str], *,
                     rename: dict[str, str] | None = None) -> DataFrame:
     """A Windows-1252 CSV: read as ISO-8859-1, then map 0x80-0x9F to their characters."""
@@ -179,7 +189,7 @@ def read_cp1252_csv(spark: SparkSession, path: str, columns: list[str], *,
 
 
 def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> None:
+              partition_by: list[str] | None = None, encoding: str = "UTF-8") -> None:
     """CSV with a header that survives a round trip: padding, quotes and line breaks kept.
 
     Quotes are doubled rather than backslash-escaped, and leading or trailing
@@ -189,16 +199,12 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite",
     w = (df.write.mode(mode).option("header", True).option("escape", '"')
          .option("quoteAll", False).option("emptyValue", '""')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .option("dateFormat", "yyyy-MM-dd"))
+         .option("dateFormat", "yyyy-MM-dd").option("encoding", encoding))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
 
 
-# Marker no field holds; an unquoted empty field is read as this and so as null.
-_NO_FIELD = "\u0001"
-
-
 def read_csv_as(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a CSV written by write_csv, with its declared types.
 
