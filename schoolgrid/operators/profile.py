@@ -173,15 +173,16 @@ def institutions_without_locations(register: DataFrame, book: DataFrame) -> Data
 
     Institution codes are the book's non-location codes of the sector;
     location codes are all location codes, any sector.  A null id is one id
-    value, matched null-safely.
+    value.  One pass: rows with a recognised code are grouped by id (partial
+    aggregation keeps a hot id cheap), noting whether the id has a location
+    row and under which sectors it has institution rows; that set is bounded
+    by the number of sectors in the book.
     """
-    inst_book = C.checked_book(book.where(~F.col("is_location"))
-                               .select(F.col("code").alias("_c"), F.col("sector_split").alias("sector")))
-    loc_book = C.checked_book(book.where(F.col("is_location")).select(F.col("code").alias("_c")))
-    inst = (register.join(inst_book, register["code_soort"] == inst_book["_c"], "inner")
-            .select("sector", "nr_administratie").distinct())
-    locs = (register.join(loc_book, register["code_soort"] == loc_book["_c"], "left_semi")
-            .select(F.col("nr_administratie").alias("_id")).distinct())
-    lonely = inst.join(locs, inst["nr_administratie"].eqNullSafe(locs["_id"]), "left_anti")
-    return (lonely.groupBy("sector").agg(F.count(_one()).alias("institutions"))
-            .where(F.col("institutions") > 0))
+    b = C.checked_book(book.select(F.col("code").alias("_c"), F.col("sector_split").alias("_s"),
+                                   F.col("is_location").alias("_loc")))
+    rows = register.join(b, register["code_soort"] == b["_c"], "inner")
+    per_id = rows.groupBy("nr_administratie").agg(
+        F.max(F.col("_loc").cast("int")).alias("_has_location"),
+        F.collect_set(F.when(~F.col("_loc"), F.col("_s"))).alias("_sectors"))
+    lonely = per_id.where(F.col("_has_location") == 0).select(F.explode("_sectors").alias("sector"))
+    return lonely.groupBy("sector").agg(F.count(_one()).alias("institutions")).where(F.col("institutions") > 0)

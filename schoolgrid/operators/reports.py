@@ -19,6 +19,7 @@ from schoolgrid.functions import status as ST
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import classify as C
 from schoolgrid.operators.profile import dense_pairs, institutions_without_locations
+from schoolgrid.session import materialize
 
 LONG_COLUMNS = ["section", "sector", "key1", "key2", "value"]
 
@@ -127,55 +128,58 @@ def _dense_sections(counts: DataFrame, dense: list[str]) -> DataFrame:
     return rest.unionByName(filled.select(*LONG_COLUMNS))
 
 
-def audit_codes(register: DataFrame, book: DataFrame) -> DataFrame:
-    """Per audit sector: total rows; code by function, by closing-text status and by province, zero-filled.
+AUDIT_CODE_SECTIONS = ["code_by_function", "code_by_status", "code_by_province"]
+DECADE_SECTIONS = ["opened", "closed"]
 
-    Rows are first placed in every audit sector their code is listed under.
-    """
-    m = C.audit_membership(register, book)
-    s, code = F.col("audit_sector"), F.col("code_soort")
-    cells = [
-        cell("total", s),
-        cell("code_by_function", s, code, F.col("code_functie"), keep=F.col("code_functie").isNotNull()),
-        cell("code_by_status", s, code, ST.audit_status("dt_uit_bedrijf")),
-        cell("code_by_province", s, code, F.col("provincie_vest"), keep=F.col("provincie_vest").isNotNull()),
+
+def _audit_rows(register: DataFrame, book: DataFrame) -> DataFrame:
+    """Register rows with their code's audit sectors, location flag and splitting sector."""
+    b = C.checked_book(book.select(F.col("code").alias("_c"), F.col("audit_sectors").alias("_aud"),
+                                   F.col("is_location").alias("_loc"), F.col("sector_split").alias("_split")))
+    return register.join(b, register["code_soort"] == b["_c"], "left")
+
+
+def _code_cells() -> Column:
+    """Cells of the code audit: each row counts once under every audit sector of its code."""
+    code, func, prov = F.col("code_soort"), F.col("code_functie"), F.col("provincie_vest")
+
+    def per_sector(s: Column) -> Column:
+        return F.array(
+            cell("total", s),
+            cell("code_by_function", s, code, func, keep=func.isNotNull()),
+            cell("code_by_status", s, code, ST.audit_status("dt_uit_bedrijf")),
+            cell("code_by_province", s, code, prov, keep=prov.isNotNull()),
+        )
+
+    sectors = F.coalesce(F.col("_aud"), F.array().cast("array<string>"))
+    return F.flatten(F.transform(sectors, per_sector))
+
+
+def _relationship_cells() -> list[Column]:
+    recognised = F.col("_c").isNotNull()
+    return [
+        cell("institution_rows", F.col("_split"), keep=recognised & ~F.col("_loc")),
+        cell("location_rows", None, F.col("code_soort"), keep=recognised & F.col("_loc")),
     ]
-    counts = sum_cells(m, cells)
-    return _dense_sections(counts, ["code_by_function", "code_by_status", "code_by_province"])
 
 
-def audit_decades(register: DataFrame) -> DataFrame:
-    """Raw rows by opening decade and code, and by closing decade and code, zero-filled."""
+def _decade_cells() -> list[Column]:
     code = F.col("code_soort")
     opened = D.decade_bucket(D.parse_dmy("dt_in_bedrijf")).cast("string")
     closed = D.decade_bucket(D.parse_dmy("dt_uit_bedrijf")).cast("string")
-    cells = [
-        cell("opened", None, opened, code, keep=code.isNotNull()),
-        cell("closed", None, closed, code, keep=code.isNotNull()),
-    ]
-    return _dense_sections(sum_cells(register, cells), ["opened", "closed"])
+    return [cell("opened", None, opened, code, keep=code.isNotNull()),
+            cell("closed", None, closed, code, keep=code.isNotNull())]
 
 
-def audit_relationships(register: DataFrame, book: DataFrame) -> DataFrame:
-    """Institution-location relationships, in three sections.
+def _sum_cell_array(df: DataFrame, cells: Column) -> DataFrame:
+    c = df.select(F.explode(cells).alias("_c")).select("_c.*").where(F.col("keep"))
+    return c.groupBy("section", "sector", "key1", "key2").agg(F.sum("w").alias("value"))
 
-    'institution_rows': rows with the sector's institution codes, per sector
-    (zero included).  'location_rows': rows per location code, zeros included,
-    listed under every sector since locations are not tied to one.
-    'institutions_without_locations': distinct institution ids of a sector
-    that appear on no location row, only where above zero.
-    """
-    r = C.is_recognised(register, book).join(
-        C.checked_book(book.select(F.col("code").alias("_c"), F.col("sector_split").alias("_split"))),
-        F.col("code_soort") == F.col("_c"), "left")
-    inst = ~F.col("is_location_code") & F.col("recognised")
-    cells = [
-        cell("institution_rows", F.col("_split"), keep=inst),
-        cell("location_rows", None, F.col("code_soort"), keep=F.col("is_location_code")),
-    ]
-    counts = sum_cells(r, cells)
+
+def _relationship_rows(counts: DataFrame, register: DataFrame, book: DataFrame) -> DataFrame:
+    """Institution and location row counts with zeros, plus institutions without locations."""
     sectors = F.explode(F.array(*[F.lit(x) for x in C.SECTORS])).alias("sector")
-    inst_rows = (counts.where(F.col("section") == "institution_rows").select("sector", "value"))
+    inst_rows = counts.where(F.col("section") == "institution_rows").select("sector", "value")
     inst_rows = (counts.sparkSession.range(1).select(sectors)
                  .join(inst_rows, "sector", "left")
                  .select(F.lit("institution_rows").alias("section"), "sector", _null().alias("key1"),
@@ -191,8 +195,44 @@ def audit_relationships(register: DataFrame, book: DataFrame) -> DataFrame:
     return inst_rows.unionByName(loc_rows).unionByName(lonely)
 
 
+def audit_codes(register: DataFrame, book: DataFrame) -> DataFrame:
+    """Per audit sector: total rows; code by function, by closing-text status and by province, zero-filled.
+
+    Rows count under every audit sector their code is listed under.
+    """
+    counts = materialize(_sum_cell_array(_audit_rows(register, book), _code_cells()))
+    return _dense_sections(counts, AUDIT_CODE_SECTIONS)
+
+
+def audit_decades(register: DataFrame) -> DataFrame:
+    """Raw rows by opening decade and code, and by closing decade and code, zero-filled."""
+    return _dense_sections(materialize(sum_cells(register, _decade_cells())), DECADE_SECTIONS)
+
+
+def audit_relationships(register: DataFrame, book: DataFrame) -> DataFrame:
+    """Institution-location relationships, in three sections.
+
+    'institution_rows': rows with the sector's institution codes, per sector
+    (zero included).  'location_rows': rows per location code, zeros included,
+    listed under every sector since locations are not tied to one.
+    'institutions_without_locations': distinct institution ids of a sector
+    that appear on no location row, only where above zero.
+    """
+    counts = materialize(sum_cells(_audit_rows(register, book), _relationship_cells()))
+    return _relationship_rows(counts, register, book)
+
+
 def audit_register(register: DataFrame, book: DataFrame) -> DataFrame:
-    """The three register audits in one long table; their sections do not overlap."""
-    return (audit_codes(register, book)
-            .unionByName(audit_relationships(register, book))
-            .unionByName(audit_decades(register)))
+    """The three register audits in one long table; their sections do not overlap.
+
+    One pass over the register emits the cells of all three audits; the
+    small table of summed cells is materialised once and completed from
+    there.  Only the count of institutions without locations needs a second
+    pass (distinct ids and an anti-join).
+    """
+    rows = _audit_rows(register, book)
+    cells = F.concat(_code_cells(), F.array(*_relationship_cells(), *_decade_cells()))
+    counts = materialize(_sum_cell_array(rows, cells))
+    dense = _dense_sections(counts.where(~F.col("section").isin("institution_rows", "location_rows")),
+                            AUDIT_CODE_SECTIONS + DECADE_SECTIONS)
+    return dense.unionByName(_relationship_rows(counts, register, book))
