@@ -42,8 +42,8 @@ from schoolgrid.sources.tables import CHANGES_SCHEMA
 REASON_MISSING_ID = "missing institution id"
 REASON_BAD_OPENING_DATE = "invalid opening date"
 
-# Change ids per block when computing "largest extract time before this change".
-PREFIX_BLOCK = 1 << 16
+# Most id blocks used when computing "largest extract time before this change".
+MAX_PREFIX_BLOCKS = 1 << 16
 
 STORE_BUCKETS = 16
 
@@ -128,15 +128,22 @@ def ingest_changes(spark: SparkSession, source: str, root: str, checkpoint: str,
     return folders
 
 
-def flag_late_changes(changes: DataFrame, block: int = PREFIX_BLOCK) -> DataFrame:
+def flag_late_changes(changes: DataFrame, max_blocks: int = MAX_PREFIX_BLOCKS) -> DataFrame:
     """Flag changes whose extract time is earlier than that of any change with a smaller id.
 
-    The running maximum over change_id is computed in blocks of ids: one
-    maximum per block, a running maximum over the (small) block table, and a
-    running maximum inside each block, so no window spans the whole feed.
+    The running maximum over change_id is computed in blocks of consecutive
+    ids: one maximum per block, a running maximum over the block table, and
+    a running maximum inside each block.  Blocks are sized from the id range
+    so there are at most ``max_blocks`` of them (the block table stays small)
+    and no block spans more ids than range / max_blocks (each block's window
+    stays bounded), however sparse the ids are.
     """
-    d = distinct_changes(changes).select("change_id", "extract_ts").withColumn(
-        "_blk", F.floor(F.col("change_id") / F.lit(block)))
+    d = distinct_changes(changes).select("change_id", "extract_ts")
+    bounds = d.agg(F.min("change_id").alias("lo"), F.max("change_id").alias("hi")).collect()[0]
+    lo = bounds["lo"] if bounds["lo"] is not None else 0
+    hi = bounds["hi"] if bounds["hi"] is not None else lo
+    width = max(1, -(-(hi - lo + 1) // max_blocks))
+    d = d.withColumn("_blk", F.floor((F.col("change_id") - F.lit(lo)) / F.lit(width)))
     blocks = d.groupBy("_blk").agg(F.max("extract_ts").alias("_bmax"))
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = bounded_broadcast(blocks.withColumn("_prev", F.max("_bmax").over(before)).select("_blk", "_prev"))

@@ -105,7 +105,7 @@ def test_batch_upsert_is_idempotent(spark, small_dir, scratch):
 
 def test_late_flags_against_a_running_maximum(spark, odd_dir):
     changes = Inputs(spark, odd_dir).changes()
-    got = {r.change_id: (r.is_late, r.lateness_seconds) for r in CH.flag_late_changes(changes, block=7).collect()}
+    got = {r.change_id: (r.is_late, r.lateness_seconds) for r in CH.flag_late_changes(changes, max_blocks=7).collect()}
     seen = sorted({(r.change_id, r.extract_ts) for r in changes.select("change_id", "extract_ts").collect()})
     best, want = None, {}
     for cid, ts in seen:
