@@ -137,9 +137,13 @@ class LiveService:
     pauses: dict = field(default_factory=lambda: dict(PAUSE_AFTER))
 
     def _calls(self, query: str) -> Iterator[dict]:
+        previous = None
         for attempt in range(1, self.max_attempts + 1):
             reply = self.journal.get(query, attempt) if self.journal else None
             if reply is None:
+                pause = self.pauses.get(previous["outcome"], 0.0) if previous else 0.0
+                if pause:
+                    self.sleep(pause)
                 try:
                     outcome, lat, lon = self.call(query)
                     reply = _reply(outcome, lat, lon)
@@ -150,9 +154,7 @@ class LiveService:
             yield {"query": query, "reply_id": attempt, **reply}
             if reply["outcome"] in TERMINAL:
                 return
-            pause = self.pauses.get(reply["outcome"], 0.0)
-            if pause and attempt < self.max_attempts:
-                self.sleep(pause)
+            previous = reply
 
     def _run(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

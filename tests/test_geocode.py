@@ -75,6 +75,8 @@ def test_live_service_with_journal(spark, scratch):
     again = {r.query: r.outcome for r in geocode.geocode_queries(queries, service).collect()}
     assert again == {"q1": "ok", "q2": "error", "q3": "exhausted"}
     assert {q: int(open(os.path.join(calls, q)).read()) for q in scripts} == counts
+    # Replies read back from the journal need no pause either.
+    assert sorted(float(x) for x in open(os.path.join(scratch, "pauses")).read().split()) == [1.0, 1.0, 60.0]
 
 
 def test_answered_queries_are_not_sent_again(spark, small_dir):
