@@ -85,7 +85,7 @@ def test_answered_queries_are_not_sent_again(spark, small_dir):
     service = geocode.RecordedService(replies)
     queries = replies.select("query").distinct()
     first = geocode.geocode_queries(queries, service)
-    answered = first.limit(10)
+    answered = first.orderBy("query").limit(10)
     rest = geocode.geocode_queries(queries, service, answered)
     assert rest.count() == queries.count() - 10
     assert rest.join(answered, "query").count() == 0
