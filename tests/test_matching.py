@@ -7,6 +7,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
+from schoolgrid.functions import text as TX
 from schoolgrid.operators import fuzzy, matching
 from schoolgrid.queries import Inputs
 
@@ -136,3 +137,34 @@ def test_weighted_match_accepts_a_three_column_lookup(spark):
         "geocode_query string, latitude double, longitude double")
     out = {r.line_no: (r.latitude, r.match_score is not None) for r in fuzzy.match_weighted(loc, lookup).collect()}
     assert out[1] == (52.0, True) and out[3] == (None, False)
+
+
+def test_weighted_match_equals_brute_force(spark, small_dir):
+    t = Inputs(spark, small_dir)
+    locs, geo = t.locations(), t.geocoded()
+    got = {r.line_no: (r.matched_geo_id, r.match_score) for r in fuzzy.match_weighted(locs, geo).collect()}
+    keyed = locs.where(F.col("education_sector") != "primary").select(
+        "line_no", "education_sector", TX.clean_postcode("postcode_vest").alias("pc"),
+        TX.standardize_address("full_address").alias("k")).collect()
+    entries = geo.select("geo_id", "education_sector", fuzzy.postcode_from_text("geocode_query").alias("pc"),
+                         TX.standardize_address("geocode_query").alias("k")).collect()
+    want = {}
+    for loc in keyed:
+        best = None
+        for e in entries:
+            if not loc.pc or not loc.k or not e.pc or not e.k:
+                continue
+            if (loc.education_sector, loc.pc) != (e.education_sector, e.pc):
+                continue
+            score = fuzzy.weighted_score(loc.k, e.k)
+            if score >= 85 and (best is None or (-score, e.geo_id) < (-best[1], best[0])):
+                best = (e.geo_id, float(score))
+        want[loc.line_no] = best or (None, None)
+    assert got == want
+
+
+def test_pair_scores_equal_the_python_scorer(spark, small_dir):
+    pairs = Inputs(spark, small_dir).geocoded().select(
+        "geo_id", F.col("full_address").alias("left"), F.col("geocode_query").alias("right"))
+    for r in fuzzy.score_pairs(pairs).collect():
+        assert r.score == fuzzy.weighted_score(r.left, r.right)
