@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from schoolgrid.functions import dates as D
 from schoolgrid.functions import status as ST
