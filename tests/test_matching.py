@@ -168,3 +168,28 @@ def test_pair_scores_equal_the_python_scorer(spark, small_dir):
         "geo_id", F.col("full_address").alias("left"), F.col("geocode_query").alias("right"))
     for r in fuzzy.score_pairs(pairs).collect():
         assert r.score == fuzzy.weighted_score(r.left, r.right)
+
+
+def test_cascade_equals_brute_force(spark, odd_dir):
+    t = Inputs(spark, odd_dir)
+    locs, lookup = t.locations(), t.lookup()
+    keys = matching.location_keys(locs).collect()
+    entries = lookup.collect()
+    exact = {(e.education_sector, e.postcode, e.address_key): e for e in entries if e.address_key}
+    misses = [k for k in keys if (k.education_sector, k.postcode_vest, k.address_key) not in exact
+              or not k.address_key]
+    passing, best = brute_force(misses, entries)
+    by_id = {e.first_geo_id: e for e in entries}
+    want = {}
+    for k in keys:
+        hit = exact.get((k.education_sector, k.postcode_vest, k.address_key)) if k.address_key else None
+        if hit is not None:
+            want[k.line_no] = ("exact", hit.first_geo_id, 100.0, hit.latitude)
+        elif k.line_no in best and (k.line_no, best[k.line_no][1]) in passing:
+            score, geo_id = best[k.line_no]
+            want[k.line_no] = ("fuzzy", geo_id, score, by_id[geo_id].latitude)
+        else:
+            want[k.line_no] = (None, None, None, None)
+    got = {r.line_no: (r.match_method, r.matched_geo_id, r.match_score, r.latitude)
+           for r in matching.match_cascade(locs, lookup).collect()}
+    assert got == want
