@@ -1,4 +1,4 @@
-"""Small helpers for Python functions that run over batches of texts."""
+"""Small helpers that the operators of this package share."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from schoolgrid.session import run_folder
 
 # Text handled at a time, in bytes, so that a batch of long texts needs no more memory than one of short ones.
 SLICE_BYTES = 4_000_000
@@ -17,6 +21,24 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared work folder and go on from what was written.
+
+    This cuts the lineage, so a lost executor costs no more than its tasks, and
+    tells Spark the table's true size when it picks a join.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def training_sample(labelled: DataFrame, most: int) -> DataFrame:
+    """About most rows, and never more, drawn by a hash of all columns; all rows of a smaller table."""
+    step = -(-labelled.count() // most)
+    picked = F.pmod(F.xxhash64(*map(quoted, labelled.columns)), F.lit(max(step, 1))) == 0
+    return labelled.where(picked).limit(most)
+
+
 def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that no part has much more than so many bytes of text.
 
