@@ -24,7 +24,7 @@ from schoolgrid.llm.texts import quoted, slices
 
 SPACE = "▁"
 # Words that a Python worker remembers; beyond this it starts afresh.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 200_000
 
 
 class PieceCodec:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from schoolgrid.session import run_folder
 
 # Text handled at a time, in bytes, so that a batch of long texts needs no more memory than one of short ones.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def quoted(name: str) -> str:
