@@ -124,7 +124,7 @@ def _edges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             turns = _turns(part)
             table = [advance([0 if s == begin else NEVER for s in range(4)], turns)[0] for begin in range(4)]
             yield pd.DataFrame({"partition": [TaskContext.get().partitionId()], "first": first, "last": last,
-                                "conversation": part["conversation"].iloc[:1].astype("string").to_numpy(), "costs": json.dumps(table)})
+                                "conversation": part["conversation"].iloc[:1].to_numpy(), "costs": json.dumps(table)})
 
 
 def _join_edges(edges: list) -> dict[tuple[int, bool], tuple[int, int | None]]:
@@ -173,7 +173,7 @@ def repair_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
     cleaned = F.lower(F.trim(F.coalesce(F.col(quoted(role)), F.lit(""))))
     known = F.coalesce(*[F.when(cleaned == a, r) for a, r in ALIASES.items()], F.when(cleaned.isin(STATES[1:]), cleaned), F.lit(""))
     rows = turns.select(
-        F.col(quoted(conv_id)).alias("conversation"), F.col(quoted(turn)).alias("turn"), F.col(quoted(role)).alias("role"),
+        F.col(quoted(conv_id)).cast("string").alias("conversation"), F.col(quoted(turn)).alias("turn"), F.col(quoted(role)).alias("role"),
         F.regexp_replace(F.coalesce(F.col(quoted(text)), F.lit("")), r"<\|im_", "<| im_").alias("text"), known.alias("known_role"),
         F.xxhash64(quoted(turn), quoted(role), quoted(text)).bitwiseAND(0xFFFFFFFF).alias("mark"),
         F.monotonically_increasing_id().alias("place"))
@@ -207,5 +207,7 @@ def repair_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
             done += len(part)
 
     kinds = dict(rows.dtypes)
-    return rows.mapInPandas(render, f"conversation {kinds['conversation']}, turn {kinds['turn']}, role {kinds['role']}, new_role string, "
-                            "merged boolean, inserted array<string>, seq long, rendered string").withColumnRenamed("conversation", "conv_id")
+    rendered = rows.mapInPandas(render, f"conversation string, turn {kinds['turn']}, role {kinds['role']}, new_role string, "
+                            "merged boolean, inserted array<string>, seq long, rendered string")
+    own_type = turns.select(quoted(conv_id)).schema[0].dataType
+    return rendered.select(F.col("conversation").cast(own_type).alias("conv_id"), *rendered.columns[1:])

@@ -26,8 +26,8 @@ def normalized(text: Column) -> Column:
 
 
 def text_digest(text: Column) -> Column:
-    """SHA-256 of the normalised text in UTF-8, as 32 bytes."""
-    return F.unhex(F.sha2(normalized(text), 256))
+    """SHA-256 of the normalised text in UTF-8, in hexadecimal: the sketch can't compare binary values."""
+    return F.sha2(normalized(text), 256)
 
 
 def heavy_digests(digests: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
             .select("digest", "row", F.min("row").over(group).alias("first"), F.count("*").over(group).alias("group_size")))
     return common.unionByName(rare).select(
         "row.doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("first")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        (F.col("row") == F.col("first")).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
