@@ -21,9 +21,7 @@ from schoolgrid.llm.texts import stored
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rates below 0.5; it learns from the labelled ones among them."""
-    labels = read(spark, data_dir, "labels").select(F.col("doc_id").alias("labelled_id"), "quality")
-    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("labelled_id")).select("text", "quality")
-    model = train_quality_model(labelled)
+    model = train_quality_model(docs, read(spark, data_dir, "labels"))
     if not model.trained:  # nothing is known against any document
         return docs
     return score_quality(docs, model, score="quality score").where("`quality score` >= 0.5").drop("quality score")

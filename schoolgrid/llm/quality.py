@@ -111,16 +111,21 @@ class QualityModel:
         return self._forward((np.concatenate(bags) - self.mean) / self.scale, np.array(list(map(len, bags))))[-1]
 
 
-def train_quality_model(labelled: DataFrame) -> QualityModel:
-    """Learn from rows of text and quality (0 or 1), at most TRAINING_DOCS of them; rows without label are left out.
-
-    A null text counts as empty.  Without any labelled row the scores mean nothing.
+def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from the documents that have a label.
+
+    docs: columns doc_id and text, null texts count as empty; labels: columns
+    doc_id and quality (0 or 1, or null for no label).  At most TRAINING_DOCS
+    labels are drawn first and sent to the documents, so no text is shuffled.
+    A model without any labelled document has trained = False and its scores
+    mean nothing.
     """
     def encode(column: pd.Series) -> pd.Series:
         return column.map(lambda t: passages(t or "").tobytes())
 
-    rows = training_sample(labelled.where("quality IS NOT NULL").select("text", "quality"), TRAINING_DOCS).select(
-        "quality", F.pandas_udf(encode, T.BinaryType())("text").alias("passages")).collect()
+    known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(training_sample(known, TRAINING_DOCS)), "doc_id").limit(TRAINING_DOCS)
+            .select("quality", F.pandas_udf(encode, T.BinaryType())("text").alias("passages")).collect())
     return QualityModel([np.frombuffer(r.passages, np.float32).reshape(-1, FEATURES) for r in rows], np.array([r.quality for r in rows]))
 
 

@@ -68,8 +68,8 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from two of three folds of the labelled ones."""
     docs = read(spark, data_dir, "documents")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
-    labelled = docs.where(~held_out).join(read(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
-    scored = score_quality(docs.select("doc_id", "text"), train_quality_model(labelled))
+    model = train_quality_model(docs, read(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
