@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import classify as C
 from schoolgrid.operators.cleaning import CLEAN_ORGANIZATION_COLUMNS
-from schoolgrid.operators.ranking import HOT_GROUP_ROWS, rank_within_groups
+from schoolgrid.operators.ranking import rank_within_groups
 
 ADDRESS_KEY = ["education_sector", "full_address", "postcode_cleaned"]
 
@@ -73,14 +73,14 @@ def sector_locations(clean: DataFrame, book: DataFrame, extra: list[str] | None
     return keep_latest(tagged).select(*SECTOR_LOCATION_COLUMNS, *(extra or []))
 
 
-def sort_by_recency(clean: DataFrame, book: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def sort_by_recency(clean: DataFrame, book: DataFrame, chunks: int | None = None) -> DataFrame:
     """Rank every record within its address group, 1 for the record the selection keeps.
 
-    Address groups above ``hot_rows`` records are ranked across many tasks
+    Large address groups are ranked across several tasks
     (see :mod:`schoolgrid.operators.ranking`).
     """
     tagged = split_by_sector(clean, book).select("line_no", *ADDRESS_KEY, "dt_in_bedrijf", "dt_uit_bedrijf")
-    ranked = rank_within_groups(tagged, ADDRESS_KEY, recency_order(), "recency_rank", hot_rows=hot_rows)
+    ranked = rank_within_groups(tagged, ADDRESS_KEY, recency_order(), "recency_rank", chunks=chunks)
     return ranked.select("line_no", "education_sector", F.col("recency_rank").cast("int"))
 
 

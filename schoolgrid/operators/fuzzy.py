@@ -134,15 +134,14 @@ def score_pairs(pairs: DataFrame, left: str = "left", right: str = "right") -> D
     return pairs.withColumn("score", weighted_score_udf(F.col(left), F.col(right)))
 
 
-# A Dutch postcode inside a query text: four digits, optional space, two letters.
-_POSTCODE_IN_TEXT = r"([0-9]{4}) ?([A-Za-z]{2})"
-
-
 def postcode_from_text(c) -> F.Column:
-    """The first postcode found in a query text, upper-case without space; '' when none."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.concat(F.regexp_extract(col, _POSTCODE_IN_TEXT, 1),
-                            F.regexp_extract(col, _POSTCODE_IN_TEXT, 2)))
+    """The postcode of a query text (address, postcode, city, province, country), as cleaned; '' when it has none.
+
+    It is the fourth part from the end, since an address may hold commas and
+    numbers that look like a postcode; short postcodes are kept.
+    """
+    parts = F.split(F.col(c) if isinstance(c, str) else c, ",")
+    return F.coalesce(TX.clean_postcode(F.get(parts, F.size(parts) - 4)), F.lit(""))
 
 
 def match_weighted(locations: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD,

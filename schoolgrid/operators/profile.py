@@ -108,15 +108,15 @@ def address_quality(locations: DataFrame) -> DataFrame:
         F.count_if(complete).alias("complete"), F.count_if(~complete).alias("incomplete"))
 
 
-def approx_distinct(df: DataFrame, group: str, column: str, name: str, lg_k: int = 12) -> DataFrame:
+def approx_distinct(df: DataFrame, group: str, column: str, name: str, lg_k: int = 16) -> DataFrame:
     """Sketch-based distinct count per group (HyperLogLog, mergeable across tasks).
 
-    With 2^12 registers the relative standard error is about 1.6%; small
+    With 2^16 registers the relative standard error is about 0.4%; small
     counts are held as exact coupon lists inside the sketch, so they come out
-    exact.  Nulls are never counted.
+    exact.  Nulls are never counted; a group with nothing else has estimate 0.
     """
-    return (df.where(F.col(column).isNotNull()).groupBy(group)
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double").alias(name)))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+    return df.groupBy(group).agg(F.coalesce(estimate, F.lit(0.0)).alias(name))
 
 
 def approx_quartiles(df: DataFrame, group: str, column: str, accuracy: int = 10_000) -> DataFrame:

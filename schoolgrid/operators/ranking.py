@@ -1,13 +1,11 @@
 """Exact ranks within groups that stay fast when one group holds a large share of all rows.
 
 A ranking window partitioned by the group key sorts each group in one task.
-That is right for ordinary groups, but a group holding a third of a large
-table would then be sorted by a single task.  Groups above ``hot_rows`` rows
-are therefore ranked differently: their rows are range-partitioned on
-(group, order), so one hot group is cut into many sorted chunks, each chunk
-is ranked locally, and each chunk's ranks are offset by the number of rows of
-the same group in earlier chunks (a running sum over a table with one row
-per chunk).  The result equals ``row_number()`` over the whole group.
+Here the rows are range-partitioned on (group, order) instead, so a large group
+is cut into many sorted chunks.  Each chunk is ranked locally, and its ranks are
+offset by the number of rows of the same group in earlier chunks (a running sum
+over a table with one row per group and chunk).  The result equals
+``row_number()`` over the whole group.
 """
 
 from __future__ import annotations
@@ -15,36 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolgrid.session import bounded_broadcast, materialize
-
-# Groups larger than this are split across tasks; smaller ones are sorted whole.
-HOT_GROUP_ROWS = 1_000_000
+from schoolgrid.session import materialize
 
 
 def rank_within_groups(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank",
-                       hot_rows: int = HOT_GROUP_ROWS, chunks: int | None = None) -> DataFrame:
+                       chunks: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group under ``order``.
 
     ``order`` must be a total order within every group (end it with a unique
-    column) for the ranks to be deterministic.
+    column) for the ranks to be deterministic.  ``chunks`` is the number of
+    partitions, by default the session's number of shuffle partitions.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = bounded_broadcast(sizes.where(F.col("_n") > hot_rows).select(*keys))
-    if hot.limit(1).count() == 0:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    normal = df.join(hot, keys, "left_anti").withColumn(
-        name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    n = chunks or max(df.sparkSession.sparkContext.defaultParallelism, 1) * 4
-    spread = (df.join(hot, keys, "left_semi").repartitionByRange(n, *[F.col(k) for k in keys], *order)
-              .withColumn("_chunk", F.spark_partition_id()))
-    spread = materialize(spread)
-    local = spread.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_chunk", *keys).orderBy(*order)))
+    by = [*[F.col(k) for k in keys], *order]
+    spread = df.repartitionByRange(chunks, *by) if chunks else df.repartitionByRange(*by)
+    spread = materialize(spread.withColumn("_chunk", F.spark_partition_id()))
+    local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_chunk", *keys).orderBy(*order)))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (spread.groupBy("_chunk", *keys).agg(F.count(F.lit(1)).alias("_rows"))
                .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
                .select("_chunk", *keys, "_offset"))
-    ranked = (local.join(offsets, ["_chunk", *keys])
-              .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-              .drop("_chunk", "_local", "_offset"))
-    return normal.unionByName(ranked.select(*normal.columns))
+    return (local.join(offsets, ["_chunk", *keys])
+            .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+            .drop("_chunk", "_local", "_offset"))

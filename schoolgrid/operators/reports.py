@@ -158,7 +158,7 @@ def _code_cells() -> Column:
 def _relationship_cells() -> list[Column]:
     recognised = F.col("_c").isNotNull()
     return [
-        cell("institution_rows", F.col("_split"), keep=recognised & ~F.col("_loc")),
+        cell("institutions", F.col("_split"), keep=recognised & ~F.col("_loc")),
         cell("location_rows", None, F.col("code_soort"), keep=recognised & F.col("_loc")),
     ]
 
@@ -179,10 +179,10 @@ def _sum_cell_array(df: DataFrame, cells: Column) -> DataFrame:
 def _relationship_rows(counts: DataFrame, register: DataFrame, book: DataFrame) -> DataFrame:
     """Institution and location row counts with zeros, plus institutions without locations."""
     sectors = F.explode(F.array(*[F.lit(x) for x in C.SECTORS])).alias("sector")
-    inst_rows = counts.where(F.col("section") == "institution_rows").select("sector", "value")
+    inst_rows = counts.where(F.col("section") == "institutions").select("sector", "value")
     inst_rows = (counts.sparkSession.range(1).select(sectors)
                  .join(inst_rows, "sector", "left")
-                 .select(F.lit("institution_rows").alias("section"), "sector", _null().alias("key1"),
+                 .select(F.lit("institutions").alias("section"), "sector", _null().alias("key1"),
                          _null().alias("key2"), F.coalesce("value", F.lit(0)).cast("long").alias("value")))
     loc_codes = C.checked_book(book.where(F.col("is_location")).select(F.col("code").alias("key1")))
     per_code = loc_codes.join(counts.where(F.col("section") == "location_rows").select("key1", "value"),
@@ -190,7 +190,7 @@ def _relationship_rows(counts: DataFrame, register: DataFrame, book: DataFrame)
     loc_rows = per_code.select(F.lit("location_rows").alias("section"), sectors, "key1", _null().alias("key2"),
                                F.coalesce("value", F.lit(0)).cast("long").alias("value"))
     lonely = institutions_without_locations(register, book).select(
-        F.lit("institutions_without_locations").alias("section"), "sector", _null().alias("key1"),
+        F.lit("without_locations").alias("section"), "sector", _null().alias("key1"),
         _null().alias("key2"), F.col("institutions").cast("long").alias("value"))
     return inst_rows.unionByName(loc_rows).unionByName(lonely)
 
@@ -212,10 +212,10 @@ def audit_decades(register: DataFrame) -> DataFrame:
 def audit_relationships(register: DataFrame, book: DataFrame) -> DataFrame:
     """Institution-location relationships, in three sections.
 
-    'institution_rows': rows with the sector's institution codes, per sector
+    'institutions': rows with the sector's institution codes, per sector
     (zero included).  'location_rows': rows per location code, zeros included,
     listed under every sector since locations are not tied to one.
-    'institutions_without_locations': distinct institution ids of a sector
+    'without_locations': distinct institution ids of a sector
     that appear on no location row, only where above zero.
     """
     counts = materialize(sum_cells(_audit_rows(register, book), _relationship_cells()))
@@ -233,6 +233,6 @@ def audit_register(register: DataFrame, book: DataFrame) -> DataFrame:
     rows = _audit_rows(register, book)
     cells = F.concat(_code_cells(), F.array(*_relationship_cells(), *_decade_cells()))
     counts = materialize(_sum_cell_array(rows, cells))
-    dense = _dense_sections(counts.where(~F.col("section").isin("institution_rows", "location_rows")),
+    dense = _dense_sections(counts.where(~F.col("section").isin("institutions", "location_rows")),
                             AUDIT_CODE_SECTIONS + DECADE_SECTIONS)
     return dense.unionByName(_relationship_rows(counts, register, book))

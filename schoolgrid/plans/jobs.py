@@ -78,8 +78,8 @@ def clean_organizations(spark: SparkSession, register_path: str, book: DataFrame
     unknown = (clean.where(F.col("education_sector") == "").groupBy("code_soort")
                .agg(F.count(F.lit(1)).alias("rows")))
     unknown = write_table(unknown, f"{out_dir}/unknown_codes")
-    for row in unknown.orderBy(F.desc("rows")).limit(20).collect():
-        log.warning("code outside the code book: %r (%d rows)", row["code_soort"], row["rows"])
+    if n_codes := unknown.count():
+        log.warning("%d codes outside the code book; see %s/unknown_codes", n_codes, out_dir)
     summary = write_table(reports.organization_summary(clean), f"{out_dir}/organization_summary")
     return CleanOrganizations(clean, unknown, summary)
 
@@ -179,7 +179,7 @@ def export_points(points: DataFrame, out_dir: str) -> dict[str, str]:
     export reads only its own partition.  Returns the folder of every
     written sector.
     """
-    written = {}
+    written, errors = {}, []
     for sector in SECTORS:
         cols = EXPORT_COLUMNS + ([] if sector == "primary" else COORDINATE_COLUMNS)
         path = f"{out_dir}/{sector}"
@@ -187,8 +187,11 @@ def export_points(points: DataFrame, out_dir: str) -> dict[str, str]:
             part = points.where(F.col("education_sector") == sector).select(*cols)
             S.write_csv(part, path)
             written[sector] = path
-        except Exception:
+        except Exception as error:
             log.exception("export of sector %s failed", sector)
+            errors.append(error)
+    if errors:
+        raise ExceptionGroup("some sectors could not be exported; the others were written", errors)
     return written
 
 

@@ -266,7 +266,7 @@ def audit_membership(spark, data_dir):
 
 def map_programme_sector(spark, data_dir):
     """Each raw programme sector code, the sector it maps to, and its row count."""
-    p = Inputs(spark, data_dir).programmes().where(F.col("onderwijssector").isNotNull())
+    p = Inputs(spark, data_dir).programmes()
     return (p.groupBy("onderwijssector").agg(F.count(F.lit(1)).alias("rows"))
             .select("onderwijssector", C.map_programme_sector("onderwijssector").alias("education_sector"),
                     "rows"))
@@ -590,7 +590,7 @@ def upsert_sector_locations(spark, data_dir):
     t = Inputs(spark, data_dir)
     out = run_folder(spark, "upsert_sector_locations")
     store = _store(spark, t, out)
-    changes.upsert_changes(store, t.changes(), t.book(), AS_OF, changes.FeedFolders(f"{out}/feed"))
+    changes.upsert_changes(store, t.changes(), t.book(), AS_OF, changes.FeedFolders(f"{out}/feed"), batch_id=0)
     return store.table()
 
 

@@ -253,7 +253,7 @@ PROGRAMME_SECTOR_CASE = """CASE onderwijssector WHEN 'PO' THEN 'primary' WHEN 'S
 
 PROGRAMME_SECTOR_MAPPING = f"""
 SELECT onderwijssector, {PROGRAMME_SECTOR_CASE} AS education_sector, count(*)::BIGINT AS rows
-FROM programme_register WHERE onderwijssector IS NOT NULL GROUP BY 1, 2
+FROM programme_register GROUP BY 1, 2
 """
 
 PROGRAMME_EDUCATION_TYPES = f"""
@@ -663,11 +663,11 @@ per_code AS (
   GROUP BY 1
 ),
 lonely AS ({LONELY_INSTITUTIONS})
-SELECT 'institution_rows' AS section, s.sector, NULL::VARCHAR AS key1, NULL::VARCHAR AS key2,
+SELECT 'institutions' AS section, s.sector, NULL::VARCHAR AS key1, NULL::VARCHAR AS key2,
        coalesce(i.n, 0)::BIGINT AS value
 FROM sectors s LEFT JOIN inst i ON s.sector = i.sector
 UNION ALL SELECT 'location_rows', s.sector, p.code, NULL, p.n::BIGINT FROM sectors s, per_code p
-UNION ALL SELECT 'institutions_without_locations', sector, NULL, NULL, institutions FROM lonely
+UNION ALL SELECT 'without_locations', sector, NULL, NULL, institutions FROM lonely
 """
 
 AUDIT_REPORT = f"""

@@ -57,22 +57,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than there are cores.
-
-    A table stored as one large row group is read by a single task; the
-    row-wise cleaning that follows is CPU-bound, so the rows are dealt out
-    round-robin first.  A scan with enough tasks is returned as it is, so a
-    large input is never shuffled here.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage: write the rows to the checkpoint folder and continue from there.
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schoolgrid.session import spread_small_scan
 
 S = T.StringType()
 
@@ -84,7 +83,10 @@ def _names(schema: T.StructType) -> list[str]:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Parquet with a declared schema; only the declared columns are read."""
+    """Parquet with a declared schema; only the declared columns are read, and all of them must be there."""
+    missing = [c for c in _names(schema) if c not in spark.read.parquet(path).columns]
+    if missing:
+        raise ValueError(f"{path} lacks required columns {missing}")
     return spark.read.schema(schema).parquet(path).select(*_names(schema))
 
 
@@ -115,7 +117,7 @@ def read_register(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".csv"):
         df = read_text_csv(spark, path, _names(REGISTER_SCHEMA))
         return df.withColumn("line_no", F.col("line_no").cast("long"))
-    return spread_small_scan(read_parquet(spark, path, REGISTER_SCHEMA))
+    return read_parquet(spark, path, REGISTER_SCHEMA)
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:

@@ -236,8 +236,14 @@ class SectorStore:
 
 
 def upsert_changes(store: SectorStore, changes: DataFrame, book: DataFrame, as_of: _dt.date,
-                   folders: FeedFolders | None = None, batch_id: int = 0) -> DataFrame:
-    """Merge one batch of raw changes into the store; rejected changes go to quarantine."""
+                   folders: FeedFolders | None = None, batch_id: int | None = None) -> DataFrame:
+    """Merge one batch of raw changes into the store; rejected changes go to quarantine.
+
+    With folders the batch needs an id of its own: writing an id again replaces
+    what that batch left there.
+    """
+    if folders is not None and batch_id is None:
+        raise ValueError("a batch that is logged in folders needs a batch_id")
     distinct = distinct_changes(changes)
     if folders is not None:
         accepted, marked = folders.write_batch(distinct, batch_id)
@@ -281,7 +287,7 @@ class NewAddressGeocoder:
         self.service = service
         self.answered_path = answered_path
 
-    def answered(self, exclude_batch: int | None = None) -> DataFrame | None:
+    def answered(self) -> DataFrame | None:
         """Answers kept so far; a replayed batch leaves out its own earlier answers."""
         schema = T.StructType([
             T.StructField("query", T.StringType()), T.StructField("calls_used", T.IntegerType()),
@@ -294,15 +300,14 @@ class NewAddressGeocoder:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
                 return None
             raise
-        if exclude_batch is not None:
-            a = a.where(F.col("batch_id") != exclude_batch)
         return a.drop("batch_id")
 
     def geocode(self, merged: DataFrame, batch_id: int) -> None:
         new = merged.where(F.col("is_new_key"))
         queries = geocode.location_queries(new).select(F.col("geocode_query").alias("query"))
-        results = geocode.geocode_queries(queries, self.service, self.answered(exclude_batch=batch_id))
-        results.write.mode("overwrite").parquet(f"{self.answered_path}/batch_id={batch_id}")
+        results = geocode.geocode_queries(queries, self.service, self.answered())
+        # Earlier answers stay, also those of an interrupted run of this batch: none is asked for twice.
+        results.write.mode("append").parquet(f"{self.answered_path}/batch_id={batch_id}")
 
     def results(self, store: SectorStore) -> DataFrame:
         """Geocoded new keys of the final tables."""

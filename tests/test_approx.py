@@ -19,7 +19,7 @@ def test_distinct_institution_estimate(spark, folder):
     locs = Q.Inputs(spark, data_dir).locations()
     exact = {r.education_sector: r.n for r in
              locs.groupBy("education_sector").agg(F.countDistinct("nr_administratie").alias("n")).collect()}
-    assert est.keys() == {s for s, n in exact.items() if n > 0}
+    assert est.keys() == exact.keys()
     for sector, n in exact.items():
         if n < 100:
             assert round(est[sector]) == n

@@ -81,5 +81,5 @@ def test_ranks_of_hot_groups_equal_a_plain_window(spark, odd_dir):
     sizes = dedupe.address_group_sizes(t.clean(), t.book()).agg(F.max("n")).collect()[0][0]
     assert sizes > 20
     split = {r.line_no: r.recency_rank
-             for r in dedupe.sort_by_recency(t.clean(), t.book(), hot_rows=20).collect()}
+             for r in dedupe.sort_by_recency(t.clean(), t.book(), chunks=20).collect()}
     assert split == plain
