@@ -66,25 +66,27 @@ def window_entropy(string: Column, width: int = WINDOW) -> Column:
     """
     term = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
     count = lambda counts, c: F.coalesce(F.element_at(counts, c), F.lit(0.0))
+    entropy = lambda window, total: F.log2(F.length(window)) - total / F.length(window)
     put = lambda counts, c, n: F.map_concat(F.map_filter(counts, lambda k, _: k != c), F.create_map(c, n))
 
-    def move(acc: Column, i: Column) -> Column:
-        new = F.substring(string, i, F.lit(1))
+    def move(acc: Column, new: Column) -> Column:
         n = count(acc["counts"], new)
         counts, total = put(acc["counts"], new, n + 1), acc["total"] - term(n) + term(n + 1)
-        old = F.substring(string, i - width, F.lit(1))
+        old = F.substring(acc["window"], 1, 1)
         m = count(counts, old)
-        gone = i > width
+        gone = F.length(acc["window"]) == width
         total = F.when(gone, total - term(m) + term(m - 1)).otherwise(total)
-        size = F.least(i, F.lit(width)).cast("double")
-        entropy = F.log2(size) - total / size
-        full = i >= F.least(F.length(string), F.lit(width))
-        return F.struct(F.when(gone, put(counts, old, m - 1)).otherwise(counts).alias("counts"), total.alias("total"),
-                        F.when(full, F.greatest(acc["most"], entropy)).otherwise(acc["most"]).alias("most"))
-
-    start = F.struct(F.create_map().cast("map<string,double>").alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, move, lambda acc: acc["most"])
+        window = F.concat(F.when(gone, F.substring(acc["window"], 2, width)).otherwise(acc["window"]), new)
+        full = F.length(window) == width
+        return F.struct(window.alias("window"), F.when(gone, put(counts, old, m - 1)).otherwise(counts).alias("counts"),
+                        total.alias("total"),
+                        F.when(full, F.greatest(acc["most"], entropy(window, total))).otherwise(acc["most"]).alias("most"))
+
+    start = F.struct(F.lit("").alias("window"), F.create_map().cast("map<string,double>").alias("counts"),
+                     F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
+    # Each step looks at the window alone, never at the string, so a very long string takes linear time.
+    return F.aggregate(F.split(string, ""), start, move,
+                       lambda acc: F.greatest(acc["most"], entropy(acc["window"], acc["total"])))
 
 
 def secret_spans(text: Column) -> Column:
