@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schoolgrid.operators import cleaning, dedupe, geocode, lifetime, matching, profile, reports
+from schoolgrid.operators import cleaning, dedupe, geocode, histories, lifetime, matching, profile, reports
 from schoolgrid.operators.classify import SECTORS
 from schoolgrid.sources import tables as S
 
@@ -114,6 +114,13 @@ def sector_locations(clean: DataFrame, book: DataFrame, out_dir: str) -> SectorT
     return SectorTables(locs, removed, summary)
 
 
+def location_histories(clean: DataFrame, book: DataFrame, out_dir: str) -> DataFrame:
+    """Write the periods of use of every location, and how many records were left out and why."""
+    records = histories.location_records(clean, book)
+    write_table(histories.left_out_records(records), f"{out_dir}/left_out_records")
+    return write_table(histories.location_histories(records), f"{out_dir}/location_histories")
+
+
 @dataclass
 class Geocoded:
     locations: DataFrame

@@ -22,7 +22,7 @@ from schoolgrid.functions import dates as D
 from schoolgrid.functions import status as ST
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import classify as C
-from schoolgrid.operators import cleaning, dedupe, fuzzy, geocode, lifetime, matching, profile, reports
+from schoolgrid.operators import cleaning, dedupe, fuzzy, geocode, histories, lifetime, matching, profile, reports
 from schoolgrid.plans import jobs
 from schoolgrid.session import materialize, run_folder
 from schoolgrid.sources import tables as S
@@ -605,6 +605,19 @@ def stream_geocode_new_addresses(spark, data_dir):
     return geocoder.results(store)
 
 
+# Histories -----------------------------------------------------------------------
+
+def location_histories(spark, data_dir):
+    """Periods in which each school location was in use, from all its historical records."""
+    t = Inputs(spark, data_dir)
+    return jobs.location_histories(t.clean(), t.book(), run_folder(spark, "location_histories"))
+
+
+def yearly_location_changes(spark, data_dir):
+    """Locations opened, closed and in use per sector and year, 2012 to 2022."""
+    return histories.yearly_changes(location_histories(spark, data_dir), 2012, 2022)
+
+
 # Further checks -----------------------------------------------------------------
 
 def geocode_outcomes(spark, data_dir):
