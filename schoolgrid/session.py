@@ -69,3 +69,23 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+class Folder:
+    """A folder on any file system that Spark can reach, for the marks that tell finished work from interrupted work."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._path(path)
+        self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path(self._root, name))
+
+    def mark(self, name: str) -> None:
+        """Leave an empty file of this name."""
+        self._fs.create(self._path(self._root, name), True).close()
+
+    def children(self) -> list[str]:
+        """Paths of what lies in the folder; none if it does not exist."""
+        return [str(f.getPath()) for f in self._fs.listStatus(self._root)] if self._fs.exists(self._root) else []

@@ -8,9 +8,10 @@ extract time is earlier than that of changes delivered before it).
 Ingest.  The feed is read with Structured Streaming and a declared schema.
 Repeated deliveries are dropped with keyed streaming state (``change_id``),
 which lives in the query's checkpoint.  Each micro-batch is split in
-``foreachBatch`` into accepted changes and quarantined ones (with a reason),
-written to one folder per batch id with overwrite, so a replayed batch
-replaces its own output and every change lands exactly once.  Late changes
+``foreachBatch`` into accepted changes, appended to the register table, and
+quarantined ones (with a reason).  Both go to one folder per batch id with
+overwrite, so a replayed batch replaces its own output and every change lands
+exactly once.  Late changes
 are not dropped: no watermark is used, since lateness must not lose data.
 
 Sector tables.  The latest-record-per-address tables are stored as Parquet
@@ -19,6 +20,8 @@ changes is cleaned like the register, reduced to its best row per key, and
 merged only into the buckets it touches: the touched buckets are read, the
 batch rows are added, the recency order picks one row per key again, and the
 result replaces exactly those buckets (dynamic partition overwrite).  The
+result is written to a folder of its own first: if the job stops while buckets
+are being replaced, the next merge puts them in place from there.  The
 order is a total order with changes after register rows and then by
 change_id, so merging is associative and idempotent: batch boundaries,
 arrival order and replays do not change the final tables.
@@ -27,6 +30,7 @@ arrival order and replays do not change the final tables.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,7 +40,7 @@ from pyspark.sql import types as T
 from schoolgrid.functions import dates as D
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import cleaning, dedupe, geocode
-from schoolgrid.session import bounded_broadcast, materialize
+from schoolgrid.session import Folder, bounded_broadcast, materialize
 from schoolgrid.sources.tables import CHANGES_SCHEMA
 
 REASON_MISSING_ID = "missing institution id"
@@ -72,13 +76,19 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 @dataclass
 class FeedFolders:
-    """Where an ingest run writes: accepted changes and quarantined ones, one folder per batch."""
+    """Where an ingest run writes: accepted changes and quarantined ones, one folder per batch.
+
+    Accepted changes are appended to a register table, which read_register
+    reads like any other; their line_no is null.  ``register`` names an
+    existing table to append to, with its earlier rows in batch_id folders too.
+    """
 
     root: str
+    register: str | None = None
 
     @property
-    def accepted_path(self) -> str:
-        return f"{self.root}/accepted"
+    def register_path(self) -> str:
+        return self.register or f"{self.root}/register"
 
     @property
     def quarantine_path(self) -> str:
@@ -89,13 +99,15 @@ class FeedFolders:
         marked = batch.withColumn("reject_reason", rejection_reason()).cache()
         accepted = marked.where(F.col("reject_reason").isNull()).drop("reject_reason")
         rejected = marked.where(F.col("reject_reason").isNotNull())
-        accepted.write.mode("overwrite").parquet(f"{self.accepted_path}/batch_id={batch_id}")
+        (accepted.withColumn("line_no", F.lit(None).cast("long"))
+         .write.mode("overwrite").parquet(f"{self.register_path}/batch_id={batch_id}"))
         rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
         return accepted, marked
 
     def accepted(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(CHANGES_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-        return spark.read.schema(schema).parquet(self.accepted_path).drop("batch_id")
+        added = spark.read.schema(schema).parquet(self.register_path).drop("batch_id")
+        return added.where(F.col("change_id").isNotNull())
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(CHANGES_SCHEMA.fields + [T.StructField("reject_reason", T.StringType()),
@@ -185,7 +197,11 @@ class SectorStore:
 
     Stored at ``path``, partitioned by education_sector and a hash bucket of
     (full_address, postcode_cleaned).  ``is_new_key`` marks keys that the
-    changes added (not present in the initial register tables).
+    changes added (not present in the initial register tables).  ``buckets``
+    sets how finely a merge picks what it rewrites, not how many tasks write:
+    Spark splits large buckets and combines small ones.  Beside the tables,
+    ``<path>.merges`` keeps the outcome of each merge; those marked _APPLIED
+    are no longer needed and can be deleted by the table's owner.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = STORE_BUCKETS):
@@ -203,11 +219,27 @@ class SectorStore:
         self._write(rows, "static")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        """Write rows clustered by bucket, so each bucket folder gets one file."""
-        (rows.repartition("education_sector", "bucket").write.mode("overwrite")
+        """Write rows clustered by bucket, in tasks of even size."""
+        (rows.hint("rebalance", "education_sector", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", overwrite_mode)
          .partitionBy("education_sector", "bucket").parquet(self.path))
 
+    def _apply(self, merge: str, schema: T.StructType) -> None:
+        """Replace the buckets that a written merge holds."""
+        self._write(self.spark.read.schema(schema).parquet(merge), "dynamic")
+        Folder(self.spark, merge).mark("_APPLIED")
+
+    def recover(self) -> None:
+        """Put the buckets of an interrupted merge in place; without one this does nothing.
+
+        Every merge begins with it.  Call it before reading tables whose last
+        merge was interrupted.
+        """
+        for merge in Folder(self.spark, f"{self.path}.merges").children():
+            folder = Folder(self.spark, merge)
+            if folder.has("_SUCCESS") and not folder.has("_APPLIED"):
+                self._apply(merge, self.spark.read.parquet(merge).schema)
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
@@ -222,17 +254,23 @@ class SectorStore:
         when a change ranks before it.  Merging the same rows again changes
         nothing.
         """
-        cand = dedupe.keep_latest(candidates.select(*STORE_COLUMNS)).withColumn("bucket", self._bucket())
-        touched = bounded_broadcast(cand.select("education_sector", "bucket").distinct(),
-                                    max_rows=self.buckets * 8)
-        stored = self.read().join(touched, ["education_sector", "bucket"], "left_semi")
-        known = stored.select(*dedupe.ADDRESS_KEY, F.col("is_new_key").alias("_known_new"))
-        cand = (cand.join(known, dedupe.ADDRESS_KEY, "left")
-                .withColumn("is_new_key", F.coalesce("_known_new", F.lit(True))).drop("_known_new"))
-        merged = dedupe.keep_latest(stored.unionByName(cand.select(*stored.columns)))
-        merged = materialize(merged)
-        self._write(merged, "dynamic")
-        return merged
+        self.recover()
+        cand = materialize(dedupe.keep_latest(candidates.select(*STORE_COLUMNS)).withColumn("bucket", self._bucket()))
+        # At most one row per sector comes back, with its bucket numbers; as literals they prune the scan.
+        touched = cand.groupBy("education_sector").agg(F.collect_set("bucket").alias("buckets")).collect()
+        in_touched = F.lit(False)
+        for t in touched:
+            in_touched |= (F.col("education_sector") == t["education_sector"]) & F.col("bucket").isin(t["buckets"])
+        stored = self.read().where(in_touched)
+        if touched:
+            known = stored.select(*dedupe.ADDRESS_KEY, F.col("is_new_key").alias("_known_new"))
+            cand = (cand.join(known, dedupe.ADDRESS_KEY, "left")
+                    .withColumn("is_new_key", F.coalesce("_known_new", F.lit(True))).drop("_known_new"))
+            merged = dedupe.keep_latest(stored.unionByName(cand.select(*stored.columns)))
+            merge = f"{self.path}.merges/{uuid.uuid4().hex}"
+            merged.write.parquet(merge)
+            self._apply(merge, merged.schema)
+        return self.read().where(in_touched)
 
 
 def upsert_changes(store: SectorStore, changes: DataFrame, book: DataFrame, as_of: _dt.date,

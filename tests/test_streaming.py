@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import shutil
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from schoolgrid.operators import dedupe, geocode
 from schoolgrid.queries import Inputs
+from schoolgrid.sources.tables import read_register
 from schoolgrid.streaming import changes as CH
 
 AS_OF = dt.date(2025, 1, 21)
@@ -68,6 +71,8 @@ def test_ingest_is_exactly_once_across_a_restart(spark, small_dir, scratch):
     accepted = folders.accepted(spark)
     assert accepted.count() == accepted.select("change_id").distinct().count()
     assert accepted.count() == distinct.where(CH.rejection_reason().isNull()).count()
+    register = read_register(spark, folders.register_path)
+    assert register.count() == accepted.count() and register.where("line_no is not null").count() == 0
     quarantine = folders.quarantine(spark)
     assert quarantine.count() + accepted.count() == distinct.count()
     assert quarantine.where(F.col("reject_reason").isNull()).count() == 0
@@ -103,6 +108,35 @@ def test_batch_upsert_is_idempotent(spark, small_dir, scratch):
     assert rows(store.table()) == first == rows(expected_tables(spark, small_dir))
 
 
+def test_a_merge_stopped_while_it_replaces_buckets_is_finished_by_the_next_run(spark, small_dir, scratch, monkeypatch):
+    t = Inputs(spark, small_dir)
+    path = os.path.join(scratch, "store")
+    store = CH.SectorStore(spark, path, buckets=4)
+    store.initialize(t.locations())
+
+    def stop_halfway(rows, mode):
+        shutil.rmtree(os.path.join(path, "education_sector=secondary"))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "_write", stop_halfway)
+    with pytest.raises(RuntimeError, match="stopped"):
+        CH.upsert_changes(store, t.changes(), t.book(), AS_OF)
+    again = CH.SectorStore(spark, path, buckets=4)
+    CH.upsert_changes(again, t.changes(), t.book(), AS_OF)
+    assert rows(again.table()) == rows(expected_tables(spark, small_dir))
+
+
+def test_a_merge_reads_only_the_buckets_it_touches(spark, small_dir, scratch):
+    t = Inputs(spark, small_dir)
+    store = CH.SectorStore(spark, os.path.join(scratch, "store"), buckets=16)
+    store.initialize(t.locations())
+    one = CH.change_locations(t.changes().where(CH.rejection_reason().isNull()), t.book(), AS_OF).limit(1)
+    rewritten = store.merge(one)
+    assert rewritten.select("education_sector", "bucket").distinct().count() == 1
+    assert re.search(r"PartitionFilters: \[[^]]", rewritten._jdf.queryExecution().toString())
+    assert store.merge(one.limit(0)).count() == 0
+
+
 def test_late_flags_against_a_running_maximum(spark, odd_dir):
     changes = Inputs(spark, odd_dir).changes()
     got = {r.change_id: (r.is_late, r.lateness_seconds) for r in CH.flag_late_changes(changes, max_blocks=7).collect()}
