@@ -121,6 +121,14 @@ def duplicates_removed(clean: DataFrame, book: DataFrame) -> DataFrame:
             .select("education_sector", "rows_in", "rows_out", "removed"))
 
 
+def rows_removed(clean: DataFrame, book: DataFrame, locations: DataFrame) -> DataFrame:
+    """The same figures as duplicates_removed from sector tables already made: two counts, no grouping by address."""
+    rows_in = C.tag_sector_locations(clean, book).groupBy("education_sector").agg(F.count(F.lit(1)).alias("rows_in"))
+    rows_out = locations.groupBy("education_sector").agg(F.count(F.lit(1)).alias("rows_out"))
+    return rows_in.join(rows_out, "education_sector").select(
+        "education_sector", "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("removed"))
+
+
 def duplicate_addresses(clean: DataFrame, book: DataFrame) -> DataFrame:
     """Address groups holding two or more records per sector, and the records they involve.
 

@@ -23,15 +23,17 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolgrid.functions import text as TX
+from schoolgrid.session import Folder
 
 MAX_ATTEMPTS = 3
 TERMINAL = ("ok", "error")
@@ -45,6 +47,20 @@ CALL_LOG_SCHEMA = T.StructType([
 ])
 
 
+RESULT_SCHEMA = T.StructType([
+    T.StructField("query", T.StringType()), T.StructField("calls_used", T.IntegerType()),
+    T.StructField("outcome", T.StringType()), T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
+
+
+def read_results(spark: SparkSession, path: str) -> DataFrame | None:
+    """Results kept by earlier runs, or None before the first; a folder left by an interrupted run may be empty."""
+    if not Folder(spark, path).children():
+        return None
+    return spark.read.schema(RESULT_SCHEMA).parquet(path).select(*RESULT_SCHEMA.names)
+
+
 def resolve_replies(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One result per query from its replies in call order.
 
@@ -90,7 +106,8 @@ class CallJournal:
 
     ``uri`` is any folder pyarrow can open (local, object store, HDFS); it
     must be shared by all executors.  A retried task finds its earlier
-    replies here and does not call the service again.
+    replies here and does not call the service again.  Each call is announced
+    before it is made, so a call whose reply was lost isn't made twice either.
     """
 
     uri: str
@@ -109,11 +126,23 @@ class CallJournal:
         with filesystem.open_input_stream(path) as f:
             return json.loads(f.read().decode("utf-8"))
 
-    def put(self, query: str, attempt: int, reply: dict) -> None:
+    def announce(self, query: str, attempt: int) -> bool:
+        """Note that a call is about to be made; False if an earlier task noted the same call."""
+        from pyarrow import fs as pafs
         filesystem, path = self._path(query, attempt)
         filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        with filesystem.open_output_stream(path) as f:
+        if filesystem.get_file_info(f"{path}.sent").type != pafs.FileType.NotFound:
+            return False
+        filesystem.open_output_stream(f"{path}.sent").close()
+        return True
+
+    def put(self, query: str, attempt: int, reply: dict) -> None:
+        """Keep a reply; it appears under its name only when it is whole."""
+        filesystem, path = self._path(query, attempt)
+        partial = f"{path}.{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(partial) as f:
             f.write(json.dumps(reply).encode("utf-8"))
+        filesystem.move(partial, path)
 
 
 def _reply(outcome: str, latitude: float | None = None, longitude: float | None = None) -> dict:
@@ -136,19 +165,23 @@ class LiveService:
     sleep: Callable[[float], None] = time.sleep
     pauses: dict = field(default_factory=lambda: dict(PAUSE_AFTER))
 
+    def _send(self, query: str, pause: float) -> dict:
+        if pause:
+            self.sleep(pause)
+        try:
+            return _reply(*self.call(query))
+        except Exception:
+            return _reply("error")
+
     def _calls(self, query: str) -> Iterator[dict]:
         previous = None
         for attempt in range(1, self.max_attempts + 1):
             reply = self.journal.get(query, attempt) if self.journal else None
             if reply is None:
-                pause = self.pauses.get(previous["outcome"], 0.0) if previous else 0.0
-                if pause:
-                    self.sleep(pause)
-                try:
-                    outcome, lat, lon = self.call(query)
-                    reply = _reply(outcome, lat, lon)
-                except Exception:
-                    reply = _reply("error")
+                if self.journal and not self.journal.announce(query, attempt):
+                    reply = _reply("timeout")  # sent by a task that was lost before it kept the reply
+                else:
+                    reply = self._send(query, self.pauses.get(previous["outcome"], 0.0) if previous else 0.0)
                 if self.journal:
                     self.journal.put(query, attempt, reply)
             yield {"query": query, "reply_id": attempt, **reply}

@@ -105,14 +105,20 @@ def _entry_segments(lookup: DataFrame, threshold: int) -> DataFrame:
                     "entry_key", "first_geo_id", "latitude", "longitude")
 
 
-def _probe_substrings(keys: DataFrame, threshold: int) -> DataFrame:
-    """For each location key, every substring that could be an unchanged entry segment."""
+def _probe_substrings(keys: DataFrame, lookup: DataFrame, threshold: int) -> DataFrame:
+    """For each location key, every substring that could be an unchanged entry segment.
+
+    Only entry lengths that occur in the lookup at the location's sector and
+    postcode are tried, so a location without possible partners costs nothing.
+    """
+    lengths = (lookup.where((F.col("postcode") != "") & (F.col("address_key") != ""))
+               .select("education_sector", "postcode", F.char_length("address_key").alias("m")).distinct())
     p = (keys.where((F.col("postcode_vest") != "") & (F.col("address_key") != ""))
          .select("line_no", "education_sector", F.col("postcode_vest").alias("postcode"), "address_key")
          .withColumn("n", F.char_length("address_key")))
     lo = F.ceil(F.lit(threshold) * F.col("n") / F.lit(100)).cast("int")
     hi = F.floor(F.lit(100) * F.col("n") / F.lit(threshold)).cast("int")
-    p = p.withColumn("m", F.explode(F.sequence(F.greatest(lo, F.lit(1)), hi)))
+    p = p.join(lengths, ["education_sector", "postcode"]).where((F.col("m") >= lo) & (F.col("m") <= hi))
     longer = F.greatest(F.col("n"), F.col("m"))
     p = p.where(F.lit(100) * (longer - F.abs(F.col("n") - F.col("m"))) >= F.lit(threshold) * longer)
     k, base, extra = _segments(F.col("m"), threshold)
@@ -149,7 +155,7 @@ def _best_per_location(pairs: DataFrame) -> DataFrame:
 
 def similar_pairs(keys: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Every (location, entry) pair in the same sector and postcode that reaches the threshold."""
-    probes = _probe_substrings(keys, threshold)
+    probes = _probe_substrings(keys, lookup, threshold)
     segs = _entry_segments(lookup, threshold)
     j = probes.join(segs, ["education_sector", "postcode", "m", "seg", "seg_text"], "inner")
     j = j.select("line_no", "address_key", "entry_key", "first_geo_id", "latitude", "longitude").dropDuplicates(
@@ -206,15 +212,15 @@ def match_cascade(locations: DataFrame, lookup: DataFrame, threshold: int = THRE
     An exact hit wins even when its coordinates are null (no fall-through).
     """
     j = _exact_join(location_keys(locations), lookup)
-    hits = j.where(F.col("matched")).select(
-        "line_no", F.lit("exact").alias("match_method"), F.col("first_geo_id").alias("matched_geo_id"),
-        F.lit(100.0).alias("match_score"), "latitude", "longitude")
     misses = j.where(~F.col("matched")).select("line_no", "education_sector", "postcode_vest", "address_key")
-    best = fuzzy_best(misses, lookup, threshold)
-    fuzzy = misses.select("line_no").join(best, "line_no", "left").select(
-        "line_no", F.when(F.col("matched_geo_id").isNotNull(), F.lit("fuzzy")).alias("match_method"),
-        "matched_geo_id", "match_score", "latitude", "longitude")
-    return hits.unionByName(fuzzy)
+    found = ["matched_geo_id", "match_score", "latitude", "longitude"]
+    best = fuzzy_best(misses, lookup, threshold).select("line_no", F.struct(*found).alias("fuzzy"))
+    exact = F.struct(F.col("first_geo_id").alias("matched_geo_id"), F.lit(100.0).alias("match_score"),
+                     "latitude", "longitude")
+    method = F.when(F.col("matched"), F.lit("exact")).when(F.col("fuzzy").isNotNull(), F.lit("fuzzy"))
+    match = F.when(F.col("matched"), exact).otherwise(F.col("fuzzy"))
+    return (j.join(best, "line_no", "left").select("line_no", method.alias("match_method"), match.alias("match"))
+            .select("line_no", "match_method", *[f"match.{c}" for c in found]))
 
 
 def attach_coordinates(locations: DataFrame, lookup: DataFrame | None,

@@ -109,7 +109,7 @@ def sector_locations(clean: DataFrame, book: DataFrame, out_dir: str) -> SectorT
     locs = write_table(dedupe.sector_locations(clean, book), f"{out_dir}/sector_locations",
                        partition_by=["education_sector"])
     locs = locs.select(*dedupe.SECTOR_LOCATION_COLUMNS)
-    removed = write_table(dedupe.duplicates_removed(clean, book), f"{out_dir}/duplicates_removed")
+    removed = write_table(dedupe.rows_removed(clean, book, locs), f"{out_dir}/duplicates_removed")
     summary = write_table(reports.sector_summary(locs), f"{out_dir}/sector_summary")
     return SectorTables(locs, removed, summary)
 
@@ -127,22 +127,23 @@ class Geocoded:
     coverage: DataFrame
 
 
-def geocode_locations(locations: DataFrame, service, out_dir: str, answered_path: str | None = None) -> Geocoded:
+def geocode_locations(locations: DataFrame, service, out_dir: str, answered_path: str | None = None,
+                      slices: int = 1) -> Geocoded:
     """Geocode every non-primary location through a service, each distinct query once.
 
-    Results are appended to ``answered_path`` as they are resolved; a later
-    run with the same folder sends only queries that have no result yet.
+    Results are appended to ``answered_path``, in so many slices of the
+    queries; a later run with the same folder sends only queries that have no
+    result yet, so after a stop at most one slice is asked for again.
     """
     spark = locations.sparkSession
     located = geocode.location_queries(locations)
     queries = located.select(F.col("geocode_query").alias("query"))
-    answered = _read_if_exists(spark, answered_path)
-    new = geocode.geocode_queries(queries, service, answered)
-    if answered_path:
-        new.write.mode("append").parquet(answered_path)
-        results = spark.read.parquet(answered_path)
-    else:
-        results = write_table(new, f"{out_dir}/answered_queries")
+    answered_path = answered_path or f"{out_dir}/answered_queries"
+    answered = geocode.read_results(spark, answered_path)
+    for i in range(slices):
+        part = queries.where(F.pmod(F.xxhash64("query"), F.lit(slices)) == i)
+        geocode.geocode_queries(part, service, answered).write.mode("append").parquet(answered_path)
+    results = geocode.read_results(spark, answered_path)
     out = geocode.attach_results(located, results).select(
         "line_no", "education_sector", "full_address", "postcode_vest", "geocode_query", "latitude", "longitude")
     out = write_table(out, f"{out_dir}/geocoded_locations", partition_by=["education_sector"])
@@ -153,17 +154,6 @@ def geocode_locations(locations: DataFrame, service, out_dir: str, answered_path
     return Geocoded(out, coverage)
 
 
-def _read_if_exists(spark: SparkSession, path: str | None) -> DataFrame | None:
-    if not path:
-        return None
-    try:
-        return spark.read.parquet(path)
-    except Exception as e:  # the folder does not exist yet on a first run
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
-
-
 def geocoded_lookup(geocoded: DataFrame) -> DataFrame:
     """A matching lookup built from this library's own geocoded tables (one row per location)."""
     g = geocoded.select(F.col("line_no").alias("geo_id"), "education_sector", "full_address",

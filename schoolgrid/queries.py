@@ -410,10 +410,13 @@ def geocode_with_provider(spark, data_dir):
     return geocode.resolve_replies(Inputs(spark, data_dir).replies())
 
 
-def geocode_locations(spark, data_dir):
-    """Geocode non-primary locations through the (recorded) service and write the geocoded tables."""
+def geocode_locations(spark, data_dir, job_dir=None):
+    """Geocode non-primary locations through the (recorded) service and write the geocoded tables.
+
+    Run again with the same job_dir, the job goes on from the answers it has.
+    """
     t = Inputs(spark, data_dir)
-    out = run_folder(spark, "geocode_locations")
+    out = job_dir or run_folder(spark, "geocode_locations")
     sectors = jobs.sector_locations(t.clean(), t.book(), f"{out}/sectors")
     geo = jobs.geocode_locations(sectors.locations, geocode.RecordedService(t.replies()), f"{out}/geocoded",
                                  answered_path=f"{out}/answered_queries")

@@ -326,19 +326,8 @@ class NewAddressGeocoder:
         self.answered_path = answered_path
 
     def answered(self) -> DataFrame | None:
-        """Answers kept so far; a replayed batch leaves out its own earlier answers."""
-        schema = T.StructType([
-            T.StructField("query", T.StringType()), T.StructField("calls_used", T.IntegerType()),
-            T.StructField("outcome", T.StringType()), T.StructField("latitude", T.DoubleType()),
-            T.StructField("longitude", T.DoubleType()), T.StructField("batch_id", T.LongType())])
-        try:
-            a = self.spark.read.schema(schema).parquet(self.answered_path)
-            a.limit(1).collect()
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return None
-            raise
-        return a.drop("batch_id")
+        """Answers kept so far, those of an interrupted run of the same batch included."""
+        return geocode.read_results(self.spark, self.answered_path)
 
     def geocode(self, merged: DataFrame, batch_id: int) -> None:
         new = merged.where(F.col("is_new_key"))

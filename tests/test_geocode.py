@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from schoolgrid.operators import geocode
+from schoolgrid.plans import jobs
 from schoolgrid.queries import Inputs
 
 LOG = "query string, reply_id long, outcome string, latitude double, longitude double"
@@ -79,6 +81,44 @@ def test_live_service_with_journal(spark, scratch):
     assert sorted(float(x) for x in open(os.path.join(scratch, "pauses")).read().split()) == [1.0, 1.0, 60.0]
 
 
+def test_a_call_whose_reply_was_lost_is_not_made_again(spark, scratch):
+    calls = os.path.join(scratch, "calls")
+    os.makedirs(calls)
+    journal = geocode.CallJournal(f"{scratch}/journal")
+    assert journal.announce("q1", 1)  # as a task does that is then lost
+    service = geocode.LiveService(ScriptedService(calls, {"q1": ["ok"]}), journal=journal, sleep=PauseLog(scratch))
+    got = geocode.geocode_queries(spark.createDataFrame([("q1",)], "query string"), service).collect()
+    assert [(r.calls_used, r.outcome) for r in got] == [(2, "ok")]
+    assert open(os.path.join(calls, "q1")).read() == "1"
+
+
+class CountedReplies(geocode.RecordedService):
+    """Recorded replies that stop the job after some slices and remember which queries were sent."""
+
+    def __init__(self, replies, slices):
+        super().__init__(replies)
+        self.left, self.sent = slices, []
+
+    def call_log(self, queries):
+        if not self.left:
+            raise RuntimeError("stopped")
+        self.left -= 1
+        self.sent += [r.query for r in queries.collect()]
+        return super().call_log(queries)
+
+
+def test_a_stopped_geocoding_job_goes_on_from_its_answers(spark, small_dir, scratch):
+    t = Inputs(spark, small_dir)
+    locations, replies = t.shared_locations(), t.replies()
+    first, second = CountedReplies(replies, 2), CountedReplies(replies, 4)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.geocode_locations(locations, first, f"{scratch}/out", slices=4)
+    done = jobs.geocode_locations(locations, second, f"{scratch}/out", slices=4)
+    sent = first.sent + second.sent
+    assert first.sent and second.sent and len(sent) == len(set(sent))
+    assert done.locations.count() == locations.where("education_sector != 'primary'").count()
+
+
 def test_answered_queries_are_not_sent_again(spark, small_dir):
     t = Inputs(spark, small_dir)
     replies = t.replies()
