@@ -24,9 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from schoolgrid.functions import dates as D
+from schoolgrid.functions import status as ST
+from schoolgrid.functions import text as TX
 from schoolgrid.operators import cleaning, dedupe, geocode, histories, lifetime, matching, profile, reports
 from schoolgrid.operators.classify import SECTORS
 from schoolgrid.sources import tables as S
+from schoolgrid.sources.register_files import load_register_files
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +50,13 @@ REFINED_COLUMNS = [
     "operation_period", "dt_in_bedrijf", "dt_uit_bedrijf", "latitude", "longitude",
 ]
 
+# Columns of the sector tables made straight from delivered files.
+FILE_LOCATION_COLUMNS = [
+    "record_no", "education_sector", "nr_administratie", "location_type", "function_type", "naam_volledig",
+    "full_address", "postcode_vest", "postcode_cleaned", "naam_plaats_vest", "provincie_vest",
+    "dt_in_bedrijf", "dt_uit_bedrijf", "temporal_status",
+]
+
 EXPORT_SCHEMA = T.StructType([
     T.StructField(c, T.DoubleType() if c == "years_of_operation"
                   else T.DateType() if c.startswith("dt_") else T.StringType())
@@ -53,15 +64,6 @@ EXPORT_SCHEMA = T.StructType([
 ])
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a Parquet table and return it read back."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 @dataclass
 class CleanOrganizations:
     clean: DataFrame
@@ -73,14 +75,14 @@ def clean_organizations(spark: SparkSession, register_path: str, book: DataFrame
                         as_of: _dt.date) -> CleanOrganizations:
     """Clean the raw register and write the clean table, the unknown-code warning and the summary."""
     register = S.read_register(spark, register_path)
-    clean = write_table(cleaning.clean_organizations(register, book, as_of), f"{out_dir}/clean_organizations")
+    clean = S.write_parquet(cleaning.clean_organizations(register, book, as_of), f"{out_dir}/clean_organizations")
     # A clean row has sector '' exactly when its code is not in the book.
     unknown = (clean.where(F.col("education_sector") == "").groupBy("code_soort")
                .agg(F.count(F.lit(1)).alias("rows")))
-    unknown = write_table(unknown, f"{out_dir}/unknown_codes")
+    unknown = S.write_parquet(unknown, f"{out_dir}/unknown_codes")
     if n_codes := unknown.count():
         log.warning("%d codes outside the code book; see %s/unknown_codes", n_codes, out_dir)
-    summary = write_table(reports.organization_summary(clean), f"{out_dir}/organization_summary")
+    summary = S.write_parquet(reports.organization_summary(clean), f"{out_dir}/organization_summary")
     return CleanOrganizations(clean, unknown, summary)
 
 
@@ -88,8 +90,8 @@ def clean_programmes(spark: SparkSession, programmes_path: str, out_dir: str,
                      as_of: _dt.date) -> tuple[DataFrame, DataFrame]:
     """Clean the programme file (Windows-1252 when CSV) and write the table and its summary."""
     raw = S.read_programmes(spark, programmes_path)
-    clean = write_table(cleaning.clean_programmes(raw, as_of), f"{out_dir}/clean_programmes")
-    summary = write_table(reports.programme_summary(clean), f"{out_dir}/programme_summary")
+    clean = S.write_parquet(cleaning.clean_programmes(raw, as_of), f"{out_dir}/clean_programmes")
+    summary = S.write_parquet(reports.programme_summary(clean), f"{out_dir}/programme_summary")
     return clean, summary
 
 
@@ -106,19 +108,36 @@ def sector_locations(clean: DataFrame, book: DataFrame, out_dir: str) -> SectorT
     Sectors without rows get no folder.  Also writes rows removed per sector
     and the sector summary.
     """
-    locs = write_table(dedupe.sector_locations(clean, book), f"{out_dir}/sector_locations",
+    locs = S.write_parquet(dedupe.sector_locations(clean, book), f"{out_dir}/sector_locations",
                        partition_by=["education_sector"])
     locs = locs.select(*dedupe.SECTOR_LOCATION_COLUMNS)
-    removed = write_table(dedupe.rows_removed(clean, book, locs), f"{out_dir}/duplicates_removed")
-    summary = write_table(reports.sector_summary(locs), f"{out_dir}/sector_summary")
+    removed = S.write_parquet(dedupe.rows_removed(clean, book, locs), f"{out_dir}/duplicates_removed")
+    summary = S.write_parquet(reports.sector_summary(locs), f"{out_dir}/sector_summary")
     return SectorTables(locs, removed, summary)
 
 
+def sectors_from_files(spark: SparkSession, path: str, book: DataFrame, out_dir: str, as_of: _dt.date) -> DataFrame:
+    """Load delivered register files and split them into sector tables, one folder per sector with rows.
+
+    The files are not cleaned first: addresses are built here, postcodes stay
+    as read, and dates may be day-first or year-first.
+    """
+    register = load_register_files(spark, path, f"{out_dir}/loaded").withColumnRenamed("record_no", "line_no")
+    records = register.withColumns({
+        "full_address": TX.build_address_fallback("naam_straat_vest", "nr_huis_vest", "nr_huis_toev_vest"),
+        "dt_in_bedrijf": D.parse_inferred("dt_in_bedrijf"),
+        "dt_uit_bedrijf": D.open_end(D.parse_inferred("dt_uit_bedrijf")),
+    }).withColumn("is_active", ST.is_active("dt_uit_bedrijf", as_of))
+    kept = dedupe.keep_latest(dedupe.split_by_sector(records, book)).withColumnRenamed("line_no", "record_no")
+    written = S.write_parquet(kept.select(*FILE_LOCATION_COLUMNS), f"{out_dir}/sector_locations", ["education_sector"])
+    return written.select(*FILE_LOCATION_COLUMNS)
+
+
 def location_histories(clean: DataFrame, book: DataFrame, out_dir: str) -> DataFrame:
     """Write the periods of use of every location, and how many records were left out and why."""
     records = histories.location_records(clean, book)
-    write_table(histories.left_out_records(records), f"{out_dir}/left_out_records")
-    return write_table(histories.location_histories(records), f"{out_dir}/location_histories")
+    S.write_parquet(histories.left_out_records(records), f"{out_dir}/left_out_records")
+    return S.write_parquet(histories.location_histories(records), f"{out_dir}/location_histories")
 
 
 @dataclass
@@ -146,11 +165,11 @@ def geocode_locations(locations: DataFrame, service, out_dir: str, answered_path
     results = geocode.read_results(spark, answered_path)
     out = geocode.attach_results(located, results).select(
         "line_no", "education_sector", "full_address", "postcode_vest", "geocode_query", "latitude", "longitude")
-    out = write_table(out, f"{out_dir}/geocoded_locations", partition_by=["education_sector"])
+    out = S.write_parquet(out, f"{out_dir}/geocoded_locations", partition_by=["education_sector"])
     out = out.select("line_no", "education_sector", "full_address", "postcode_vest", "geocode_query",
                      "latitude", "longitude")
     points = out.select("education_sector", "latitude")
-    coverage = write_table(profile.geocode_coverage(points), f"{out_dir}/geocode_coverage")
+    coverage = S.write_parquet(profile.geocode_coverage(points), f"{out_dir}/geocode_coverage")
     return Geocoded(out, coverage)
 
 
@@ -210,18 +229,18 @@ class Refined:
 def refine_locations(locations: DataFrame, book: DataFrame, lookup: DataFrame | None, out_dir: str,
                      as_of: _dt.date) -> Refined:
     """Build, write and export the map points of all four sectors, with their summary."""
-    points = write_table(refine(locations, book, lookup, as_of), f"{out_dir}/map_points",
+    points = S.write_parquet(refine(locations, book, lookup, as_of), f"{out_dir}/map_points",
                          partition_by=["education_sector"])
     points = points.select(*REFINED_COLUMNS)
     exports = export_points(points, f"{out_dir}/exports")
-    summary = write_table(reports.refined_summary(points), f"{out_dir}/refined_summary")
+    summary = S.write_parquet(reports.refined_summary(points), f"{out_dir}/refined_summary")
     return Refined(points, summary, exports)
 
 
 def audit_register(spark: SparkSession, register_path: str, book: DataFrame, out_dir: str) -> DataFrame:
     """Audit the raw register (read with its declared all-text schema) and write the report."""
     register = S.read_register(spark, register_path)
-    return write_table(reports.audit_register(register, book), f"{out_dir}/audit_register")
+    return S.write_parquet(reports.audit_register(register, book), f"{out_dir}/audit_register")
 
 
 @dataclass

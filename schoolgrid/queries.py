@@ -469,6 +469,12 @@ def sector_locations(spark, data_dir):
     return jobs.sector_locations(t.clean(), t.book(), out).locations
 
 
+def sectors_from_register_files(spark, path, book_path):
+    """Load register files as delivered and split them into sector tables; return the tables."""
+    out = run_folder(spark, "sectors_from_register_files")
+    return jobs.sectors_from_files(spark, path, S.read_codebook(spark, book_path), out, AS_OF)
+
+
 def sector_summary(spark, data_dir):
     """Summary of the sector tables in long form."""
     return reports.sector_summary(Inputs(spark, data_dir).locations())
@@ -673,7 +679,7 @@ def sink_by_sector(spark, data_dir):
     """Write the sector tables one folder per sector and read them back from the folders."""
     t = Inputs(spark, data_dir)
     path = f"{run_folder(spark, 'sink_by_sector')}/sector_locations"
-    back = jobs.write_table(t.locations(), path, partition_by=["education_sector"])
+    back = S.write_parquet(t.locations(), path, partition_by=["education_sector"])
     return back.select(*dedupe.SECTOR_LOCATION_COLUMNS)
 
 
@@ -681,5 +687,5 @@ def scan_stage_table(spark, data_dir):
     """Read one sector (vocational) back from written sector tables, reading only its folder."""
     t = Inputs(spark, data_dir)
     path = f"{run_folder(spark, 'scan_stage_table')}/sector_locations"
-    jobs.write_table(t.locations(), path, partition_by=["education_sector"])
+    S.write_parquet(t.locations(), path, partition_by=["education_sector"])
     return S.read_stage_table(spark, path, "vocational").select(*dedupe.SECTOR_LOCATION_COLUMNS)

@@ -9,6 +9,8 @@ Windows-1252 CSV are supported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,10 +92,19 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*_names(schema))
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: list[str], *,
-                  encoding: str = "UTF-8", rename: dict[str, str] | None = None) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a Parquet table and return it read back."""
+    df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.parquet(path)
+
+
+def read_text_csv(spark: SparkSession, path: str | list[str], columns: list[str], *, encoding: str = "UTF-8",
+                  rename: Callable[[str], str] = str, with_file: bool = False) -> DataFrame:
     """CSV with a header, every field as text, columns selected by header name.
 
+    rename turns a header name into a column name; with_file adds the column
+    file, the path of the file that a row comes from.
+
     Quotes are doubled (RFC 4180), values may span lines, and padding is kept.
     An unquoted empty field is null and a quoted one ("") the empty text.
     A CSV schema applies by position, so the header is read as written and
@@ -104,18 +115,22 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str], *,
           .option("inferSchema", False).option("nullValue", _NO_FIELD).option("emptyValue", "")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
-    if rename:
-        df = df.select(*[F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns])
-    missing = [c for c in columns if c not in df.columns]
+    headers = {rename(c): c for c in df.columns}
+    missing = [c for c in columns if c not in headers]
     if missing:
         raise ValueError(f"{path} lacks required columns {missing}")
-    return df.select(*columns)
+    file = [F.col("_metadata.file_path").alias("file")] if with_file else []
+    return df.select(*[F.col(f"`{headers[c]}`").alias(c) for c in columns], *file)
 
 
 def read_register(spark: SparkSession, path: str) -> DataFrame:
-    """The organisation register (Parquet or CSV) with its declared all-text schema."""
+    """The organisation register (Parquet or CSV) with its declared all-text schema.
+
+    Files as delivered have no line_no; load_register_files in
+    schoolgrid.sources.register_files numbers their records.
+    """
     if path.rstrip("/").endswith(".csv"):
-        df = read_text_csv(spark, path, _names(REGISTER_SCHEMA))
+        df = read_text_csv(spark, path, _names(REGISTER_SCHEMA), rename=str.lower)
         return df.withColumn("line_no", F.col("line_no").cast("long"))
     return read_parquet(spark, path, REGISTER_SCHEMA)
 
@@ -128,7 +143,7 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
 def read_programmes(spark: SparkSession, path: str) -> DataFrame:
     """The study-programme register (Parquet, or the original Windows-1252 CSV)."""
     if path.rstrip("/").endswith(".csv"):
-        return read_cp1252_csv(spark, path, PROGRAMME_COLUMNS, rename=PROGRAMME_HEADERS)
+        return read_cp1252_csv(spark, path, PROGRAMME_COLUMNS, rename=lambda c: PROGRAMME_HEADERS.get(c, c))
     return read_parquet(spark, path, PROGRAMME_SCHEMA)
 
 
@@ -184,7 +199,7 @@ def encode_cp1252(c):
 
 
 def read_cp1252_csv(spark: SparkSession, path: str, columns: list[str], *,
-                    rename: dict[str, str] | None = None) -> DataFrame:
+                    rename: Callable[[str], str] = str) -> DataFrame:
     """A Windows-1252 CSV: read as ISO-8859-1, then map 0x80-0x9F to their characters."""
     df = read_text_csv(spark, path, columns, encoding="ISO-8859-1", rename=rename)
     return df.select(*[decode_cp1252(F.col(c)).alias(c) for c in columns])

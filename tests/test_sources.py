@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from schoolgrid.sources import tables as S
+from schoolgrid.sources.register_files import load_register_files
 
 
 def test_csv_round_trip_keeps_padding_quotes_and_line_breaks(spark, scratch):
@@ -54,3 +57,33 @@ def test_stage_table_for_one_sector(spark, scratch):
     assert sorted(r.line_no for r in one.collect()) == [2, 3]
     assert "PartitionFilters: [isnotnull(education_sector" in one._jdf.queryExecution().executedPlan().toString()
     assert S.read_stage_table(spark, path).count() == 3
+
+
+def delivered(folder, name, columns, *records):
+    """A register file as delivered: upper-case headers, and for each record the fields that are not 'v'."""
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", newline="") as f:
+        out = csv.writer(f, lineterminator="\n")
+        out.writerow([c.upper() for c in columns])
+        out.writerows([[record.get(c, "v") for c in columns] for record in records])
+
+
+def test_delivered_files_number_their_records_in_path_order(spark, scratch):
+    folder = os.path.join(scratch, "delivery 2025")
+    # A long first file, then one with other column order and further columns.
+    long = [{"naam_volledig": f" school {i},\n\"{i}\" "} for i in range(1, 501)]
+    delivered(folder, "a.csv", S.REGISTER_TEXT_COLUMNS, *long)
+    delivered(folder, "b.csv", ["extra", *reversed(S.REGISTER_TEXT_COLUMNS)],
+              {"naam_volledig": "NA", "code_soort": "VOS"}, {"naam_volledig": "NA ", "code_soort": ""})
+    rows = load_register_files(spark, folder, os.path.join(scratch, "loaded")).orderBy("record_no").collect()
+    assert [r.record_no for r in rows] == list(range(1, 503))
+    assert [r.naam_volledig for r in rows] == [r["naam_volledig"] for r in long] + [None, "NA "]
+    assert [r.code_soort for r in rows[-2:]] == ["VOS", None]
+
+
+def test_a_delivered_file_without_a_required_column_is_refused(spark, scratch):
+    folder = os.path.join(scratch, "delivery")
+    delivered(folder, "a.csv", S.REGISTER_TEXT_COLUMNS, {})
+    delivered(folder, "b.csv", S.REGISTER_TEXT_COLUMNS[1:], {})
+    with pytest.raises(ValueError, match="b.csv.*nr_administratie"):
+        load_register_files(spark, folder, os.path.join(scratch, "loaded"))
