@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from schoolgrid.functions import dates as D
 from schoolgrid.functions import status as ST
 from schoolgrid.functions import text as TX
+from schoolgrid.functions.geo import in_country
 from schoolgrid.operators import classify as C
-from schoolgrid.operators import cleaning, dedupe, fuzzy, geocode, histories, lifetime, matching, profile, reports
+from schoolgrid.operators import (
+    cleaning, coordinate_audit, dedupe, fuzzy, geocode, histories, lifetime, matching, places, profile, reports,
+)
+from schoolgrid.operators.nearest import nearest
 from schoolgrid.plans import jobs
 from schoolgrid.session import materialize, run_folder
 from schoolgrid.sources import tables as S
@@ -627,6 +631,31 @@ def yearly_location_changes(spark, data_dir):
     return histories.yearly_changes(location_histories(spark, data_dir), 2012, 2022)
 
 
+# Places and distances --------------------------------------------------------------
+
+def link_duplicate_locations(spark, data_dir):
+    """Sector locations that are one place under different spellings, so that a map shows it once."""
+    return places.link_duplicates(Inputs(spark, data_dir).shared_locations())
+
+
+def audit_geocoded_coordinates(spark, data_dir):
+    """Geocoding answers that are abroad, far from their town, or contradict another answer."""
+    return coordinate_audit.audit_coordinates(Inputs(spark, data_dir).geocoded())
+
+
+def nearest_onward_locations(spark, data_dir):
+    """Nearest active vocational and higher location of every active secondary one on the map."""
+    t = Inputs(spark, data_dir)
+    points = jobs.refine(t.shared_locations(), t.book(), t.shared_lookup(), AS_OF)
+    points = materialize(points.where((F.col("location_status") == "Active") & in_country("latitude", "longitude"))
+                         .select("line_no", "education_sector", "latitude", "longitude"))
+    onward = ["vocational", "higher"]
+    asking = (points.where(F.col("education_sector") == "secondary")
+              .withColumn("kind", F.explode(F.array(*map(F.lit, onward)))))
+    targets = points.where(F.col("education_sector").isin(onward)).withColumnRenamed("education_sector", "kind")
+    return nearest(asking, targets).withColumnRenamed("kind", "target_sector")
+
+
 # Further checks -----------------------------------------------------------------
 
 def geocode_outcomes(spark, data_dir):
