@@ -1,12 +1,8 @@
-"""Groups of linked rows: connected components over a table of links."""
+"""Groups of linked places within one batch of rows; for links between all rows see schoolgrid.operators.components."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from schoolgrid.llm.texts import stored
 
 
 def roots(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -23,32 +19,3 @@ def roots(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
             return parent
         left, right = left[apart], right[apart]
         np.minimum.at(parent, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from each linked node: columns node and component.
-
-    links: columns a and b, ids of linked nodes, in any order, repeated or not.
-    Nodes without links are not listed.  Each round turns the links of every
-    node towards its smallest neighbour, first those to larger nodes and then
-    those to smaller ones, until the links form stars around the smallest node
-    of each component; the rounds needed grow with the logarithm of the longest
-    chain.  All joins are plain shuffle joins of stored tables, so Spark can
-    split the partition of a node with very many links.
-    """
-    links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")), "nearest")
-        outward = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("to").alias("b"))
-        links = stored(outward.where("a != b").distinct(), "links")
-        lowest = stored(links.groupBy("a").agg(F.min("b").alias("to")), "lowest")
-        inward = links.join(lowest, "a").where("b != to").select(F.col("b").alias("a"), F.col("to").alias("b"))
-        links = stored(inward.union(lowest).distinct(), "links")
-        # The same links as a round before: every component is a star.
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                links.select("b", "b").distinct())
-        before = now

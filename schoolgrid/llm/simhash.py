@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schoolgrid.llm.components import connected_components, roots
+from schoolgrid.llm.components import roots
 from schoolgrid.llm.crowds import in_parts
 from schoolgrid.llm.texts import quoted, slices, stored
+from schoolgrid.operators.components import connected_components
 
 SEED = 42
 # First bit and width of each segment, and how many bits may differ there.  Any way to spread

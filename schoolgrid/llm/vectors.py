@@ -19,9 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolgrid.llm.components import connected_components, roots
+from schoolgrid.llm.components import roots
 from schoolgrid.llm.crowds import in_parts
 from schoolgrid.llm.texts import quoted, stored
+from schoolgrid.operators.components import connected_components
 
 # Lines whose collisions are counted, and half the window's width in standard deviations of
 # the distance that two vectors at the threshold have on a line.

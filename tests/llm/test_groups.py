@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+
 from schoolgrid.llm import chat
-from schoolgrid.llm.components import connected_components
 from schoolgrid.llm.crowds import in_parts
 from schoolgrid.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from schoolgrid.llm.simhash import drop_near_duplicates, near_duplicates
@@ -34,15 +34,6 @@ def groups_of(nodes, linked):
     return root
 
 
-def test_components_of_chains_stars_and_cycles(spark):
-    draw = random.Random(5)
-    links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 160)] + [(203, 201), (201, 202), (202, 203), (300, 300)]
-    draw.shuffle(links)
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {n: r for n, r in groups_of({x for p in links for x in p}, links).items() if n != 300}
-    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
-
-
 def test_every_pair_of_a_crowded_key_meets_once(spark):
     rows = spark.range(50).select((F.col("id") % 4 == 0).cast("int").alias("key"), "id")
     seen = collections.Counter()
