@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,6 +141,16 @@ def location_histories(clean: DataFrame, book: DataFrame, out_dir: str) -> DataF
     return S.write_parquet(histories.location_histories(records), f"{out_dir}/location_histories")
 
 
+def answer_queries(queries: DataFrame, service, answered_path: str, slices: int = 1) -> DataFrame:
+    """Ask the service for the queries that answered_path has no result for; returns all results kept there."""
+    spark = queries.sparkSession
+    answered = geocode.read_results(spark, answered_path)
+    for i in range(slices):
+        part = queries.where(F.pmod(F.xxhash64("query"), F.lit(slices)) == i)
+        geocode.geocode_queries(part, service, answered).write.mode("append").parquet(answered_path)
+    return geocode.read_results(spark, answered_path)
+
+
 @dataclass
 class Geocoded:
     locations: DataFrame
@@ -154,15 +165,9 @@ def geocode_locations(locations: DataFrame, service, out_dir: str, answered_path
     queries; a later run with the same folder sends only queries that have no
     result yet, so after a stop at most one slice is asked for again.
     """
-    spark = locations.sparkSession
     located = geocode.location_queries(locations)
     queries = located.select(F.col("geocode_query").alias("query"))
-    answered_path = answered_path or f"{out_dir}/answered_queries"
-    answered = geocode.read_results(spark, answered_path)
-    for i in range(slices):
-        part = queries.where(F.pmod(F.xxhash64("query"), F.lit(slices)) == i)
-        geocode.geocode_queries(part, service, answered).write.mode("append").parquet(answered_path)
-    results = geocode.read_results(spark, answered_path)
+    results = answer_queries(queries, service, answered_path or f"{out_dir}/answered_queries", slices)
     out = geocode.attach_results(located, results).select(
         "line_no", "education_sector", "full_address", "postcode_vest", "geocode_query", "latitude", "longitude")
     out = S.write_parquet(out, f"{out_dir}/geocoded_locations", partition_by=["education_sector"])
@@ -187,6 +192,20 @@ def refine(locations: DataFrame, book: DataFrame, lookup: DataFrame | None, as_o
     return life.join(coords.select("line_no", "latitude", "longitude"), "line_no", "left").select(*REFINED_COLUMNS)
 
 
+def for_each_sector(work: Callable[[str], str]) -> dict[str, str]:
+    """Do the work of every sector, whatever fails in another one; failures are raised together at the end."""
+    done, errors = {}, []
+    for sector in SECTORS:
+        try:
+            done[sector] = work(sector)
+        except Exception as error:
+            log.exception("sector %s failed", sector)
+            errors.append(error)
+    if errors:
+        raise ExceptionGroup(f"some sectors failed; finished: {', '.join(done) or 'none'}", errors)
+    return done
+
+
 def export_points(points: DataFrame, out_dir: str) -> dict[str, str]:
     """Write one CSV per sector with a header: the 16 export columns, plus coordinates outside primary.
 
@@ -195,20 +214,13 @@ def export_points(points: DataFrame, out_dir: str) -> dict[str, str]:
     export reads only its own partition.  Returns the folder of every
     written sector.
     """
-    written, errors = {}, []
-    for sector in SECTORS:
+    def export(sector: str) -> str:
         cols = EXPORT_COLUMNS + ([] if sector == "primary" else COORDINATE_COLUMNS)
         path = f"{out_dir}/{sector}"
-        try:
-            part = points.where(F.col("education_sector") == sector).select(*cols)
-            S.write_csv(part, path)
-            written[sector] = path
-        except Exception as error:
-            log.exception("export of sector %s failed", sector)
-            errors.append(error)
-    if errors:
-        raise ExceptionGroup("some sectors could not be exported; the others were written", errors)
-    return written
+        S.write_csv(points.where(F.col("education_sector") == sector).select(*cols), path)
+        return path
+
+    return for_each_sector(export)
 
 
 def read_export(spark: SparkSession, path: str, with_coordinates: bool) -> DataFrame:

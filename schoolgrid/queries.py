@@ -27,7 +27,7 @@ from schoolgrid.operators import (
     cleaning, coordinate_audit, dedupe, fuzzy, geocode, histories, lifetime, matching, places, profile, reports,
 )
 from schoolgrid.operators.nearest import nearest
-from schoolgrid.plans import jobs
+from schoolgrid.plans import jobs, refresh
 from schoolgrid.session import materialize, run_folder
 from schoolgrid.sources import tables as S
 from schoolgrid.streaming import changes
@@ -618,6 +618,17 @@ def stream_geocode_new_addresses(spark, data_dir):
     return geocoder.results(store)
 
 
+def refresh_map_points(spark, data_dir, job_dir=None):
+    """Map points brought up to date with all register changes, and what changed.
+
+    Run again with the same job_dir, the job goes on from what it has.
+    """
+    t = Inputs(spark, data_dir)
+    return refresh.refresh_map_points(t.locations(), t.changes(), t.book(), t.shared_lookup(),
+                                      geocode.RecordedService(t.replies()),
+                                      job_dir or run_folder(spark, "refresh_map_points"), AS_OF)
+
+
 # Histories -----------------------------------------------------------------------
 
 def location_histories(spark, data_dir):
