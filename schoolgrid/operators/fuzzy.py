@@ -2,28 +2,11 @@
 
 This scorer suits lookups that only carry the long query text sent to the
 geocoding service (address, postcode, city, province, country): it compares
-whole strings, sorted tokens, shared token sets and, when one text is much
-longer, the best-matching window of the longer text.  It is the general
-purpose string scorer of fuzzy-matching libraries, written here from its
-published description:
-
-1. Both texts are processed: non-ASCII characters dropped, every other
-   non-alphanumeric character turned into a space, lower-cased, stripped.
-   An empty side scores 0.
-2. ``ratio`` is ``200 * LCS / (len(a) + len(b))`` with LCS the longest common
-   subsequence.  ``token_sort`` compares the sorted tokens; ``token_set``
-   takes the best ratio among the shared tokens alone, shared plus the
-   left-only tokens, and shared plus the right-only tokens.
-3. With lengths within a factor 1.5 the score is the largest of ratio,
-   0.95 token_sort and 0.95 token_set.
-4. Otherwise it is the largest of ratio, s * partial, 0.95 s partial
-   token_sort and 0.95 s partial token_set, where partial is the best ratio
-   of the shorter text against equally long windows of the longer, and s is
-   0.9 (0.6 beyond a factor 8).  The result is rounded.
-
-The scorer runs per pair in Python, so it only ever sees candidate pairs the
-Spark plan has already narrowed down; it is applied with an Arrow-batched
-pandas UDF.
+whole texts, their sorted words, their shared words and, when one text is much
+longer, the best stretch of the longer one.
+
+It runs per pair in Python, in an Arrow-batched pandas UDF, so it only ever
+sees the pairs that share a sector and a postcode, each pair of texts once.
 """
 
 from __future__ import annotations
@@ -31,97 +14,77 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolgrid.functions import text as TX
+from schoolgrid.operators import matching
 
 THRESHOLD = 85
-_NON_ALNUM = re.compile(r"[^a-z0-9]+")
+_LATIN_1 = re.compile("[\u0080-ÿ]")
+_NO_WORD = re.compile(r"\W")
 
 
-def process(s: str | None) -> str:
-    if not s:
-        return ""
-    ascii_only = s.encode("ascii", "ignore").decode("ascii").lower()
-    return _NON_ALNUM.sub(" ", ascii_only).strip()
+def process(text: str | None) -> str:
+    """Text without accented Latin letters, in lower case, every sign a space; keeps a standardised address as it is."""
+    return _NO_WORD.sub(" ", _LATIN_1.sub("", text or "").lower()).strip()
 
 
-def lcs_length(a: str, b: str) -> int:
-    """Longest common subsequence length, bit-parallel over the characters of a."""
-    if not a or not b:
-        return 0
-    masks: dict[str, int] = {}
-    for i, ch in enumerate(a):
-        masks[ch] = masks.get(ch, 0) | (1 << i)
-    full = (1 << len(a)) - 1
-    v = full
-    for ch in b:
-        u = v & masks.get(ch, 0)
-        v = ((v + u) | (v - u)) & full
-    return len(a) - bin(v).count("1")
-
-
-def ratio(a: str, b: str) -> float:
-    if not a and not b:
-        return 100.0
-    if not a or not b:
-        return 0.0
-    return 200.0 * lcs_length(a, b) / (len(a) + len(b))
+def _places(text: str) -> dict[str, int]:
+    """For each character the bits of the places where it stands."""
+    places: dict[str, int] = {}
+    for i, character in enumerate(text):
+        places[character] = places.get(character, 0) | 1 << i
+    return places
 
 
-def partial_ratio(a: str, b: str) -> float:
-    short, long_ = (a, b) if len(a) <= len(b) else (b, a)
-    if not short:
-        return 0.0
-    m = len(short)
-    best = 0.0
-    for start in range(0, len(long_) - m + 1):
-        best = max(best, ratio(short, long_[start:start + m]))
-        if best == 100.0:
-            return best
-    return best
+def _common(places: dict[str, int], length: int, other: str) -> int:
+    """Longest common subsequence of another text and one of this length with these places."""
+    full = (1 << length) - 1
+    free = full
+    for character in other:
+        hit = free & places.get(character, 0)
+        free = (free + hit | free - hit) & full
+    return length - free.bit_count()
 
 
-def _sorted_tokens(s: str) -> str:
-    return " ".join(sorted(s.split()))
+def lcs_length(a: str, b: str) -> int:
+    """Length of the longest common subsequence."""
+    return _common(_places(a), len(a), b)
 
 
-def _token_set_parts(a: str, b: str) -> tuple[str, str, str]:
-    ta, tb = set(a.split()), set(b.split())
-    inter = " ".join(sorted(ta & tb))
-    left = " ".join(sorted(ta - tb))
-    right = " ".join(sorted(tb - ta))
-    t1 = f"{inter} {left}".strip()
-    t2 = f"{inter} {right}".strip()
-    return inter, t1, t2
+def ratio(a: str, b: str) -> int:
+    """Share of both texts that their longest common subsequence covers, in percent; 0 if either is empty."""
+    return round(200 * lcs_length(a, b) / (len(a) + len(b))) if a and b else 0
 
 
-def token_set_ratio(a: str, b: str, scorer=ratio) -> float:
-    inter, t1, t2 = _token_set_parts(a, b)
-    if inter and (t1 == inter or t2 == inter):
-        return 100.0
-    return max(scorer(inter, t1) if inter else 0.0, scorer(inter, t2) if inter else 0.0, scorer(t1, t2))
+def partial_ratio(a: str, b: str) -> int:
+    """Highest ratio of the shorter text with any equally long stretch of the longer one."""
+    short, long = sorted((a, b), key=len)
+    if not short:
+        return 0
+    places, n = _places(short), len(short)
+    return round(100 * max(_common(places, n, long[i:i + n]) for i in range(len(long) - n + 1)) / n)
 
 
 def weighted_score(a: str | None, b: str | None) -> int:
-    """Weighted similarity of two texts, 0 to 100."""
-    p1, p2 = process(a), process(b)
-    if not p1 or not p2:
+    """Weighted similarity of two texts, 0 to 100.
+
+    Texts of similar length are compared as a whole, others by stretches of the
+    longer one, which count for less.  Comparisons of words in sorted order
+    count 5% less than those of the texts as written.
+    """
+    a, b = process(a), process(b)
+    if not a or not b:
         return 0
-    base = ratio(p1, p2)
-    len_ratio = max(len(p1), len(p2)) / min(len(p1), len(p2))
-    if len_ratio < 1.5:
-        best = max(base, 0.95 * ratio(_sorted_tokens(p1), _sorted_tokens(p2)),
-                   0.95 * token_set_ratio(p1, p2))
-        return int(round(best))
-    scale = 0.6 if len_ratio > 8 else 0.9
-    best = max(base,
-               scale * partial_ratio(p1, p2),
-               0.95 * scale * partial_ratio(_sorted_tokens(p1), _sorted_tokens(p2)),
-               0.95 * scale * token_set_ratio(p1, p2, partial_ratio))
-    return int(round(best))
+    longer = max(len(a), len(b)) / min(len(a), len(b))
+    compare, weight = (ratio, 1.0) if longer < 1.5 else (partial_ratio, 0.6 if longer > 8 else 0.9)
+    words, others = set(a.split()), set(b.split())
+    shared = " ".join(sorted(words & others))
+    left, right = (" ".join(filter(None, [shared, *sorted(w - s)])) for w, s in ((words, others), (others, words)))
+    in_order = [(" ".join(sorted(a.split())), " ".join(sorted(b.split()))), (shared, left), (shared, right), (left, right)]
+    return round(max(ratio(a, b), weight * compare(a, b), *(0.95 * weight * compare(*pair) for pair in in_order)))
 
 
 @F.pandas_udf(T.IntegerType())
@@ -134,45 +97,37 @@ def score_pairs(pairs: DataFrame, left: str = "left", right: str = "right") -> D
     return pairs.withColumn("score", weighted_score_udf(F.col(left), F.col(right)))
 
 
-def postcode_from_text(c) -> F.Column:
-    """The postcode of a query text (address, postcode, city, province, country), as cleaned; '' when it has none.
+def postcode_from_text(query: Column | str) -> Column:
+    """The postcode of a query text (address, postcode, city, province, country), stripped; null when it has too few parts.
 
     It is the fourth part from the end, since an address may hold commas and
     numbers that look like a postcode; short postcodes are kept.
     """
-    parts = F.split(F.col(c) if isinstance(c, str) else c, ",")
-    return F.coalesce(TX.clean_postcode(F.get(parts, F.size(parts) - 4)), F.lit(""))
+    return TX.strip(F.try_element_at(F.split(query, ","), F.lit(-4)))
 
 
 def match_weighted(locations: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD,
                    text_col: str = "geocode_query", id_col: str = "geo_id") -> DataFrame:
     """Match non-primary locations against lookup entries that carry only a long query text.
 
-    The lookup needs the query text, latitude and longitude; an id column
-    and a sector column are used when present (without an id, the entry's
-    position in the scan stands in).  Candidates share the postcode found in the entry's
-    query text, and the sector when the lookup has one; their short
-    standardised address is scored against the entry's standardised query
-    text.  The best entry at or above the threshold wins, ties to the lowest
-    id; no candidate gives nulls.  One row per location.
+    The lookup needs the query text, latitude and longitude.  Without a sector
+    column its entries stand for every sector, and without an id column a hash
+    of the entry orders them.  Entries with the same sector, postcode and
+    standardised text are one, with the coordinates of the last.  The best entry
+    at or above the threshold wins, ties to the lowest id; no candidate gives
+    nulls.  One row per location.
     """
-    loc = (locations.where(F.col("education_sector") != "primary")
-           .select("line_no", "education_sector", TX.clean_postcode("postcode_vest").alias("_pc"),
-                   TX.standardize_address("full_address").alias("address_key")))
-    entry_id = F.col(id_col) if id_col in lookup.columns else F.monotonically_increasing_id()
-    sector = F.col("education_sector") if "education_sector" in lookup.columns else F.lit(None).cast("string")
-    lk = lookup.select(entry_id.alias("geo_id"), sector.alias("_s"),
-                       postcode_from_text(text_col).alias("_lpc"),
-                       TX.standardize_address(text_col).alias("query_key"), "latitude", "longitude")
-    lk = lk.where((F.col("_lpc") != "") & (F.col("query_key") != ""))
-    same_block = F.col("_pc") == F.col("_lpc")
-    if "education_sector" in lookup.columns:
-        same_block = same_block & (F.col("education_sector") == F.col("_s"))
-    cand = loc.where((F.col("_pc") != "") & (F.col("address_key") != "")).join(lk, same_block, "inner")
-    scored = score_pairs(cand, "address_key", "query_key").where(F.col("score") >= threshold)
-    best = (scored.groupBy("line_no")
-            .agg(F.min(F.struct((-F.col("score")).alias("neg"), "geo_id", "latitude", "longitude")).alias("_b"))
-            .select("line_no", F.col("_b.geo_id").alias("matched_geo_id"),
-                    (-F.col("_b.neg")).cast("double").alias("match_score"),
-                    F.col("_b.latitude").alias("latitude"), F.col("_b.longitude").alias("longitude")))
-    return loc.select("line_no").join(best, "line_no", "left")
+    place = ["latitude", "longitude"]
+    entry_id = F.col(id_col) if id_col in lookup.columns else F.xxhash64(text_col, *place)
+    every_sector = F.explode(F.array(*[F.lit(s) for s in ("higher", "secondary", "vocational")]))
+    sector = F.col("education_sector") if "education_sector" in lookup.columns else every_sector
+    entries = matching.coordinate_lookup(lookup.select(
+        entry_id.alias("geo_id"), sector.alias("education_sector"), F.col(text_col).alias("full_address"),
+        postcode_from_text(text_col).alias("postcode"), *place))
+    keys = matching.location_keys(locations).withColumn("postcode_vest", TX.clean_postcode("postcode_vest"))
+    texts = keys.select("education_sector", "postcode_vest", "address_key").distinct()
+    text = F.struct("education_sector", "postcode_vest", "address_key")
+    scored = score_pairs(matching.block_pairs(texts.withColumn("line_no", text), entries), "address_key", "entry_key")
+    best = matching.best_per_location(scored.where(F.col("score") >= threshold)
+                                      .withColumn("match_score", F.col("score").cast("double")))
+    return keys.select("line_no", text.alias("text")).join(best.withColumnRenamed("line_no", "text"), "text", "left").drop("text")

@@ -29,6 +29,8 @@ from schoolgrid.functions import text as TX
 
 THRESHOLD = 85
 PRIMARY = "primary"
+# Places over which the entries of one postcode are spread when all of them must be scored.
+BLOCK_PARTS = 16
 
 
 def coordinate_lookup(geocoded: DataFrame, id_col: str = "geo_id") -> DataFrame:
@@ -144,7 +146,7 @@ def _score(d: Column, longer: Column) -> Column:
     return F.lit(100.0) * (F.lit(1.0) - d / longer)
 
 
-def _best_per_location(pairs: DataFrame) -> DataFrame:
+def best_per_location(pairs: DataFrame) -> DataFrame:
     """Highest score per location, ties to the lowest first_geo_id (an associative min)."""
     best = F.min(F.struct((-F.col("match_score")).alias("neg"), "first_geo_id", "latitude", "longitude"))
     return (pairs.groupBy("line_no").agg(best.alias("_b"))
@@ -171,7 +173,7 @@ def similar_pairs(keys: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD
 
 def fuzzy_best(keys: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Best passing entry per location key (only locations with a passing candidate)."""
-    return _best_per_location(similar_pairs(keys, lookup, threshold))
+    return best_per_location(similar_pairs(keys, lookup, threshold))
 
 
 def match_fuzzy(locations: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -183,6 +185,20 @@ def match_fuzzy(locations: DataFrame, lookup: DataFrame, threshold: int = THRESH
         "line_no", "matched_geo_id", "match_score", "latitude", "longitude")
 
 
+def block_pairs(keys: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Every location key with every entry of its sector and postcode, for scorers that no filter can serve.
+
+    The entries of each postcode are spread over BLOCK_PARTS places, and keys go
+    to all of them, so that a crowded postcode is the work of many tasks.
+    """
+    entries = lookup.where((F.col("postcode") != "") & (F.col("address_key") != "")).select(
+        "education_sector", F.col("postcode").alias("postcode_vest"), F.col("address_key").alias("entry_key"),
+        "first_geo_id", "latitude", "longitude", F.pmod(F.xxhash64("address_key"), F.lit(BLOCK_PARTS)).cast("int").alias("part"))
+    spread = keys.where((F.col("postcode_vest") != "") & (F.col("address_key") != "")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_PARTS - 1))))
+    return spread.join(entries, ["education_sector", "postcode_vest", "part"])
+
+
 def best_candidate(locations: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Most similar entry in the same sector and postcode for every non-primary location, no threshold.
 
@@ -193,14 +209,10 @@ def best_candidate(locations: DataFrame, lookup: DataFrame, threshold: int = THR
     keys = location_keys(locations)
     strong = fuzzy_best(keys, lookup, threshold)
     rest = keys.join(strong.select("line_no"), "line_no", "left_anti")
-    rest = rest.where((F.col("postcode_vest") != "") & (F.col("address_key") != ""))
-    lk = lookup.where((F.col("postcode") != "") & (F.col("address_key") != "")).select(
-        F.col("education_sector").alias("_s"), F.col("postcode").alias("_p"),
-        F.col("address_key").alias("entry_key"), "first_geo_id", "latitude", "longitude")
-    pairs = rest.join(lk, (rest["education_sector"] == lk["_s"]) & (rest["postcode_vest"] == lk["_p"]), "inner")
+    pairs = block_pairs(rest, lookup)
     longer = F.greatest(F.char_length("address_key"), F.char_length("entry_key"))
     pairs = pairs.withColumn("match_score", _score(F.levenshtein("address_key", "entry_key"), longer))
-    weak = _best_per_location(pairs)
+    weak = best_per_location(pairs)
     best = strong.unionByName(weak)
     return keys.select("line_no").join(best, "line_no", "left").select(
         "line_no", F.col("matched_geo_id").alias("best_geo_id"), F.col("match_score").alias("best_score"))

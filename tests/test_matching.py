@@ -114,7 +114,7 @@ def test_weighted_scorer():
     long_text = "kerkstraat 12 1234ab delft zuidholland netherlands"
     assert fuzzy.weighted_score("kerkstraat 1", long_text) >= 85
     assert fuzzy.lcs_length("abcbdab", "bdcaba") == 4
-    assert fuzzy.ratio("abc", "abd") == pytest.approx(200 * 2 / 6)
+    assert fuzzy.ratio("abc", "abd") == 67  # 200 * 2 / 6, rounded
 
 
 def test_weighted_match_returns_one_row_per_location(spark, small_dir):
@@ -139,28 +139,64 @@ def test_weighted_match_accepts_a_three_column_lookup(spark):
     assert out[1] == (52.0, True) and out[3] == (None, False)
 
 
-def test_weighted_match_equals_brute_force(spark, small_dir):
-    t = Inputs(spark, small_dir)
+def plain_ratio(a, b):
+    """Percent of both texts in their longest common subsequence, by the table of all prefixes."""
+    if not a or not b:
+        return 0
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last, row = row, [0]
+        for j, y in enumerate(b, 1):
+            row.append(last[j - 1] + 1 if x == y else max(last[j], row[-1]))
+    return round(200 * row[-1] / (len(a) + len(b)))
+
+
+def plain_score(a, b):
+    """The weighted score of two standardised texts, from its definition."""
+    a, b = ("".join(c for c in t if not 0x80 <= ord(c) <= 0xFF).strip() for t in (a, b))
+    if not a or not b:
+        return 0
+    def part(x, y):
+        x, y = sorted((x, y), key=len)
+        return max(plain_ratio(x, y[i:i + len(x)]) for i in range(len(y) - len(x) + 1))
+    q = max(len(a), len(b)) / min(len(a), len(b))
+    compare, w = (plain_ratio, 1) if q < 1.5 else (part, 0.6 if q > 8 else 0.9)
+    both = sorted(set(a.split()) & set(b.split()))
+    s, x, y = (" ".join(both + sorted(set(t.split()) - set(both))) for t in ("", a, b))
+    pairs = [(" ".join(sorted(a.split())), " ".join(sorted(b.split()))), (s, x), (s, y), (x, y)]
+    return round(max([plain_ratio(a, b), w * compare(a, b)] + [0.95 * w * compare(*p) for p in pairs]))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_weighted_match_equals_brute_force(spark, folder, request):
+    t = Inputs(spark, request.getfixturevalue(folder))
     locs, geo = t.locations(), t.geocoded()
-    got = {r.line_no: (r.matched_geo_id, r.match_score) for r in fuzzy.match_weighted(locs, geo).collect()}
-    keyed = locs.where(F.col("education_sector") != "primary").select(
-        "line_no", "education_sector", TX.clean_postcode("postcode_vest").alias("pc"),
-        TX.standardize_address("full_address").alias("k")).collect()
-    entries = geo.select("geo_id", "education_sector", fuzzy.postcode_from_text("geocode_query").alias("pc"),
-                         TX.standardize_address("geocode_query").alias("k")).collect()
-    want = {}
-    for loc in keyed:
-        best = None
-        for e in entries:
-            if not loc.pc or not loc.k or not e.pc or not e.k:
-                continue
-            if (loc.education_sector, loc.pc) != (e.education_sector, e.pc):
-                continue
-            score = fuzzy.weighted_score(loc.k, e.k)
-            if score >= 85 and (best is None or (-score, e.geo_id) < (-best[1], best[0])):
-                best = (e.geo_id, float(score))
-        want[loc.line_no] = best or (None, None)
-    assert got == want
+    got = fuzzy.match_weighted(locs, geo).collect()
+    entries = {}
+    for e in geo.withColumn("k", TX.standardize_address("geocode_query")).orderBy("geo_id").collect():
+        parts = (e.geocode_query or "").split(",")
+        if e.k and len(parts) >= 4 and parts[-4].strip():
+            first = entries.get((e.education_sector, parts[-4].strip(), e.k), (e.geo_id,))[0]
+            entries[e.education_sector, parts[-4].strip(), e.k] = (first, e.latitude, e.longitude)
+    want = []
+    for loc in locs.where("education_sector != 'primary'").withColumn("k", TX.standardize_address("full_address")).collect():
+        scores = [(-plain_score(loc.k, k), *found) for (sector, postcode, k), found in entries.items()
+                  if (sector, postcode) == (loc.education_sector, loc.postcode_vest)]
+        best = min(scores, key=lambda s: s[:2], default=(0,))
+        want.append((loc.line_no, best[1], -float(best[0]), *best[2:]) if best[0] <= -85 else (loc.line_no, None, None, None, None))
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert any(w[1] for w in want)
+
+
+def test_weighted_scores_worked_out_by_hand():
+    # One letter of eleven differs: 200 * 10 / 22 = 90.9.
+    assert fuzzy.weighted_score("kerklaan 12", "kerklaan 13") == 91
+    # The same words in another order: 95% of 100.
+    assert fuzzy.weighted_score("12 kerklaan", "kerklaan 12") == 95
+    # Contained in a text 3 times as long: 90% of 100; more than 8 times as long: 60%.
+    assert fuzzy.weighted_score("abcde", "abcde fghijklmn") == 90
+    assert fuzzy.weighted_score("ab", "ab" + "x" * 16) == 60
+    assert fuzzy.weighted_score("\u00e9\u00e8", "kerk") == 0
 
 
 def test_pair_scores_equal_the_python_scorer(spark, small_dir):
