@@ -30,7 +30,9 @@ CLASSES = [("^[0-9A-Fa-f-]+$", 3.1), ("^[0-9A-Za-z]+$", 4.0), ("", 4.1)]
 # Harmless strings: without digits or in one case (words, paths, names), dates and numbers,
 # one short pattern over and over, and placeholders.
 ALLOWED = [r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^(.{1,8})\1+.{0,8}$", r"(?i)example|placeholder|x{6}|your[_-]",
-           r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"^[a-z]+[0-9]{1,4}$", r"/.*/.*/"]
+           r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"^[a-z]+[0-9]{1,4}$"]
+# A path mixes many names, so it looks random as a whole and is judged by its parts alone.
+PATH = r"/.*/.*/"
 KINDS = [p[0] for p in PATTERNS] + ["entropy"]
 MASK = "[secret]"
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -89,6 +91,15 @@ def window_entropy(string: Column, width: int = WINDOW) -> Column:
                        lambda acc: F.greatest(acc["most"], entropy(acc["window"], acc["total"])))
 
 
+def looks_random(string: Column) -> Column:
+    """Whether a string, or a part of it between slashes that is as long as a window, is random and not known as harmless."""
+    harmless = lambda s: F.exists(F.array(*map(F.lit, ALLOWED)), lambda a: F.rlike(s, a))
+    least = lambda s: F.coalesce(*[F.when(s.rlike(c), F.lit(e)) for c, e in CLASSES])
+    parts = F.filter(F.split(string, "/"), lambda p: F.length(p) >= WINDOW)
+    judged = F.when(string.rlike(PATH), parts).otherwise(F.array_union(parts, F.array(string)))
+    return ~harmless(string) & F.exists(judged, lambda s: ~harmless(s) & (window_entropy(s) > least(s)))
+
+
 def secret_spans(text: Column) -> Column:
     """All secrets of a text as structs of start, rank, end and kind, in order of start; null counts as empty.
 
@@ -98,11 +109,8 @@ def secret_spans(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     named = F.concat(*[_spans(text, *p) for p in PATTERNS])
     string = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
-    harmless = lambda s: F.exists(F.array(*map(F.lit, ALLOWED)), lambda a: F.rlike(s, a))
-    least = lambda s: F.coalesce(*[F.when(s.rlike(c), F.lit(e)) for c, e in CLASSES])
-    random = F.filter(_spans(text, "entropy", CANDIDATE, 0, WINDOW), lambda s: ~harmless(string(s))
-                      & ~F.exists(named, lambda n: (n["start"] < s["end"]) & (s["start"] < n["end"]))
-                      & (window_entropy(string(s)) > least(string(s))))
+    random = F.filter(_spans(text, "entropy", CANDIDATE, 0, WINDOW), lambda s:
+                      ~F.exists(named, lambda n: (n["start"] < s["end"]) & (s["start"] < n["end"])) & looks_random(string(s)))
     return F.array_sort(F.concat(named, random))
 
 
