@@ -25,8 +25,11 @@ PATTERNS = [
 CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
 WINDOW = 24
 # Character classes, from the narrowest, and the entropy in bits per character of a window
-# that random strings of the class nearly always exceed somewhere.
-CLASSES = [("^[0-9A-Fa-f-]+$", 3.1), ("^[0-9A-Za-z]+$", 4.0), ("", 4.1)]
+# that random strings of the class nearly always exceed somewhere.  Letters of one case with
+# digits have few characters to vary, and short strings few windows: their values are what 99%
+# of random strings of A-Z and 2-7 exceed at the least length of each row.
+CLASSES = [("^[0-9A-Fa-f-]+$", 3.1), ("^([0-9a-z]{48,}|[0-9A-Z]{48,})$", 3.85), ("^([0-9a-z]{32,}|[0-9A-Z]{32,})$", 3.71),
+           ("^([0-9a-z]+|[0-9A-Z]+)$", 3.54), ("^[0-9A-Za-z]+$", 4.0), ("", 4.1)]
 # Harmless strings: without digits or in one case (words, paths, names), dates and numbers,
 # one short pattern over and over, and placeholders.
 ALLOWED = [r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^(.{1,8})\1+.{0,8}$", r"(?i)example|placeholder|x{6}|your[_-]",
@@ -92,10 +95,13 @@ def window_entropy(string: Column, width: int = WINDOW) -> Column:
 
 
 def looks_random(string: Column) -> Column:
-    """Whether a string, or a part of it between slashes that is as long as a window, is random and not known as harmless."""
+    """Whether a string is random and not known as harmless, or a part of it that is as long as a window.
+
+    Parts lie between slashes, or between any signs, as a key behind a prefix does.
+    """
     harmless = lambda s: F.exists(F.array(*map(F.lit, ALLOWED)), lambda a: F.rlike(s, a))
     least = lambda s: F.coalesce(*[F.when(s.rlike(c), F.lit(e)) for c, e in CLASSES])
-    parts = F.filter(F.split(string, "/"), lambda p: F.length(p) >= WINDOW)
+    parts = F.filter(F.array_union(F.split(string, "/"), F.split(string, "[+/_-]")), lambda p: F.length(p) >= WINDOW)
     judged = F.when(string.rlike(PATH), parts).otherwise(F.array_union(parts, F.array(string)))
     return ~harmless(string) & F.exists(judged, lambda s: ~harmless(s) & (window_entropy(s) > least(s)))
 
