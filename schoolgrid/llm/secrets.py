@@ -106,18 +106,34 @@ def looks_random(string: Column) -> Column:
     return ~harmless(string) & F.exists(judged, lambda s: ~harmless(s) & (window_entropy(s) > least(s)))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, which are in order of start; all else keeps its place."""
+    def blank(acc: Column, s: Column) -> Column:
+        start = F.greatest(acc["at"], s["start"])
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.array_append(acc["parts"], F.concat(
+            F.substring(text, acc["at"] + 1, start - acc["at"]), F.repeat(F.lit(" "), s["end"] - start))).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, blank, lambda acc: F.concat(
+        F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text)))))
+
+
 def secret_spans(text: Column) -> Column:
     """All secrets of a text as structs of start, rank, end and kind, in order of start; null counts as empty.
 
     Spans of the three patterns may overlap each other; those found by entropy
-    overlap none of them.
+    lie in what these leave of the text.
     """
     text = F.coalesce(text, F.lit(""))
-    named = F.concat(*[_spans(text, *p) for p in PATTERNS])
-    string = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
-    random = F.filter(_spans(text, "entropy", CANDIDATE, 0, WINDOW), lambda s:
-                      ~F.exists(named, lambda n: (n["start"] < s["end"]) & (s["start"] < n["end"])) & looks_random(string(s)))
-    return F.array_sort(F.concat(named, random))
+
+    def random(named: Column) -> Column:
+        # transform() names the rest of the text once, so that it is not made anew at each use.
+        return F.transform(F.array(_blanked(text, named)), lambda rest: F.filter(
+            _spans(rest, "entropy", CANDIDATE, 0, WINDOW),
+            lambda s: looks_random(F.substring(rest, s["start"] + 1, s["end"] - s["start"]))))[0]
+
+    named = F.array_sort(F.concat(*[_spans(text, *p) for p in PATTERNS]))
+    return F.transform(F.array(named), lambda n: F.array_sort(F.concat(n, random(n))))[0]
 
 
 def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
