@@ -166,3 +166,12 @@ def test_repairs_are_legal_cheapest_and_independent_of_partitions(spark):
             cost = sum(chat.MERGE * r.merged + chat.INSERT * len(r.inserted) + (0 if names.get(r.role, "") == r.new_role else
                        chat.RELABEL[names.get(r.role, ""), r.new_role]) for r in part)
             assert cost == cheapest([names[r.role] for r in part]), conversation
+
+
+def test_a_page_without_a_rule_is_blocked_by_the_record_of_its_template(spark):
+    urls = [*(f"https://shop.org/item/1{n:02}" for n in range(20)), *(f"https://good.org/page/{n}" for n in range(20)),
+            "https://shop.org/item/200", "https://shop.org/about/us", "https://other.org/item/200"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in judge_urls(pages, {"shop.org/item/1": "block", "good.org/": "allow"}).collect()}
+    assert [(found[i].rule, found[i].verdict, found[i].template) for i in (40, 41, 42)] == [
+        (None, "block", "/item/*"), (None, "allow", None), (None, "allow", None)]
