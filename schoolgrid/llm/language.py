@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schoolgrid.llm.texts import quoted, slices, training_sample
+from schoolgrid.llm.texts import distinct_sample, quoted, slices
 
 BUCKETS = 1 << 13
 LONGEST = 3
@@ -105,7 +105,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Learn from rows of text and lang; rows where either is null are left out.
 
     Document frequencies are counted over all rows, the weights are fitted on a
-    sample of at most TRAINING_TEXTS rows.
+    sample of at most TRAINING_TEXTS different rows.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
 
@@ -127,7 +127,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     def count(column: pd.Series) -> pd.Series:
         return column.map(lambda t: ngram_counts(t).astype("<i4").tobytes())
 
-    sample = training_sample(labelled, TRAINING_TEXTS).select("lang", F.pandas_udf(count, T.BinaryType())("text").alias("counts")).collect()
+    sample = distinct_sample(labelled, TRAINING_TEXTS).select("lang", F.pandas_udf(count, T.BinaryType())("text").alias("counts")).collect()
     model = LanguageModel(sorted({r.lang for r in sample}), np.zeros((BUCKETS, 0)), idf)
     if sample:
         vectors = np.stack([model.vector(np.frombuffer(r.counts, "<i4")) for r in sample])

@@ -39,6 +39,16 @@ def training_sample(labelled: DataFrame, most: int) -> DataFrame:
     return labelled.where(picked).limit(most)
 
 
+def distinct_sample(rows: DataFrame, most: int) -> DataFrame:
+    """About most different rows, and never more, drawn by a hash of all columns and in its order; all of a smaller table.
+
+    Copies count as one row, so a common row takes no place from others.
+    """
+    drawn = F.xxhash64(*map(quoted, rows.columns))
+    step = -(-rows.select(drawn.alias("drawn")).distinct().count() // most)
+    return rows.where(F.pmod(drawn, F.lit(max(step, 1))) == 0).distinct().orderBy(drawn).limit(most)
+
+
 def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that no part has much more than so many bytes of text.
 
