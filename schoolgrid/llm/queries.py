@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from schoolgrid.llm.chat import repair_chats
 from schoolgrid.llm.exact_dedup import exact_duplicates
+from schoolgrid.llm.fill_middle import fill_in_middle, restored
+from schoolgrid.llm.filter_audit import audit_filters, failed_filters
 from schoolgrid.llm.language import identify_languages, train_language_model
 from schoolgrid.llm.packing import pack_documents
 from schoolgrid.llm.pieces import decode_pieces, encode_pieces
@@ -19,6 +21,7 @@ from schoolgrid.llm.quality import score_quality, train_quality_model
 from schoolgrid.llm.secrets import find_secrets, span_list
 from schoolgrid.llm.simhash import near_duplicates
 from schoolgrid.llm.url_filter import judge_urls
+from schoolgrid.llm.vector_search import exact_top_k
 from schoolgrid.llm.vectors import near_duplicate_vectors
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -102,3 +105,20 @@ def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def cut_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digests of every document rearranged for fill-in-the-middle training, and of the text rebuilt from it."""
+    cut = fill_in_middle(read(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def compare_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each source, in every order of the filters."""
+    return audit_filters(failed_filters(read(spark, data_dir, "documents")), read(spark, data_dir, "labels"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    return exact_top_k(read(spark, data_dir, "embeddings"), F.coalesce(F.col("vec_id") % 20 == 0, F.lit(False)), 20)
