@@ -117,13 +117,11 @@ def _turns(part: pd.DataFrame) -> list[tuple[str, int]]:
 
 def _edges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cost tables of the conversations that may go on in a neighbouring partition."""
-    from pyspark import TaskContext
-
     for first, last, part in _parts(frames):
         if first or last:
             turns = _turns(part)
             table = [advance([0 if s == begin else NEVER for s in range(4)], turns)[0] for begin in range(4)]
-            yield pd.DataFrame({"partition": [TaskContext.get().partitionId()], "first": first, "last": last,
+            yield pd.DataFrame({"partition": part["partition"].iloc[:1].to_numpy(), "first": first, "last": last,
                                 "conversation": part["conversation"].iloc[:1].to_numpy(), "costs": json.dumps(table)})
 
 
@@ -178,16 +176,16 @@ def repair_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
         F.xxhash64(quoted(turn), quoted(role), quoted(text)).bitwiseAND(0xFFFFFFFF).alias("mark"),
         F.monotonically_increasing_id().alias("place"))
     order = [F.col("conversation").asc(), F.col("turn").asc_nulls_last(), F.col("mark").asc(), F.col("place").asc()]
-    rows = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    # The partition is a column, since one task may handle several of them.
+    rows = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("partition", F.spark_partition_id()))
     # At most two rows per partition come to the driver.
-    states = _join_edges(rows.select("conversation", "known_role", "mark").mapInPandas(
+    states = _join_edges(rows.select("conversation", "known_role", "mark", "partition").mapInPandas(
         _edges, "partition int, first boolean, last boolean, conversation string, costs string").collect())
 
     def render(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        partition, done = TaskContext.get().partitionId(), 0
+        done = 0
         for first, last, part in _parts(frames):
+            partition = int(part["partition"].iloc[0])
             before, after = states.get((partition, first), (0, None)) if first or last else (0, None)
             cost, back = advance([0 if s == before else NEVER for s in range(4)], _turns(part))
             end = min(range(4), key=lambda s: cost[s] + END_COST[s]) if after is None else after

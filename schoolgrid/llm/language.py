@@ -8,13 +8,13 @@ aside turns the outputs into calibrated probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +29,7 @@ EPOCHS = 3
 # Step size, its offset, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.05, 0.01
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Characters handled at a time, so that a very long text needs little memory.
 PART = 1 << 18
 
@@ -105,7 +105,8 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Learn from rows of text and lang; rows where either is null are left out.
 
     Document frequencies are counted over all rows, the weights are fitted on a
-    sample of at most TRAINING_TEXTS different rows.
+    sample of at most TRAINING_TEXTS different rows, as many of each language as
+    there are or as fit.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
 
@@ -127,7 +128,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     def count(column: pd.Series) -> pd.Series:
         return column.map(lambda t: ngram_counts(t).astype("<i4").tobytes())
 
-    sample = distinct_sample(labelled, TRAINING_TEXTS).select("lang", F.pandas_udf(count, T.BinaryType())("text").alias("counts")).collect()
+    sample = distinct_sample(labelled, TRAINING_TEXTS, "lang").select("lang", F.pandas_udf(count, T.BinaryType())("text").alias("counts")).collect()
     model = LanguageModel(sorted({r.lang for r in sample}), np.zeros((BUCKETS, 0)), idf)
     if sample:
         vectors = np.stack([model.vector(np.frombuffer(r.counts, "<i4")) for r in sample])

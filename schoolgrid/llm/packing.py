@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolgrid.llm.texts import quoted, slices
@@ -26,6 +27,8 @@ END_ID = 1
 LINEAR, QUADRATIC = 1.0, 1 / 12_000
 # Tokens packed together: about 2,000 sequences, of which at most one is left part-filled.
 WINDOW_TOKENS = 4_000_000
+# Text tokenized at a time, in bytes: strings that occur often in it are looked up once.
+TEXT_BYTES = 8_000_000
 
 PIECE_FIELDS = [("start", T.LongType()), ("length", T.LongType()), ("ids_crc32", T.LongType()),
                 ("doc_tokens", T.LongType()), ("sequence_id", T.LongType()), ("offset", T.LongType()),
@@ -86,19 +89,19 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, t
     sequence; and the ids.  Only these columns are read and returned, so others
     cannot clash.  Repeated rows are packed once each; a null doc_id stays null.
 
-    Each scan task packs its own documents, window after window, so nothing is
+    Each partition packs its own documents, window after window, so nothing is
     shuffled and memory does not grow with the table.  At most one sequence per
-    window is shorter than the capacity.  Sequence ids name the task, the window
-    and the sequence, and are the same when a lost task runs again.
+    window is shorter than the capacity.  Sequence ids name the partition that
+    was read and the sequence, and are the same when a lost task runs again and
+    when one task handles several partitions.
     """
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        codec, task = word_codec(tokenizer_file), TaskContext.get().partitionId()
-        names, ids, held, next_id = [], [], 0, task << 32
+        codec = word_codec(tokenizer_file)
+        names, ids, held, next_id = [], [], 0, None
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 kind = part["doc_id"].type
+                next_id = part["partition"][0].as_py() << 32 if next_id is None else next_id
                 names += part["doc_id"].to_pylist()
                 new = [np.append(x, np.uint32(END_ID)) for x in codec.encode([t or "" for t in part["text"].to_pylist()])]
                 ids += new
@@ -110,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, t
         if ids:
             yield from _rows(pa.array(names, kind), ids, capacity, next_id)[0]
 
-    columns = docs.selectExpr(f"{quoted(doc_id)} AS doc_id", f"{quoted(text)} AS text")
+    columns = docs.select(F.col(quoted(doc_id)).alias("doc_id"), F.col(quoted(text)).alias("text"), F.spark_partition_id().alias("partition"))
     return columns.mapInArrow(pack_task, T.StructType(
         [columns.schema["doc_id"], *(T.StructField(n, t) for n, t in PIECE_FIELDS)]))
 

@@ -31,9 +31,11 @@ WINDOW = 24
 CLASSES = [("^[0-9A-Fa-f-]+$", 3.1), ("^([0-9a-z]{48,}|[0-9A-Z]{48,})$", 3.85), ("^([0-9a-z]{32,}|[0-9A-Z]{32,})$", 3.71),
            ("^([0-9a-z]+|[0-9A-Z]+)$", 3.54), ("^[0-9A-Za-z]+$", 4.0), ("", 4.1)]
 # Harmless strings: without digits or in one case (words, paths, names), dates and numbers,
-# one short pattern over and over, and placeholders.
-ALLOWED = [r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^(.{1,8})\1+.{0,8}$", r"(?i)example|placeholder|x{6}|your[_-]",
+# and one short pattern over and over.
+ALLOWED = [r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^(.{1,8})\1+.{0,8}$",
            r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"^[a-z]+[0-9]{1,4}$"]
+# A placeholder excuses no more than the part it stands in, with the signs around that part.
+PLACEHOLDER = r"(?i)example|placeholder|x{6}|your[_-]"
 # A path mixes many names, so it looks random as a whole and is judged by its parts alone.
 PATH = r"/.*/.*/"
 KINDS = [p[0] for p in PATTERNS] + ["entropy"]
@@ -102,7 +104,8 @@ def looks_random(string: Column) -> Column:
     harmless = lambda s: F.exists(F.array(*map(F.lit, ALLOWED)), lambda a: F.rlike(s, a))
     least = lambda s: F.coalesce(*[F.when(s.rlike(c), F.lit(e)) for c, e in CLASSES])
     parts = F.filter(F.array_union(F.split(string, "/"), F.split(string, "[+/_-]")), lambda p: F.length(p) >= WINDOW)
-    judged = F.when(string.rlike(PATH), parts).otherwise(F.array_union(parts, F.array(string)))
+    judged = F.when(string.rlike(PATH) | string.rlike(PLACEHOLDER), F.filter(parts, lambda p: ~p.rlike(PLACEHOLDER))).otherwise(
+        F.array_union(parts, F.array(string)))
     return ~harmless(string) & F.exists(judged, lambda s: ~harmless(s) & (window_entropy(s) > least(s)))
 
 

@@ -189,6 +189,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 4, most_bits: int = MOST_
     Rows without doc_id stay.  A document is known by its doc_id: rows that
     repeat one stay or go together.
     """
-    dropped = near_duplicates(docs, width, most_bits, text, doc_id).where("doc_id != component_id").select(
-        F.col("doc_id").alias("dropped_id"))
-    return docs.join(stored(dropped, "dropped"), F.col(quoted(doc_id)) == F.col("dropped_id"), "left_anti")
+    dropped = stored(near_duplicates(docs, width, most_bits, text, doc_id).where("doc_id != component_id").select("doc_id"), "dropped")
+    # The documents ride in one struct, so that no column of theirs can clash with the other table's.
+    whole = docs.select(F.struct("*").alias("doc"), F.col(quoted(doc_id)).alias("own_id"))
+    return whole.join(dropped, F.col("own_id") == F.col("doc_id"), "left_anti").select("doc.*")

@@ -39,14 +39,17 @@ def training_sample(labelled: DataFrame, most: int) -> DataFrame:
     return labelled.where(picked).limit(most)
 
 
-def distinct_sample(rows: DataFrame, most: int) -> DataFrame:
-    """About most different rows, and never more, drawn by a hash of all columns and in its order; all of a smaller table.
+def distinct_sample(rows: DataFrame, most: int, group: str) -> DataFrame:
+    """About most different rows, and never more, the same number from each group as far as it has them.
 
-    Copies count as one row, so a common row takes no place from others.
+    Rows are drawn by a hash of all columns.  Copies count as one row, so a
+    common row takes no place from others, nor does a common group.
     """
     drawn = F.xxhash64(*map(quoted, rows.columns))
-    step = -(-rows.select(drawn.alias("drawn")).distinct().count() // most)
-    return rows.where(F.pmod(drawn, F.lit(max(step, 1))) == 0).distinct().orderBy(drawn).limit(most)
+    sizes = rows.select(group, drawn.alias("drawn")).distinct().groupBy(group).agg(F.count("*").alias("size"))
+    step = F.ceil(F.col("size") * sizes.count() / F.lit(most))
+    picked = rows.join(sizes, group).where(F.pmod(drawn, step) == 0)
+    return picked.select(rows.columns).distinct().orderBy(drawn).limit(most)
 
 
 def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

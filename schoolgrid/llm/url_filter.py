@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from schoolgrid.llm.texts import quoted
 from schoolgrid.session import materialize
 
-# Path segments that a template keeps; those below are one wildcard together.
-DEPTH = 4
 # A place in the tree varies when more than this share of its pages have a segment of their own.
 VARIED = 0.2
 # Fewer different segments than this are no evidence of variety.
@@ -57,26 +55,35 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def path_shape(path: Column) -> Column:
-    """The path's first DEPTH segments with * for those that hold a digit, and one * for all below."""
+    """The path's segments with * for those that hold a digit."""
     segments = F.split(F.regexp_replace(path, "^/+|/+$", ""), "/+")
-    shown = F.transform(F.slice(segments, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
-    return F.concat(F.lit("/"), F.array_join(shown, "/"), F.when(F.size(segments) > DEPTH, "/*").otherwise(""))
+    return F.concat(F.lit("/"), F.array_join(F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)), "/"))
 
 
 def templates(tree: DataFrame) -> DataFrame:
-    """Add to the tree's rows (host, shape, pages) their template: the shape with varying segments as wildcards."""
-    tree = tree.withColumn("template", F.lit(""))
-    for depth in range(DEPTH + 1):
-        segment = F.get(F.split(F.substring("shape", 2, 1 << 30), "/"), F.lit(depth))
-        tree = tree.withColumn("segment", segment)
+    """Add to the tree's rows (host, shape, pages) their template: the shape with varying segments as wildcards.
+
+    The tree is walked from the top, for as long as some branch holds enough
+    different shapes to tell whether it varies further down.
+    """
+    left = F.col("left")
+    tree = tree.withColumns({"template": F.lit(""), "left": F.split(F.substring("shape", 2, 1 << 30), "/")})
+    while True:
         # Counted per segment first, so that a large host makes no large group.
-        varied = (tree.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("pages").alias("pages"))
-                  .groupBy("host", "template").agg(F.count("*").alias("kinds"), F.sum("pages").alias("pages"))
-                  .where((F.col("kinds") >= LEAST_KINDS) & (F.col("kinds") > VARIED * F.col("pages")))
-                  .select("host", "template", F.lit("*").alias("wildcard")))
-        tree = tree.join(varied, ["host", "template"], "left").withColumn("template", F.concat(
-            "template", F.coalesce(F.concat(F.lit("/"), F.coalesce("wildcard", "segment")), F.lit("")))).drop("wildcard")
-    return tree.drop("segment")
+        branches = materialize(
+            tree.where(F.size("left") > 0).groupBy("host", "template", left[0].alias("segment"))
+            .agg(F.sum("pages").alias("pages"), F.count("*").alias("shapes")).groupBy("host", "template")
+            .agg(F.count("*").alias("kinds"), F.sum("pages").alias("pages"), F.sum("shapes").alias("shapes"))
+            .where(F.col("shapes") >= LEAST_KINDS)
+            .select("host", "template", ((F.col("kinds") >= LEAST_KINDS) & (F.col("kinds") > VARIED * F.col("pages"))).alias("varied")))
+        if branches.isEmpty():
+            rest = F.when(F.size("left") > 0, F.concat(F.lit("/"), F.array_join("left", "/"))).otherwise("")
+            return tree.withColumn("template", F.concat("template", rest)).drop("left")
+        walked = F.col("varied").isNotNull() & (F.size("left") > 0)
+        segment = F.when(F.col("varied"), "*").otherwise(left[0])
+        tree = materialize(tree.join(branches, ["host", "template"], "left").withColumns({
+            "template": F.when(walked, F.concat("template", F.lit("/"), segment)).otherwise(F.col("template")),
+            "left": F.when(walked, F.slice("left", 2, 1 << 30)).otherwise(left)}).drop("varied"))
 
 
 def rejected_shapes(labelled: DataFrame) -> DataFrame:

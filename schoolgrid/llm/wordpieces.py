@@ -1,37 +1,34 @@
 """Token ids of a tokenizers file of the word-ending BPE kind, for many texts at once.
 
 The tokenizer lower-cases a text, drops its white space and merges each word by
-itself, so what stands between white space is encoded once and remembered.
+itself.  So the library encodes every different string between white space
+once, and the ids of the texts are put together from these.  Texts are first
+put in lower case and their full stops and commas set apart, which leaves far
+fewer different strings.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import re
 import unicodedata
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from schoolgrid.llm.merges import MergeTable, merge_words
-
-# Entries that a Python worker remembers; beyond this it starts afresh.
-ENTRIES_KEPT = 600_000
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Strings that a Python worker remembers twice over: those in use, and those that were before.
+ENTRIES_KEPT = 700_000
 WORD_END = "</w>"
-# Python counts these as white space, the tokenizer as text.
+# A full stop or comma that ends a run of signs, which is one word.
+END_OF_RUN = re.compile(r"[.,](?<=[^\w\s][.,]|_[.,]) ")
+# These count as white space when strings are split, but not for the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in the vocabulary."""
-    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b if b in own else next(spare)) for b in range(256)]
-
-
 class WordCodec:
-    """The merge table of a tokenizers file, and what was encoded with it so far."""
+    """The tokenizer of a file, and the strings encoded with it so far."""
 
     def __init__(self, tokenizer_file: str):
         import tokenizers
@@ -40,58 +37,52 @@ class WordCodec:
             model = json.load(f)["model"]
         if model["type"] != "BPE" or model["end_of_word_suffix"] != WORD_END:
             raise ValueError("the tokenizer must be a BPE model that marks the ends of words")
-        ids = model["vocab"]
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.table = MergeTable(((ids[a], ids[b], ids[a + b], k) for k, (a, b) in enumerate(pairs)), max(ids.values()) + 1)
-        self.of_byte = np.array([ids[c] for c in byte_characters()])
-        self.of_last_byte = np.array([ids[c + WORD_END] for c in byte_characters()])
         self.library = tokenizers.Tokenizer.from_file(tokenizer_file)
-        self.words: dict[str, bytes] = {}
         self.entries: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
-    def _by_library(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn_words(self, words: list[str]) -> None:
-        raw = [w.encode() for w in words]
-        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
-        flat = np.frombuffer(b"".join(raw), np.uint8)
-        symbols = self.of_byte[flat]
-        last = np.cumsum(lengths) - 1
-        symbols[last] = self.of_last_byte[flat[last]]
-        merged, counts = merge_words(symbols, lengths, self.table)
-        out, ends = merged.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
-        self.words.update(zip(words, map(out.__getitem__, map(slice, [0, *ends[:-1]], ends))))
-
-    def _learn(self, entries: set[str]) -> None:
-        if len(self.words) > ENTRIES_KEPT:
-            self.words.clear()
-        parts = {}
-        for e in entries:
-            if e.isascii() and e.isalpha():
-                parts[e] = [e.lower()]
-            elif e.isascii() and e[:-1].isalpha():
-                parts[e] = [e[:-1].lower(), e[-1]]
-            elif "<|" in e or "Σ" in e:  # special tokens, and a letter whose lower case depends on its neighbours
-                self.entries[e] = self._by_library(e)
-            else:
-                parts[e] = WORD.findall(unicodedata.normalize("NFC", e).lower())
-        if new := list(set().union(*parts.values()).difference(self.words)):
-            self._learn_words(new)
-        for e, words in parts.items():
-            self.entries[e] = self.words[words[0]] if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
+    def _by_library(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, strings: list[str]) -> None:
+        """Know the ids of these strings, and of those used lately."""
+        new = [s for s in strings if s not in self.entries]
+        if len(self.entries) + len(new) > ENTRIES_KEPT:
+            self.entries, self.earlier = {}, self.entries
+            new = strings
+        self.entries.update((s, self.earlier[s]) for s in new if s in self.earlier)
+        new = [s for s in new if s not in self.earlier]
+        self.entries.update(zip(new, self._by_library(new)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the library gives them without added special tokens."""
-        split = [[] if any(c in t for c in SEPARATORS) else t.split() for t in texts]
-        new = set().union(*split).difference(self.entries)
-        if len(self.entries) + len(new) > ENTRIES_KEPT:
-            self.entries.clear()
-            new = set().union(*split)
-        if new:
-            self._learn(new)
-        return [np.frombuffer(b"".join(map(self.entries.__getitem__, ws)) if ws else self._by_library(t) if t else b"", "<u4")
-                for t, ws in zip(texts, split)]
+        whole = [k for k, t in enumerate(texts) if any(c in t for c in SEPARATORS)]
+        split = pc.utf8_split_whitespace(pa.array([_spaced(t) for t in texts], pa.string()))
+        strings = split.flatten().dictionary_encode()
+        different = strings.dictionary.to_pylist()
+        self._learn(different)
+        known = list(map(self.entries.__getitem__, different))
+        sizes = np.fromiter(map(len, known), np.int32, len(known)) // 4
+        starts, at = np.cumsum(sizes, dtype=np.int32) - sizes, np.asarray(strings.indices)
+        times = sizes[at]
+        ends = np.cumsum(times, dtype=np.int32)
+        place = np.repeat(starts[at] - ends + times, times)
+        place += np.arange(len(place), dtype=np.int32)
+        ids = np.frombuffer(b"".join(known), "<u4")[place]
+        cuts = np.r_[0, ends][np.asarray(split.offsets)]
+        out = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        for k, found in zip(whole, self._by_library([texts[k] for k in whole])):
+            out[k] = np.frombuffer(found, "<u4")
+        return out
+
+
+def _spaced(text: str) -> str:
+    """The text in lower case, with final full stops and commas apart, where that changes no id."""
+    if "Σ" not in text and "<|" not in text and unicodedata.is_normalized("NFC", text):
+        text = text.lower()
+        if not END_OF_RUN.search(text):
+            text = text.replace(". ", " . ").replace(", ", " , ")
+    return text
 
 
 @functools.cache

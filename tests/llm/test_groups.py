@@ -92,7 +92,7 @@ def test_near_copies_equal_brute_force(spark):
     root = groups_of(range(len(texts)), linked)
     found = near_duplicates(docs).collect()
     assert {(r.doc_id, r.fingerprint, r.component_id) for r in found} == {(i, f"{prints[i]:016x}", root[i]) for i in root} | {(None, f"{prints[3]:016x}", None)}
-    kept = [r.doc_id for r in drop_near_duplicates(docs).collect()]
+    kept = [r.doc_id for r in drop_near_duplicates(docs.withColumn("dropped_id", F.lit(1)).withColumn("doc", F.lit(2))).collect()]
     assert sorted(kept, key=str) == sorted([*set(root.values()), None], key=str)
 
 
@@ -149,6 +149,8 @@ def test_repairs_are_legal_cheapest_and_independent_of_partitions(spark):
         for n in (1, 9):
             spark.conf.set("spark.sql.shuffle.partitions", n)
             results.append(chat.repair_chats(turns.repartition(n)).orderBy("seq").collect())
+            together = chat.repair_chats(turns.repartition(n)).coalesce(1).orderBy("seq").collect()
+            assert [r.rendered for r in together] == [r.rendered for r in results[-1]]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(results[0]) == len(rows)
@@ -175,3 +177,12 @@ def test_a_page_without_a_rule_is_blocked_by_the_record_of_its_template(spark):
     found = {r.page_id: r for r in judge_urls(pages, {"shop.org/item/1": "block", "good.org/": "allow"}).collect()}
     assert [(found[i].rule, found[i].verdict, found[i].template) for i in (40, 41, 42)] == [
         (None, "block", "/item/*"), (None, "allow", None), (None, "allow", None)]
+
+
+def test_templates_are_told_apart_however_deep_they_are(spark):
+    deep = "https://shop.org/a/b/c/d/e"
+    urls = [*(f"{deep}/bad/item/{n}" for n in range(20)), *(f"{deep}/good/item/{n}" for n in range(20)),
+            f"{deep}/bad/item/x20", f"{deep}/good/item/x20"]
+    rules = {"shop.org/a/b/c/d/e/bad/item/1": "block", "shop.org/a/b/c/d/e/good/item/1": "allow"}
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    assert [(found[i].rule, found[i].verdict) for i in (40, 41)] == [(None, "block"), (None, "allow")]
