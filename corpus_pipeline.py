@@ -16,7 +16,7 @@ from schoolgrid.llm.quality import score_quality, train_quality_model
 from schoolgrid.llm.queries import read, tokenizer_file
 from schoolgrid.llm.secrets import mask_secrets
 from schoolgrid.llm.simhash import drop_near_duplicates
-from schoolgrid.llm.texts import stored
+from schoolgrid.llm.texts import quoted, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,7 +24,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = train_quality_model(docs, read(spark, data_dir, "labels"))
     if not model.trained:  # nothing is known against any document
         return docs
-    return score_quality(docs, model, score="quality score").where("`quality score` >= 0.5").drop("quality score")
+    score = "score"
+    while score in docs.columns:
+        score += "_"
+    return score_quality(docs, model, score=score).where(F.col(quoted(score)) >= 0.5).drop(score)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
