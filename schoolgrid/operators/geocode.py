@@ -39,6 +39,9 @@ MAX_ATTEMPTS = 3
 TERMINAL = ("ok", "error")
 # Pause, in seconds, before the call that follows a reply with this outcome.
 PAUSE_AFTER = {"timeout": 1.0, "quota": 60.0}
+POLL_SECONDS = 0.5
+# Queries whose results are kept at a time: so many at most are asked for again after a stop.
+QUERIES_AT_ONCE = 5_000
 
 CALL_LOG_SCHEMA = T.StructType([
     T.StructField("query", T.StringType()), T.StructField("reply_id", T.LongType()),
@@ -105,9 +108,10 @@ class CallJournal:
     """Replies already received, one small JSON file per (query, attempt).
 
     ``uri`` is any folder pyarrow can open (local, object store, HDFS); it
-    must be shared by all executors.  A retried task finds its earlier
-    replies here and does not call the service again.  Each call is announced
-    before it is made, so a call whose reply was lost isn't made twice either.
+    must be shared by all executors and must rename folders in one step, as
+    local disks and HDFS do.  A retried task finds its earlier replies here and
+    does not call the service again.  Each call is claimed before it is made,
+    and one claim wins, so two copies of a task never make the same call.
     """
 
     uri: str
@@ -115,34 +119,65 @@ class CallJournal:
     def _path(self, query: str, attempt: int) -> tuple[object, str]:
         from pyarrow import fs as pafs
         filesystem, root = pafs.FileSystem.from_uri(self.uri)
+        return filesystem, f"{root}/{self._name(query, attempt)}"
+
+    @staticmethod
+    def _name(query: str, attempt: int) -> str:
         digest = hashlib.sha256(query.encode("utf-8")).hexdigest()
-        return filesystem, f"{root}/{digest[:2]}/{digest}-{attempt}.json"
+        return f"{digest[:2]}/{digest}-{attempt}.json"
 
-    def get(self, query: str, attempt: int) -> dict | None:
+    def _read(self, name: str) -> dict | None:
         from pyarrow import fs as pafs
-        filesystem, path = self._path(query, attempt)
-        if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
+        filesystem, root = pafs.FileSystem.from_uri(self.uri)
+        if filesystem.get_file_info(f"{root}/{name}").type == pafs.FileType.NotFound:
             return None
-        with filesystem.open_input_stream(path) as f:
+        with filesystem.open_input_stream(f"{root}/{name}") as f:
             return json.loads(f.read().decode("utf-8"))
 
-    def announce(self, query: str, attempt: int) -> bool:
-        """Note that a call is about to be made; False if an earlier task noted the same call."""
+    def _write(self, name: str, content: dict) -> None:
+        """Write a file that appears under its name only when it is whole."""
+        from pyarrow import fs as pafs
+        filesystem, root = pafs.FileSystem.from_uri(self.uri)
+        filesystem.create_dir(f"{root}/{name}".rsplit("/", 1)[0], recursive=True)
+        partial = f"{root}/{name}.{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(partial) as f:
+            f.write(json.dumps(content).encode("utf-8"))
+        filesystem.move(partial, f"{root}/{name}")
+
+    def get(self, query: str, attempt: int) -> dict | None:
+        """The reply of a call, or None when it was not received."""
+        return self._read(self._name(query, attempt))
+
+    def claim(self, query: str, attempt: int) -> bool:
+        """Claim a call before it is made; False if another task has claimed it.
+
+        A folder can be renamed to a taken name by nobody, or it ends up inside
+        the one that is there.  So only the winner's own mark lies in the claim.
+        """
         from pyarrow import fs as pafs
         filesystem, path = self._path(query, attempt)
-        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        if filesystem.get_file_info(f"{path}.sent").type != pafs.FileType.NotFound:
-            return False
-        filesystem.open_output_stream(f"{path}.sent").close()
-        return True
+        mark = uuid.uuid4().hex
+        own, claim = f"{path}.{mark}", f"{path}.claim"
+        filesystem.create_dir(own, recursive=True)
+        filesystem.open_output_stream(f"{own}/{mark}").close()
+        try:
+            filesystem.move(own, claim)
+        except OSError:
+            filesystem.delete_dir(own)
+        return filesystem.get_file_info(f"{claim}/{mark}").type != pafs.FileType.NotFound
+
+    def hold(self, until: float) -> None:
+        """Let all tasks wait with their next call until this time (seconds since 1970)."""
+        if until > self.held_until():
+            self._write("hold.json", {"until": until})
+
+    def held_until(self) -> float:
+        """The time before which no task may call; 0 if calls are free."""
+        return (self._read("hold.json") or {"until": 0.0})["until"]
 
     def put(self, query: str, attempt: int, reply: dict) -> None:
-        """Keep a reply; it appears under its name only when it is whole."""
-        filesystem, path = self._path(query, attempt)
-        partial = f"{path}.{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(partial) as f:
-            f.write(json.dumps(reply).encode("utf-8"))
-        filesystem.move(partial, path)
+        """Keep a reply."""
+        self._write(self._name(query, attempt), reply)
 
 
 def _reply(outcome: str, latitude: float | None = None, longitude: float | None = None) -> dict:
@@ -155,31 +190,51 @@ class LiveService:
 
     ``call(query) -> (outcome, latitude, longitude)`` must be importable on
     executors; an exception counts as ``error``.  The number of partitions
-    caps how many calls run at once.  ``sleep`` is injectable for tests.
+    caps how many calls run at once.  With a journal no call is ever made
+    twice, and a quota reply makes all tasks wait, not only the one that got
+    it.  A call that another task has claimed counts as a timeout if its reply
+    does not come within ``patience`` seconds.  ``sleep`` and ``clock`` are
+    injectable for tests.
     """
 
     call: Callable[[str], tuple[str, float | None, float | None]]
     journal: CallJournal | None = None
     partitions: int = 8
     max_attempts: int = MAX_ATTEMPTS
+    patience: float = 120.0
     sleep: Callable[[float], None] = time.sleep
+    clock: Callable[[], float] = time.time
     pauses: dict = field(default_factory=lambda: dict(PAUSE_AFTER))
 
     def _send(self, query: str, pause: float) -> dict:
-        if pause:
-            self.sleep(pause)
+        held = self.journal.held_until() - self.clock() if self.journal else 0.0
+        if (wait := max(pause, held)) > 0:
+            self.sleep(wait)
         try:
-            return _reply(*self.call(query))
+            reply = _reply(*self.call(query))
         except Exception:
-            return _reply("error")
+            reply = _reply("error")
+        if self.journal and reply["outcome"] == "quota":
+            self.journal.hold(self.clock() + self.pauses.get("quota", 0.0))
+        return reply
+
+    def _of_other_task(self, query: str, attempt: int) -> dict:
+        """The reply to a call that another task makes, or made before it was lost."""
+        waited = 0.0
+        while waited < self.patience:
+            if reply := self.journal.get(query, attempt):
+                return reply
+            self.sleep(POLL_SECONDS)
+            waited += POLL_SECONDS
+        return _reply("timeout")
 
     def _calls(self, query: str) -> Iterator[dict]:
         previous = None
         for attempt in range(1, self.max_attempts + 1):
             reply = self.journal.get(query, attempt) if self.journal else None
             if reply is None:
-                if self.journal and not self.journal.announce(query, attempt):
-                    reply = _reply("timeout")  # sent by a task that was lost before it kept the reply
+                if self.journal and not self.journal.claim(query, attempt):
+                    reply = self._of_other_task(query, attempt)
                 else:
                     reply = self._send(query, self.pauses.get(previous["outcome"], 0.0) if previous else 0.0)
                 if self.journal:
@@ -216,6 +271,22 @@ def geocode_queries(queries: DataFrame, service, answered: DataFrame | None = No
         F.coalesce("outcome", F.lit("incomplete")).alias("outcome"), "latitude", "longitude")
 
 
+def answer_queries(queries: DataFrame, service, answered_path: str, at_once: int = QUERIES_AT_ONCE) -> DataFrame:
+    """Ask the service for the queries that answered_path has no result for; returns all results kept there.
+
+    Queries are sent in slices of about ``at_once``, and the results of each
+    are kept before the next, so a later run goes on from there.
+    """
+    spark = queries.sparkSession
+    answered = read_results(spark, answered_path)
+    queries = queries.select("query").distinct()
+    slices = max(1, -(-queries.count() // at_once))
+    for i in range(slices):
+        part = queries.where(F.pmod(F.xxhash64("query"), F.lit(slices)) == i)
+        geocode_queries(part, service, answered).write.mode("append").parquet(answered_path)
+    return read_results(spark, answered_path)
+
+
 def location_queries(locations: DataFrame) -> DataFrame:
     """Non-primary locations with the query text sent to the service."""
     return (locations.where(F.col("education_sector") != "primary")

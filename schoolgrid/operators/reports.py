@@ -176,8 +176,8 @@ def _sum_cell_array(df: DataFrame, cells: Column) -> DataFrame:
     return c.groupBy("section", "sector", "key1", "key2").agg(F.sum("w").alias("value"))
 
 
-def _relationship_rows(counts: DataFrame, register: DataFrame, book: DataFrame) -> DataFrame:
-    """Institution and location row counts with zeros, plus institutions without locations."""
+def _relationship_rows(counts: DataFrame, lonely: DataFrame, book: DataFrame) -> DataFrame:
+    """Institution and location row counts with zeros, plus institutions without locations (lonely: sector, institutions)."""
     sectors = F.explode(F.array(*[F.lit(x) for x in C.SECTORS])).alias("sector")
     inst_rows = counts.where(F.col("section") == "institutions").select("sector", "value")
     inst_rows = (counts.sparkSession.range(1).select(sectors)
@@ -189,7 +189,7 @@ def _relationship_rows(counts: DataFrame, register: DataFrame, book: DataFrame)
                               "key1", "left")
     loc_rows = per_code.select(F.lit("location_rows").alias("section"), sectors, "key1", _null().alias("key2"),
                                F.coalesce("value", F.lit(0)).cast("long").alias("value"))
-    lonely = institutions_without_locations(register, book).select(
+    lonely = lonely.select(
         F.lit("without_locations").alias("section"), "sector", _null().alias("key1"),
         _null().alias("key2"), F.col("institutions").cast("long").alias("value"))
     return inst_rows.unionByName(loc_rows).unionByName(lonely)
@@ -219,7 +219,7 @@ def audit_relationships(register: DataFrame, book: DataFrame) -> DataFrame:
     that appear on no location row, only where above zero.
     """
     counts = materialize(sum_cells(_audit_rows(register, book), _relationship_cells()))
-    return _relationship_rows(counts, register, book)
+    return _relationship_rows(counts, institutions_without_locations(register, book), book)
 
 
 def audit_register(register: DataFrame, book: DataFrame) -> DataFrame:
@@ -230,9 +230,17 @@ def audit_register(register: DataFrame, book: DataFrame) -> DataFrame:
     there.  Only the count of institutions without locations needs a second
     pass (distinct ids and an anti-join).
     """
-    rows = _audit_rows(register, book)
+    return complete_audit(materialize(audit_cells(register, book)), institutions_without_locations(register, book), book)
+
+
+def audit_cells(register: DataFrame, book: DataFrame) -> DataFrame:
+    """The counts of the three audits that add up over parts of the register, without zeros."""
     cells = F.concat(_code_cells(), F.array(*_relationship_cells(), *_decade_cells()))
-    counts = materialize(_sum_cell_array(rows, cells))
+    return _sum_cell_array(_audit_rows(register, book), cells)
+
+
+def complete_audit(counts: DataFrame, lonely: DataFrame, book: DataFrame) -> DataFrame:
+    """The report from summed cells and the institutions without locations per sector, zeros added."""
     dense = _dense_sections(counts.where(~F.col("section").isin("institutions", "location_rows")),
                             AUDIT_CODE_SECTIONS + DECADE_SECTIONS)
-    return dense.unionByName(_relationship_rows(counts, register, book))
+    return dense.unionByName(_relationship_rows(counts, lonely, book))

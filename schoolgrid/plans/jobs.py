@@ -3,7 +3,8 @@
 A job writes every table once and reads it back for the steps that follow,
 which cuts the lineage (a lost executor recomputes from the written table,
 not from the raw register) and keeps reports from recomputing the table.
-Output folders are arguments; nothing here picks a location on its own.
+Output folders are arguments; nothing here picks a location on its own.  The
+whole chain, started again in its folder, goes on after the last finished stage.
 
 Job chain::
 
@@ -18,8 +19,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +34,12 @@ from schoolgrid.functions import status as ST
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import cleaning, dedupe, geocode, histories, lifetime, matching, profile, reports
 from schoolgrid.operators.classify import SECTORS
+from schoolgrid.plans.stages import Stage, StagedRun, file_fingerprint, fingerprint
 from schoolgrid.sources import tables as S
 from schoolgrid.sources.register_files import load_register_files
 
 log = logging.getLogger(__name__)
+Result = TypeVar("Result")
 
 # Columns of a map export, in the order the desktop map tool expects.
 EXPORT_COLUMNS = [
@@ -141,14 +147,7 @@ def location_histories(clean: DataFrame, book: DataFrame, out_dir: str) -> DataF
     return S.write_parquet(histories.location_histories(records), f"{out_dir}/location_histories")
 
 
-def answer_queries(queries: DataFrame, service, answered_path: str, slices: int = 1) -> DataFrame:
-    """Ask the service for the queries that answered_path has no result for; returns all results kept there."""
-    spark = queries.sparkSession
-    answered = geocode.read_results(spark, answered_path)
-    for i in range(slices):
-        part = queries.where(F.pmod(F.xxhash64("query"), F.lit(slices)) == i)
-        geocode.geocode_queries(part, service, answered).write.mode("append").parquet(answered_path)
-    return geocode.read_results(spark, answered_path)
+GEOCODED_COLUMNS = ["line_no", "education_sector", "full_address", "postcode_vest", "geocode_query", "latitude", "longitude"]
 
 
 @dataclass
@@ -158,21 +157,18 @@ class Geocoded:
 
 
 def geocode_locations(locations: DataFrame, service, out_dir: str, answered_path: str | None = None,
-                      slices: int = 1) -> Geocoded:
+                      at_once: int = geocode.QUERIES_AT_ONCE) -> Geocoded:
     """Geocode every non-primary location through a service, each distinct query once.
 
-    Results are appended to ``answered_path``, in so many slices of the
-    queries; a later run with the same folder sends only queries that have no
-    result yet, so after a stop at most one slice is asked for again.
+    Results are kept in ``answered_path`` after every ``at_once`` queries; a
+    later run with the same folder sends only queries that have no result yet.
     """
     located = geocode.location_queries(locations)
     queries = located.select(F.col("geocode_query").alias("query"))
-    results = answer_queries(queries, service, answered_path or f"{out_dir}/answered_queries", slices)
-    out = geocode.attach_results(located, results).select(
-        "line_no", "education_sector", "full_address", "postcode_vest", "geocode_query", "latitude", "longitude")
+    results = geocode.answer_queries(queries, service, answered_path or f"{out_dir}/answered_queries", at_once)
+    out = geocode.attach_results(located, results).select(*GEOCODED_COLUMNS)
     out = S.write_parquet(out, f"{out_dir}/geocoded_locations", partition_by=["education_sector"])
-    out = out.select("line_no", "education_sector", "full_address", "postcode_vest", "geocode_query",
-                     "latitude", "longitude")
+    out = out.select(*GEOCODED_COLUMNS)
     points = out.select("education_sector", "latitude")
     coverage = S.write_parquet(profile.geocode_coverage(points), f"{out_dir}/geocode_coverage")
     return Geocoded(out, coverage)
@@ -185,22 +181,27 @@ def geocoded_lookup(geocoded: DataFrame) -> DataFrame:
     return matching.coordinate_lookup(g)
 
 
+def map_points(locations: DataFrame, book: DataFrame, coordinates: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Every sector location with lifetime fields and its coordinates, if any."""
+    life = lifetime.lifetime_fields(locations, book, as_of)
+    return life.join(coordinates.select("line_no", *COORDINATE_COLUMNS), "line_no", "left").select(*REFINED_COLUMNS)
+
+
 def refine(locations: DataFrame, book: DataFrame, lookup: DataFrame | None, as_of: _dt.date) -> DataFrame:
     """Map points: every sector location with lifetime fields and matched coordinates."""
-    life = lifetime.lifetime_fields(locations, book, as_of)
-    coords = matching.attach_coordinates(locations, lookup)
-    return life.join(coords.select("line_no", "latitude", "longitude"), "line_no", "left").select(*REFINED_COLUMNS)
+    return map_points(locations, book, matching.attach_coordinates(locations, lookup), as_of)
 
 
-def for_each_sector(work: Callable[[str], str]) -> dict[str, str]:
+def for_each_sector(work: Callable[[str], Result], at_once: int = 1) -> dict[str, Result]:
     """Do the work of every sector, whatever fails in another one; failures are raised together at the end."""
     done, errors = {}, []
-    for sector in SECTORS:
-        try:
-            done[sector] = work(sector)
-        except Exception as error:
-            log.exception("sector %s failed", sector)
-            errors.append(error)
+    with ThreadPoolExecutor(at_once) as pool:
+        for sector, result in [(s, pool.submit(work, s)) for s in SECTORS]:
+            try:
+                done[sector] = result.result()
+            except Exception as error:
+                log.error("sector %s failed", sector, exc_info=error)
+                errors.append(error)
     if errors:
         raise ExceptionGroup(f"some sectors failed; finished: {', '.join(done) or 'none'}", errors)
     return done
@@ -257,21 +258,65 @@ def audit_register(spark: SparkSession, register_path: str, book: DataFrame, out
 
 @dataclass
 class MapPoints:
-    clean: CleanOrganizations
-    sectors: SectorTables
-    geocoded: Geocoded
-    refined: Refined
+    """The stage tables of a whole run; points, and what was exported, per sector."""
+
+    clean: Stage
+    sectors: Stage
+    points: dict[str, Stage]
+    exports: dict[str, Stage]
+
+    def all_points(self) -> DataFrame:
+        first, *more = (s.table for s in self.points.values())
+        for table in more:
+            first = first.unionByName(table)
+        return first
 
 
-def register_to_map_points(spark: SparkSession, register_path: str, book: DataFrame, service,
+def register_to_map_points(spark: SparkSession, register_path: str, book_path: str, service,
                            out_dir: str, as_of: _dt.date, answered_path: str | None = None) -> MapPoints:
     """The whole chain from raw register to map points, writing every stage table and report.
 
-    The matching lookup is this run's own geocoding output.
+    A location's coordinates are those of its standardised address in this
+    run's own geocoding results.  Every sector is geocoded, refined and exported
+    on its own, so a failure in one leaves the others finished; it is raised at
+    the end.  Started again in the same folder, a run repeats no finished stage
+    and asks for no answered query.
     """
-    clean = clean_organizations(spark, register_path, book, f"{out_dir}/clean", as_of)
-    sectors = sector_locations(clean.clean, book, f"{out_dir}/sectors")
-    geo = geocode_locations(sectors.locations, service, f"{out_dir}/geocoded", answered_path)
-    refined = refine_locations(sectors.locations, book, geocoded_lookup(geo.locations),
-                               f"{out_dir}/refined", as_of)
-    return MapPoints(clean, sectors, geo, refined)
+    run, book = StagedRun(spark, out_dir), S.read_codebook(spark, book_path)
+    given = fingerprint(file_fingerprint(spark, register_path), file_fingerprint(spark, book_path), as_of)
+    answers = answered_path or f"{out_dir}/answered_queries"
+
+    clean = run.stage("clean_organizations", [given], lambda: cleaning.clean_organizations(S.read_register(spark, register_path), book, as_of))
+    run.stage("unknown_codes", [clean], lambda: clean.table.where("education_sector = ''").groupBy("code_soort").agg(F.count("*").alias("rows")))
+    run.stage("organization_summary", [clean], lambda: reports.organization_summary(clean.table))
+    sectors = run.stage("sector_locations", [clean], lambda: dedupe.sector_locations(clean.table, book), ["education_sector"])
+    locations = sectors.table.select(*dedupe.SECTOR_LOCATION_COLUMNS)
+    run.stage("duplicates_removed", [sectors], lambda: dedupe.rows_removed(clean.table, book, locations))
+    run.stage("sector_summary", [sectors], lambda: reports.sector_summary(locations))
+
+    one_asks = threading.Lock()  # sectors share addresses, whose queries are sent once
+
+    def geocoded(rows: DataFrame) -> DataFrame:
+        located = geocode.location_queries(rows)
+        with one_asks:
+            results = geocode.answer_queries(located.select(F.col("geocode_query").alias("query")), service, answers)
+        return geocode.attach_results(located, results).select(*GEOCODED_COLUMNS)
+
+    def publish(sector: str) -> tuple[Stage, Stage]:
+        rows = locations.where(F.col("education_sector") == sector)
+        if sector == matching.PRIMARY:
+            made_from, coordinates = [sectors], matching.attach_coordinates(rows, None)
+        else:
+            found = run.stage(f"geocoded_locations/{sector}", [sectors], lambda: geocoded(rows))
+            run.stage(f"geocode_coverage/{sector}", [found], lambda: profile.geocode_coverage(found.table))
+            # Every location finds its own address, so no similar one is ever needed.
+            made_from, coordinates = [found], matching.match_exact(rows, geocoded_lookup(found.table))
+        points = run.stage(f"map_points/{sector}", made_from, lambda: map_points(rows, book, coordinates, as_of))
+        run.stage(f"refined_summary/{sector}", [points], lambda: reports.refined_summary(points.table))
+        columns = EXPORT_COLUMNS + ([] if sector == matching.PRIMARY else COORDINATE_COLUMNS)
+        export = run.stage(f"exports/{sector}", [points], lambda: points.table.select(*columns), write=S.write_csv,
+                           read=lambda path: read_export(spark, path, sector != matching.PRIMARY))
+        return points, export
+
+    done = for_each_sector(publish, at_once=len(SECTORS))
+    return MapPoints(clean, sectors, {s: d[0] for s, d in done.items()}, {s: d[1] for s, d in done.items()})

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from schoolgrid.operators import geocode, lifetime, matching
 from schoolgrid.plans import jobs
-from schoolgrid.session import Folder, materialize
+from schoolgrid.session import materialize
 from schoolgrid.sources import tables as S
 from schoolgrid.streaming import changes as CH
 
@@ -35,7 +35,7 @@ def _coordinates(rows: DataFrame, lookup: DataFrame, service, answered_path: str
     matches = materialize(matching.match_cascade(rows, lookup))
     known = F.col("match_method").isNotNull()
     unknown = geocode.location_queries(rows.join(matches.where(~known), "line_no", "left_semi"))
-    answers = jobs.answer_queries(unknown.select(F.col("geocode_query").alias("query")), service, answered_path)
+    answers = geocode.answer_queries(unknown.select(F.col("geocode_query").alias("query")), service, answered_path)
     place = ["line_no", "latitude", "longitude"]
     return matches.where(known).select(*place).unionByName(geocode.attach_results(unknown, answers).select(*place))
 
@@ -52,7 +52,7 @@ def refresh_map_points(locations: DataFrame, changes: DataFrame, book: DataFrame
     """
     spark = changes.sparkSession
     store = CH.SectorStore(spark, f"{out_dir}/sector_tables")
-    if not Folder(spark, store.path).has("_SUCCESS"):
+    if not store.versions():
         store.initialize(locations)
     CH.upsert_changes(store, changes, book, as_of, CH.FeedFolders(f"{out_dir}/feed"), batch_id=0)
     kind = (F.when(F.col("is_new_key"), "new").when(F.col("change_id").isNotNull(), "replaced").otherwise("unchanged"))

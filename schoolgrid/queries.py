@@ -27,10 +27,10 @@ from schoolgrid.operators import (
     cleaning, coordinate_audit, dedupe, fuzzy, geocode, histories, lifetime, matching, places, profile, reports,
 )
 from schoolgrid.operators.nearest import nearest
-from schoolgrid.plans import jobs, refresh
+from schoolgrid.plans import jobs, refresh, snapshots
 from schoolgrid.session import materialize, run_folder
 from schoolgrid.sources import tables as S
-from schoolgrid.streaming import changes
+from schoolgrid.streaming import audit, changes
 
 AS_OF = _dt.date(2025, 1, 21)
 
@@ -543,14 +543,26 @@ def institutions_without_locations(spark, data_dir):
     return profile.institutions_without_locations(t.register(), t.book())
 
 
-def register_to_map_points(spark, data_dir):
-    """The whole chain from raw register to map points, geocoding through the recorded service."""
+def register_to_map_points(spark, data_dir, job_dir=None):
+    """The whole chain from raw register to map points, geocoding through the recorded service.
+
+    Run again with the same job_dir, the job repeats no finished stage.
+    """
+    t = Inputs(spark, data_dir)
+    result = jobs.register_to_map_points(spark, t.path("org_register"), t.path("soort_codes"), geocode.RecordedService(t.replies()),
+                                         job_dir or run_folder(spark, "register_to_map_points"), AS_OF)
+    return result.all_points()
+
+
+def yearly_map_points(spark, data_dir, job_dir=None):
+    """The map as the register described it at the end of each year from 2012 to 2022.
+
+    Run again with the same job_dir, the job repeats no finished stage.
+    """
     t = Inputs(spark, data_dir)
-    out = run_folder(spark, "register_to_map_points")
-    result = jobs.register_to_map_points(spark, t.path("org_register"), t.book(),
-                                         geocode.RecordedService(t.replies()), out, AS_OF,
-                                         answered_path=f"{out}/answered_queries")
-    return result.refined.points
+    days = [_dt.date(year, 12, 31) for year in range(2012, 2023)]
+    return snapshots.snapshot_map_points(spark, t.path("org_register"), t.path("soort_codes"), geocode.RecordedService(t.replies()),
+                                         job_dir or run_folder(spark, "yearly_map_points"), days)
 
 
 # Change feed ---------------------------------------------------------------------
@@ -568,6 +580,16 @@ def ingest_register_changes(spark, data_dir):
     return folders.accepted(spark)
 
 
+def incremental_register_audit(spark, data_dir):
+    """The register audit and the sector counts, kept current while the change feed streams in."""
+    t = Inputs(spark, data_dir)
+    out = run_folder(spark, "incremental_register_audit")
+    kept = audit.RegisterAudit(spark, f"{out}/audit", _store(spark, t, out), t.book(), AS_OF)
+    kept.initialize(t.register())
+    audit.stream_audit(spark, _feed(t), kept, f"{out}/feed", f"{out}/checkpoint")
+    return kept.report()
+
+
 def late_changes(spark, data_dir):
     """Changes whose extract time is earlier than that of a change delivered before them."""
     return changes.flag_late_changes(Inputs(spark, data_dir).changes())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -86,6 +87,33 @@ class Folder:
         """Leave an empty file of this name."""
         self._fs.create(self._path(self._root, name), True).close()
 
+    def write(self, name: str, text: str) -> None:
+        """Leave a file with this text, which appears under its name only when it is whole; none may be there yet."""
+        partial, whole = (self._path(self._root, n) for n in (f"_{uuid.uuid4().hex}", name))
+        stream = self._fs.create(partial, False)
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+        if self._fs.exists(whole) or not self._fs.rename(partial, whole):
+            raise FileExistsError(str(whole))
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._fs.open(self._path(self._root, name))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def fingerprint(self) -> str:
+        """Names, sizes and times of change of all files in it, as one digest; other content gives another one."""
+        files, found = self._fs.listFiles(self._root, True), []
+        while files.hasNext():
+            file = files.next()
+            found.append((str(file.getPath()), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+
     def children(self) -> list[str]:
         """Paths of what lies in the folder; none if it does not exist."""
         return [str(f.getPath()) for f in self._fs.listStatus(self._root)] if self._fs.exists(self._root) else []

@@ -86,7 +86,8 @@ def _names(schema: T.StructType) -> list[str]:
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parquet with a declared schema; only the declared columns are read, and all of them must be there."""
-    missing = [c for c in _names(schema) if c not in spark.read.parquet(path).columns]
+    there = spark.read.parquet(path).columns
+    missing = [c for c in _names(schema) if c not in there]
     if missing:
         raise ValueError(f"{path} lacks required columns {missing}")
     return spark.read.schema(schema).parquet(path).select(*_names(schema))

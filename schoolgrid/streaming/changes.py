@@ -6,22 +6,21 @@ A change can be delivered twice (identical rows) and can arrive late (its
 extract time is earlier than that of changes delivered before it).
 
 Ingest.  The feed is read with Structured Streaming and a declared schema.
-Repeated deliveries are dropped with keyed streaming state (``change_id``),
-which lives in the query's checkpoint.  Each micro-batch is split in
+Repeated deliveries are dropped with streaming state that holds ranges of the
+ids seen (``change_id``) and lives in the query's checkpoint.  Each micro-batch is split in
 ``foreachBatch`` into accepted changes, appended to the register table, and
 quarantined ones (with a reason).  Both go to one folder per batch id with
 overwrite, so a replayed batch replaces its own output and every change lands
 exactly once.  Late changes
 are not dropped: no watermark is used, since lateness must not lose data.
 
-Sector tables.  The latest-record-per-address tables are stored as Parquet
-partitioned by sector and by a hash bucket of the address key.  A batch of
-changes is cleaned like the register, reduced to its best row per key, and
-merged only into the buckets it touches: the touched buckets are read, the
-batch rows are added, the recency order picks one row per key again, and the
-result replaces exactly those buckets (dynamic partition overwrite).  The
-result is written to a folder of its own first: if the job stops while buckets
-are being replaced, the next merge puts them in place from there.  The
+Sector tables.  The latest-record-per-address tables are stored as runs: the
+initial tables, and for each batch of changes its best row per key.  A merge
+writes only the rows of its batch, cleaned like the register, and readers pick
+one row per key over all runs in the recency order.  A small file lists the
+runs that make up a version of the tables, so readers see whole merges only and
+a merge that stops halfway leaves no trace.  Small runs are joined into larger
+ones as they add up, so every row is written again a few times at most.  The
 order is a total order with changes after register rows and then by
 change_id, so merging is associative and idempotent: batch boundaries,
 arrival order and replays do not change the final tables.
@@ -30,9 +29,14 @@ arrival order and replays do not change the final tables.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
+import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +53,8 @@ REASON_BAD_OPENING_DATE = "invalid opening date"
 # Most id blocks used when computing "largest extract time before this change".
 MAX_PREFIX_BLOCKS = 1 << 16
 
-STORE_BUCKETS = 16
+# Lanes that the ids of the feed are dealt to; each remembers its own ids.
+LANES = 16
 
 
 def rejection_reason() -> Column:
@@ -74,6 +79,41 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
+def add_ids(starts: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of whole numbers (both ends included, in order) with further ids; ranges that touch become one."""
+    starts, ends = np.r_[starts, ids], np.r_[ends, ids]
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    first = np.r_[True, starts[1:] > reach[:-1] + 1][:len(starts)]
+    return starts[first], reach[np.r_[np.flatnonzero(first)[1:] - 1, len(starts) - 1]] if len(starts) else reach
+
+
+def _first_deliveries(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of one lane that were not delivered before; the state holds the ranges of ids seen."""
+    starts, ends = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+    for frame in frames:
+        frame = frame.drop_duplicates("change_id")
+        ids = frame["change_id"].to_numpy() // LANES
+        place = np.searchsorted(starts, ids, "right") - 1
+        new = (place < 0) | (ids > ends[place]) if len(starts) else np.ones(len(ids), bool)
+        yield frame[new].drop(columns="lane")
+        starts, ends = add_ids(starts, ends, ids[new])
+    state.update((starts.tolist(), ends.tolist()))
+
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Drop repeated deliveries from an endless feed, however late they come.
+
+    Ids are handed out in order, so those seen make up a few ranges, and the
+    state grows with the gaps between them and not with the feed.
+    """
+    # Times travel as numbers, which no time zone can change on the way.
+    sent = feed.withColumn("extract_ts", F.unix_micros("extract_ts"))
+    new = sent.withColumn("lane", F.pmod("change_id", F.lit(LANES))).groupBy("lane").applyInPandasWithState(
+        _first_deliveries, sent.schema, "starts array<long>, ends array<long>", "append", "NoTimeout")
+    return new.withColumn("extract_ts", F.timestamp_micros("extract_ts"))
+
+
 @dataclass
 class FeedFolders:
     """Where an ingest run writes: accepted changes and quarantined ones, one folder per batch.
@@ -128,15 +168,15 @@ def run_stream(stream: DataFrame, handle_batch, checkpoint: str) -> None:
 
 
 def ingest_changes(spark: SparkSession, source: str, root: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> FeedFolders:
-    """Stream the feed into accepted and quarantined change tables."""
-    folders = FeedFolders(root)
+                   max_files_per_trigger: int | None = None, register: str | None = None) -> FeedFolders:
+    """Stream the feed into accepted and quarantined change tables; accepted changes join an existing register, if given."""
+    folders = FeedFolders(root, register)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _, marked = folders.write_batch(batch, batch_id)
         marked.unpersist()
 
-    run_stream(distinct_changes(read_feed(spark, source, max_files_per_trigger)), handle, checkpoint)
+    run_stream(first_deliveries(read_feed(spark, source, max_files_per_trigger)), handle, checkpoint)
     return folders
 
 
@@ -183,6 +223,9 @@ def daily_change_counts(changes: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 STORE_COLUMNS = dedupe.SECTOR_LOCATION_COLUMNS + ["change_id"]
+_KINDS = {"line_no": T.LongType(), "change_id": T.LongType(), "dt_in_bedrijf": T.DateType(), "dt_uit_bedrijf": T.DateType(),
+          "is_active": T.BooleanType(), "is_new_key": T.BooleanType()}
+STORE_SCHEMA = T.StructType([T.StructField(c, _KINDS.get(c, T.StringType())) for c in [*STORE_COLUMNS, "is_new_key"]])
 
 
 def change_locations(accepted: DataFrame, book: DataFrame, as_of: _dt.date) -> DataFrame:
@@ -193,89 +236,106 @@ def change_locations(accepted: DataFrame, book: DataFrame, as_of: _dt.date) -> D
 
 
 class SectorStore:
-    """Latest-record-per-address tables kept up to date by keyed merges.
-
-    Stored at ``path``, partitioned by education_sector and a hash bucket of
-    (full_address, postcode_cleaned).  ``is_new_key`` marks keys that the
-    changes added (not present in the initial register tables).  ``buckets``
-    sets how finely a merge picks what it rewrites, not how many tasks write:
-    Spark splits large buckets and combines small ones.  Beside the tables,
-    ``<path>.merges`` keeps the outcome of each merge; those marked _APPLIED
-    are no longer needed and can be deleted by the table's owner.
+    """Latest-record-per-address tables kept up to date by keyed merges, for one writer and any number of readers.
+
+    ``path`` holds the runs, partitioned by education_sector, and under
+    ``versions`` one file per version with the runs it is made of.
+    ``is_new_key`` marks keys that the changes added (not present in the
+    initial tables).  Runs that no version in use lists can be deleted by the
+    tables' owner.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = STORE_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
+        self._versions = Folder(spark, f"{path}/versions")
+
+    def versions(self) -> list[int]:
+        """All versions, oldest first; none before the tables are initialized."""
+        names = [p.rsplit("/", 1)[-1] for p in self._versions.children()]
+        return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith(("_", ".")))
+
+    def _content(self, version: int) -> dict:
+        return json.loads(self._versions.read(f"{version:09}.json"))
+
+    def _publish(self, version: int, runs: list[dict], batch_id: int | None = None, batch: str | None = None) -> None:
+        content = {"runs": runs, "batch_id": batch_id, "batch": batch}
+        self._versions.write(f"{version:09}.json", json.dumps(content))
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("full_address", "postcode_cleaned"), F.lit(self.buckets)).cast("int")
+    def _write(self, rows: DataFrame) -> dict:
+        """Write a run; it belongs to no version yet."""
+        name = uuid.uuid4().hex
+        rows.write.partitionBy("education_sector").parquet(f"{self.path}/{name}")
+        return {"name": name, "rows": self._run(name).count()}
+
+    def _run(self, name: str) -> DataFrame:
+        return self.spark.read.schema(STORE_SCHEMA).parquet(f"{self.path}/{name}").select(*STORE_SCHEMA.names)
+
+    def _rows(self, runs: list[dict]) -> DataFrame:
+        return functools.reduce(DataFrame.unionByName, (self._run(r["name"]) for r in runs))
 
     def initialize(self, locations: DataFrame) -> None:
         """Store initial sector tables (register rows, no change id)."""
-        rows = locations.withColumn("change_id", F.lit(None).cast("long"))
-        rows = rows.select(*STORE_COLUMNS).withColumns({"is_new_key": F.lit(False), "bucket": self._bucket()})
-        self._write(rows, "static")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        """Write rows clustered by bucket, in tasks of even size."""
-        (rows.hint("rebalance", "education_sector", "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", overwrite_mode)
-         .partitionBy("education_sector", "bucket").parquet(self.path))
-
-    def _apply(self, merge: str, schema: T.StructType) -> None:
-        """Replace the buckets that a written merge holds."""
-        self._write(self.spark.read.schema(schema).parquet(merge), "dynamic")
-        Folder(self.spark, merge).mark("_APPLIED")
-
-    def recover(self) -> None:
-        """Put the buckets of an interrupted merge in place; without one this does nothing.
-
-        Every merge begins with it.  Call it before reading tables whose last
-        merge was interrupted.
-        """
-        for merge in Folder(self.spark, f"{self.path}.merges").children():
-            folder = Folder(self.spark, merge)
-            if folder.has("_SUCCESS") and not folder.has("_APPLIED"):
-                self._apply(merge, self.spark.read.parquet(merge).schema)
+        rows = locations.withColumns({"change_id": F.lit(None).cast("long"), "is_new_key": F.lit(False)})
+        self._publish(0, [self._write(rows.select(*STORE_SCHEMA.names))])
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of the given keys, with is_new_key; an older version shows the tables as they were."""
+        runs = self._content(self.versions()[-1] if version is None else version)["runs"]
+        rows = self._rows(runs)
+        if keys is not None:
+            rows = rows.join(keys, dedupe.ADDRESS_KEY, "left_semi")
+        return _latest_of_runs(rows) if len(runs) > 1 else rows
 
     def table(self) -> DataFrame:
         """The current sector tables, without storage columns."""
         return self.read().select(*STORE_COLUMNS)
 
-    def merge(self, candidates: DataFrame) -> DataFrame:
-        """Merge rows of changes into the stored tables; returns the rewritten buckets.
+    def merge(self, candidates: DataFrame, batch_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Merge rows of changes into the tables; returns the rows of the keys they touch, before and after.
 
         A key not stored before is inserted; a stored row is replaced only
         when a change ranks before it.  Merging the same rows again changes
-        nothing.
+        nothing, and a batch_id that the last merge had is known to be the same batch.
         """
-        self.recover()
-        cand = materialize(dedupe.keep_latest(candidates.select(*STORE_COLUMNS)).withColumn("bucket", self._bucket()))
-        # At most one row per sector comes back, with its bucket numbers; as literals they prune the scan.
-        touched = cand.groupBy("education_sector").agg(F.collect_set("bucket").alias("buckets")).collect()
-        in_touched = F.lit(False)
-        for t in touched:
-            in_touched |= (F.col("education_sector") == t["education_sector"]) & F.col("bucket").isin(t["buckets"])
-        stored = self.read().where(in_touched)
-        if touched:
-            known = stored.select(*dedupe.ADDRESS_KEY, F.col("is_new_key").alias("_known_new"))
-            cand = (cand.join(known, dedupe.ADDRESS_KEY, "left")
-                    .withColumn("is_new_key", F.coalesce("_known_new", F.lit(True))).drop("_known_new"))
-            merged = dedupe.keep_latest(stored.unionByName(cand.select(*stored.columns)))
-            merge = f"{self.path}.merges/{uuid.uuid4().hex}"
-            merged.write.parquet(merge)
-            self._apply(merge, merged.schema)
-        return self.read().where(in_touched)
+        before = self.versions()[-1]
+        last = self._content(before)
+        if batch_id is not None and last["batch_id"] == batch_id:
+            touched, before = self._run(last["batch"]), before - 1
+        else:
+            rows = dedupe.keep_latest(candidates.select(*STORE_COLUMNS)).withColumn("is_new_key", F.lit(None).cast("boolean"))
+            new = self._write(rows)
+            touched = self._run(new["name"])
+            self._publish(before + 1, self._joined([*last["runs"], new]), batch_id, new["name"])
+        keys = touched.select(*dedupe.ADDRESS_KEY)
+        return self.read(before, keys), self.read(before + 1, keys)
+
+    def _joined(self, runs: list[dict]) -> list[dict]:
+        """Join the newest runs with those before them that are not much larger."""
+        *older, new = runs
+        together = [new]
+        while older and older[-1]["rows"] <= 2 * sum(r["rows"] for r in together):
+            together.insert(0, older.pop())
+        if len(together) == 1:
+            return runs
+        rows = _latest_of_runs(self._rows(together))
+        if older:  # only the oldest run tells which keys are new
+            rows = rows.withColumn("is_new_key", F.lit(None).cast("boolean"))
+        return [*older, self._write(rows)]
+
+
+def _latest_of_runs(rows: DataFrame) -> DataFrame:
+    """One row per key; a key is new unless some run knows that it isn't."""
+    of_key = Window.partitionBy(*dedupe.ADDRESS_KEY)
+    known = rows.withColumn("is_new_key", F.min(F.coalesce("is_new_key", F.lit(True))).over(of_key))
+    return dedupe.keep_latest(known)
 
 
 def upsert_changes(store: SectorStore, changes: DataFrame, book: DataFrame, as_of: _dt.date,
                    folders: FeedFolders | None = None, batch_id: int | None = None) -> DataFrame:
-    """Merge one batch of raw changes into the store; rejected changes go to quarantine.
+    """Merge one batch of raw changes into the store; returns the rows of the keys it touches.
+
+    Rejected changes go to quarantine.
 
     With folders the batch needs an id of its own: writing an id again replaces
     what that batch left there.
@@ -287,7 +347,7 @@ def upsert_changes(store: SectorStore, changes: DataFrame, book: DataFrame, as_o
         accepted, marked = folders.write_batch(distinct, batch_id)
     else:
         accepted, marked = distinct.where(rejection_reason().isNull()), None
-    merged = store.merge(change_locations(accepted, book, as_of))
+    _, merged = store.merge(change_locations(accepted, book, as_of))
     if marked is not None:
         marked.unpersist()
     return merged
@@ -299,7 +359,7 @@ def stream_sector_updates(spark: SparkSession, source: str, store: SectorStore,
     """Keep the stored sector tables current as the feed streams in.
 
     ``geocoder``, when given, is a :class:`NewAddressGeocoder` called with
-    the buckets each batch rewrote.
+    the rows of the keys that each batch touched.
     """
     folders = FeedFolders(root)
     book = bounded_broadcast(book)
@@ -307,17 +367,17 @@ def stream_sector_updates(spark: SparkSession, source: str, store: SectorStore,
     def handle(batch: DataFrame, batch_id: int) -> None:
         merged = upsert_changes(store, batch, book, as_of, folders, batch_id)
         if geocoder is not None:
-            geocoder.geocode(merged, batch_id)
+            geocoder.geocode(merged)
 
-    run_stream(distinct_changes(read_feed(spark, source, max_files_per_trigger)), handle, checkpoint)
+    run_stream(first_deliveries(read_feed(spark, source, max_files_per_trigger)), handle, checkpoint)
     return folders
 
 
 class NewAddressGeocoder:
     """Geocodes the non-primary addresses that changes add, each new distinct query once.
 
-    Answers are kept per batch in ``answered_path``; queries found there are
-    never sent again, also after a restart.
+    Answers are kept in ``answered_path``; queries found there are never sent
+    again, also after a restart.
     """
 
     def __init__(self, spark: SparkSession, service, answered_path: str):
@@ -329,12 +389,11 @@ class NewAddressGeocoder:
         """Answers kept so far, those of an interrupted run of the same batch included."""
         return geocode.read_results(self.spark, self.answered_path)
 
-    def geocode(self, merged: DataFrame, batch_id: int) -> None:
+    def geocode(self, merged: DataFrame) -> None:
         new = merged.where(F.col("is_new_key"))
         queries = geocode.location_queries(new).select(F.col("geocode_query").alias("query"))
-        results = geocode.geocode_queries(queries, self.service, self.answered())
         # Earlier answers stay, also those of an interrupted run of this batch: none is asked for twice.
-        results.write.mode("append").parquet(f"{self.answered_path}/batch_id={batch_id}")
+        geocode.answer_queries(queries, self.service, self.answered_path)
 
     def results(self, store: SectorStore) -> DataFrame:
         """Geocoded new keys of the final tables."""

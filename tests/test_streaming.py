@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
-import re
+import random
 import shutil
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from schoolgrid.operators import dedupe, geocode
+from schoolgrid.operators import dedupe, geocode, reports
 from schoolgrid.queries import Inputs
 from schoolgrid.sources.tables import read_register
 from schoolgrid.streaming import changes as CH
+from schoolgrid.streaming.audit import RegisterAudit, stream_audit
 
 AS_OF = dt.date(2025, 1, 21)
 
@@ -82,7 +85,7 @@ def test_streamed_tables_equal_recomputation(spark, small_dir, scratch):
     t = Inputs(spark, small_dir)
     paths = split_feed(spark, small_dir, os.path.join(scratch, "parts"))
     feed = os.path.join(scratch, "feed")
-    store = CH.SectorStore(spark, os.path.join(scratch, "store"), buckets=4)
+    store = CH.SectorStore(spark, os.path.join(scratch, "store"))
     store.initialize(t.locations())
     geocoder = CH.NewAddressGeocoder(spark, geocode.RecordedService(t.replies()), os.path.join(scratch, "answered"))
     deliver(paths, feed, 1)
@@ -100,7 +103,7 @@ def test_streamed_tables_equal_recomputation(spark, small_dir, scratch):
 
 def test_batch_upsert_is_idempotent(spark, small_dir, scratch):
     t = Inputs(spark, small_dir)
-    store = CH.SectorStore(spark, os.path.join(scratch, "store"), buckets=4)
+    store = CH.SectorStore(spark, os.path.join(scratch, "store"))
     store.initialize(t.locations())
     CH.upsert_changes(store, t.changes(), t.book(), AS_OF)
     first = rows(store.table())
@@ -108,33 +111,90 @@ def test_batch_upsert_is_idempotent(spark, small_dir, scratch):
     assert rows(store.table()) == first == rows(expected_tables(spark, small_dir))
 
 
-def test_a_merge_stopped_while_it_replaces_buckets_is_finished_by_the_next_run(spark, small_dir, scratch, monkeypatch):
+def test_a_merge_that_stops_halfway_leaves_no_trace(spark, small_dir, scratch, monkeypatch):
     t = Inputs(spark, small_dir)
-    path = os.path.join(scratch, "store")
-    store = CH.SectorStore(spark, path, buckets=4)
+    store = CH.SectorStore(spark, scratch)
     store.initialize(t.locations())
+    before = rows(store.table())
 
-    def stop_halfway(rows, mode):
-        shutil.rmtree(os.path.join(path, "education_sector=secondary"))
+    def stop(*args):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(store, "_write", stop_halfway)
+    monkeypatch.setattr(store, "_publish", stop)
     with pytest.raises(RuntimeError, match="stopped"):
         CH.upsert_changes(store, t.changes(), t.book(), AS_OF)
-    again = CH.SectorStore(spark, path, buckets=4)
+    again = CH.SectorStore(spark, scratch)
+    assert rows(again.table()) == before
     CH.upsert_changes(again, t.changes(), t.book(), AS_OF)
     assert rows(again.table()) == rows(expected_tables(spark, small_dir))
+    assert rows(again.read(0)) == before  # readers of the older version keep what they had
 
 
-def test_a_merge_reads_only_the_buckets_it_touches(spark, small_dir, scratch):
+def test_a_merge_writes_as_much_as_its_batch(spark, mid_dir, scratch):
+    t = Inputs(spark, mid_dir)
+    store = CH.SectorStore(spark, scratch)
+    store.initialize(t.locations())
+    changes = CH.change_locations(t.changes().where(CH.rejection_reason().isNull()), t.book(), AS_OF)
+    size = lambda: sum(os.path.getsize(p) for p in glob.glob(f"{scratch}/**/*.parquet", recursive=True))
+    stored, written = size(), []
+    for k in range(6):
+        before = size()
+        _, touched = store.merge(changes.where(F.col("change_id") % 40 == k))
+        written.append((size() - before) / stored)
+        assert touched.count() == changes.where(F.col("change_id") % 40 == k).select(*dedupe.ADDRESS_KEY).distinct().count()
+    assert max(written) < 0.3 and len(store._content(store.versions()[-1])["runs"]) < 6
+    store.merge(changes)
+    assert rows(store.table()) == rows(expected_tables(spark, mid_dir))
+    assert store.merge(changes.limit(0))[1].count() == 0
+
+
+def test_ranges_hold_the_ids_seen():
+    draw, seen = random.Random(1), set()
+    starts = ends = np.array([], np.int64)
+    for _ in range(50):
+        new = np.array(sorted({draw.randrange(300) for _ in range(draw.randrange(12))} - seen), np.int64)
+        seen |= set(new.tolist())
+        starts, ends = CH.add_ids(starts, ends, new)
+        assert [i for a, b in zip(starts, ends) for i in range(a, b + 1)] == sorted(seen)
+        assert (starts[1:] > ends[:-1] + 1).all()
+
+
+def test_repeated_deliveries_are_dropped_over_many_batches_with_a_small_state(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    make = lambda ids: spark.createDataFrame([(i, dt.datetime(2020, 10, 25, 0, 30) + dt.timedelta(minutes=i), *["x"] * 16) for i in ids], CH.CHANGES_SCHEMA)
+    for ids in (range(0, 400), range(200, 600), [*range(600, 900), 3, 700], range(0, 900)):
+        make(ids).coalesce(1).write.mode("append").parquet(feed)
+    found = []
+    stream = CH.first_deliveries(CH.read_feed(spark, feed, 1))
+    CH.run_stream(stream, lambda batch, _: found.extend(batch.collect()), os.path.join(scratch, "ck"))
+    assert Counter(map(tuple, found)) == Counter(map(tuple, make(range(900)).collect()))
+    state = spark.read.format("statestore").load(os.path.join(scratch, "ck")).collect()
+    assert len(state) == CH.LANES and all(str(r).count("starts=") <= 1 for r in state)
+    assert all(len(r.value.groupState.starts) == 1 for r in state)
+
+
+def test_the_streamed_audit_equals_a_recount_after_every_batch(spark, small_dir, scratch):
     t = Inputs(spark, small_dir)
-    store = CH.SectorStore(spark, os.path.join(scratch, "store"), buckets=16)
+    paths, feed = split_feed(spark, small_dir, os.path.join(scratch, "parts")), os.path.join(scratch, "feed")
+    store = CH.SectorStore(spark, os.path.join(scratch, "store"))
     store.initialize(t.locations())
-    one = CH.change_locations(t.changes().where(CH.rejection_reason().isNull()), t.book(), AS_OF).limit(1)
-    rewritten = store.merge(one)
-    assert rewritten.select("education_sector", "bucket").distinct().count() == 1
-    assert re.search(r"PartitionFilters: \[[^]]", rewritten._jdf.queryExecution().toString())
-    assert store.merge(one.limit(0)).count() == 0
+    kept = RegisterAudit(spark, os.path.join(scratch, "audit"), store, t.book(), AS_OF)
+    kept.initialize(t.register())
+
+    def check(accepted):
+        register = t.register().unionByName(accepted.withColumn("line_no", F.lit(None).cast("long")).select(*t.register().columns))
+        want = reports.audit_register(register, t.book()).unionByName(reports.sector_summary(store.table()))
+        assert Counter(map(tuple, kept.report().collect())) == Counter(map(tuple, want.collect()))
+
+    for n in (1, 2, 3):
+        deliver(paths, feed, n)
+        folders = stream_audit(spark, feed, kept, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+        check(folders.accepted(spark))
+    assert rows(store.table()) == rows(expected_tables(spark, small_dir))
+    # The last batch again, as after a stop before it was committed.
+    last = spark.read.parquet(os.path.join(scratch, "out", "register", "batch_id=2"))
+    kept.add(last.drop("line_no"), 2)
+    check(folders.accepted(spark))
 
 
 def test_late_flags_against_a_running_maximum(spark, odd_dir):
