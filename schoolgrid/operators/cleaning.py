@@ -54,8 +54,8 @@ def clean_organizations(register: DataFrame, book: DataFrame, as_of: _dt.date |
 
 
 def clean_programmes(programmes: DataFrame, as_of: _dt.date | str,
-                     open_from: _dt.date = D.OPEN_END_FROM) -> DataFrame:
-    """Clean and classify every raw programme record; repeated rows stay repeated."""
+                     open_from: _dt.date = D.OPEN_END_FROM, keep: list[str] | None = None) -> DataFrame:
+    """Clean and classify every raw programme record; repeated rows stay repeated.  ``keep`` names columns to carry along."""
     out = programmes.withColumns({
         "education_sector": C.map_programme_sector("onderwijssector"),
         "begindatum": D.parse_dmy("begindatum"),
@@ -65,4 +65,4 @@ def clean_programmes(programmes: DataFrame, as_of: _dt.date | str,
         "is_active": ST.is_active("einddatum", as_of),
         "education_type": C.programme_type("education_sector", "soort_opleiding_mbo", "onderwijstype"),
     })
-    return out.select(*CLEAN_PROGRAMME_COLUMNS)
+    return out.select(*CLEAN_PROGRAMME_COLUMNS, *(keep or []))

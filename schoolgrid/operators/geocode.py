@@ -41,7 +41,7 @@ TERMINAL = ("ok", "error")
 PAUSE_AFTER = {"timeout": 1.0, "quota": 60.0}
 POLL_SECONDS = 0.5
 # Queries whose results are kept at a time: so many at most are asked for again after a stop.
-QUERIES_AT_ONCE = 5_000
+QUERIES_AT_ONCE = 20_000
 
 CALL_LOG_SCHEMA = T.StructType([
     T.StructField("query", T.StringType()), T.StructField("reply_id", T.LongType()),

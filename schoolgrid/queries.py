@@ -24,7 +24,8 @@ from schoolgrid.functions import text as TX
 from schoolgrid.functions.geo import in_country
 from schoolgrid.operators import classify as C
 from schoolgrid.operators import (
-    cleaning, coordinate_audit, dedupe, fuzzy, geocode, histories, lifetime, matching, places, profile, reports,
+    cleaning, closures, coordinate_audit, dedupe, estimates, fuzzy, geocode, histories, institutions, lifetime, matching, places,
+    profile, programmes, reports,
 )
 from schoolgrid.operators.nearest import nearest
 from schoolgrid.plans import jobs, refresh, snapshots
@@ -664,6 +665,29 @@ def yearly_location_changes(spark, data_dir):
     return histories.yearly_changes(location_histories(spark, data_dir), 2012, 2022)
 
 
+def closure_impact(spark, data_dir):
+    """Nearest location still in use for every school location that closed from 2012 to 2022."""
+    placed = closures.placed_histories(location_histories(spark, data_dir), Inputs(spark, data_dir).lookup())
+    return closures.closure_impact(placed, _dt.date(2012, 1, 1), _dt.date(2022, 12, 31))
+
+
+def institution_histories(spark, data_dir):
+    """Every institution's history, in which each day has a single register record."""
+    t = Inputs(spark, data_dir)
+    return institutions.institution_histories(t.register(), t.book())
+
+
+def institution_moves(spark, data_dir):
+    """When each institution moved to another address, and how far."""
+    t = Inputs(spark, data_dir)
+    return institutions.institution_moves(institution_histories(spark, data_dir), t.book(), t.lookup())
+
+
+def programme_catalogue(spark, data_dir):
+    """One row per programme code: its current version, first begin date and number of versions."""
+    return programmes.programme_catalogue(Inputs(spark, data_dir).programmes(), AS_OF)
+
+
 # Places and distances --------------------------------------------------------------
 
 def link_duplicate_locations(spark, data_dir):
@@ -676,6 +700,15 @@ def audit_geocoded_coordinates(spark, data_dir):
     return coordinate_audit.audit_coordinates(Inputs(spark, data_dir).geocoded())
 
 
+def complete_map_coordinates(spark, data_dir):
+    """Every sector location with coordinates, its own or estimated, written one table per sector."""
+    t = Inputs(spark, data_dir)
+    points = jobs.refine(t.shared_locations(), t.book(), t.shared_lookup(), AS_OF)
+    completed = estimates.complete_coordinates(points, t.geocoded())
+    written = S.write_parquet(completed, f"{run_folder(spark, 'complete_map_coordinates')}/map_points", ["education_sector"])
+    return written.select(*completed.columns)
+
+
 def nearest_onward_locations(spark, data_dir):
     """Nearest active vocational and higher location of every active secondary one on the map."""
     t = Inputs(spark, data_dir)
