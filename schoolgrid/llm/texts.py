@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolgrid.session import run_folder
+from schoolgrid.session import bounded_broadcast, run_folder
 
 # Text handled at a time, in bytes, so that a batch of long texts needs no more memory than one of short ones.
 SLICE_BYTES = 2_000_000
@@ -48,7 +48,7 @@ def distinct_sample(rows: DataFrame, most: int, group: str) -> DataFrame:
     drawn = F.xxhash64(*map(quoted, rows.columns))
     sizes = rows.select(group, drawn.alias("drawn")).distinct().groupBy(group).agg(F.count("*").alias("size"))
     step = F.ceil(F.col("size") * sizes.count() / F.lit(most))
-    picked = rows.join(sizes, group).where(F.pmod(drawn, step) == 0)
+    picked = rows.join(bounded_broadcast(sizes), group).where(F.pmod(drawn, step) == 0)
     return picked.select(rows.columns).distinct().orderBy(drawn).limit(most)
 
 
