@@ -28,7 +28,7 @@ LINEAR, QUADRATIC = 1.0, 1 / 12_000
 # Tokens packed together: about 2,000 sequences, of which at most one is left part-filled.
 WINDOW_TOKENS = 4_000_000
 # Text tokenized at a time, in bytes: strings that occur often in it are looked up once.
-TEXT_BYTES = 8_000_000
+TEXT_BYTES = 4_000_000
 
 PIECE_FIELDS = [("start", T.LongType()), ("length", T.LongType()), ("ids_crc32", T.LongType()),
                 ("doc_tokens", T.LongType()), ("sequence_id", T.LongType()), ("offset", T.LongType()),

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Strings that a Python worker remembers twice over: those in use, and those that were before.
-ENTRIES_KEPT = 700_000
+ENTRIES_KEPT = 250_000
 WORD_END = "</w>"
 # A full stop or comma that ends a run of signs, which is one word.
 END_OF_RUN = re.compile(r"[.,](?<=[^\w\s][.,]|_[.,]) ")
