@@ -5,8 +5,9 @@ geocoding service (address, postcode, city, province, country): it compares
 whole texts, their sorted words, their shared words and, when one text is much
 longer, the best stretch of the longer one.
 
-It runs per pair in Python, in an Arrow-batched pandas UDF, so it only ever
-sees the pairs that share a sector and a postcode, each pair of texts once.
+It runs per pair in Python, in an Arrow-batched pandas UDF.  The match sends it
+few pairs: lengths, shared words and shared letters bound the score of a pair in
+native code, which settles most pairs that share a sector and a postcode.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import matching
+from schoolgrid.session import materialize
 
 THRESHOLD = 85
 _LATIN_1 = re.compile("[\u0080-ÿ]")
@@ -97,6 +99,55 @@ def score_pairs(pairs: DataFrame, left: str = "left", right: str = "right") -> D
     return pairs.withColumn("score", weighted_score_udf(F.col(left), F.col(right)))
 
 
+def text_facts(address_key: Column) -> Column:
+    """What the bounds need of a standardised address: the text as it is compared, its different words, their length, its letters.
+
+    Repeated letters are numbered, so that sets of letters show how many two texts share.
+    """
+    text = TX.strip(F.regexp_replace(address_key, "[\u0080-\u00ff]", ""))
+    words = F.array_distinct(F.filter(F.split(text, " +"), lambda w: w != ""))
+    letter = lambda c, i: F.concat(c, F.size(F.filter(F.slice(F.split(text, ""), 1, i + 1), lambda other: other == c)).cast("string"))
+    return F.struct(text.alias("text"), words.alias("words"), F.char_length(F.array_join(words, " ")).alias("words_length"),
+                    F.transform(F.split(text, ""), letter).alias("letters"))
+
+
+def score_bounds(a: Column, b: Column) -> tuple[Column, Column]:
+    """The least and the highest weighted score that two texts with these facts can have.
+
+    Shared words, followed by the others, begin with the shared ones, so those
+    comparisons are known exactly.  No common subsequence is longer than the
+    letters in common, and only a text that lies in the other has a perfect stretch.
+    """
+    one, other = F.char_length(a["text"]), F.char_length(b["text"])
+    short, long = F.least(one, other), F.greatest(one, other)
+    whole = long / short < 1.5
+    weight = F.when(whole, 1.0).when(long / short > 8, 0.6).otherwise(0.9)
+    letters = F.size(F.array_intersect(a["letters"], b["letters"]))
+    inside = F.contains(a["text"], b["text"]) | F.contains(b["text"], a["text"])
+    shared = F.char_length(F.array_join(F.array_intersect(a["words"], b["words"]), " "))
+
+    as_written = F.rint(200 * letters / (one + other))
+    stretch = F.when(inside, 100.0).otherwise(F.least(F.rint(100 * letters / short), F.rint(100 * (short - 1) / short)))
+    in_order = F.when(whole, F.rint(200 * letters / F.least(one + other, a["words_length"] + b["words_length"]))).otherwise(F.rint(100 * letters / F.least(
+        short, a["words_length"], b["words_length"])))
+    known = F.when(shared == 0, 0.0).when(whole, F.greatest(*[F.rint(200 * shared / (shared + x["words_length"])) for x in (a, b)])).otherwise(100.0)
+    least = F.greatest(0.95 * weight * known, F.when(inside & ~whole, weight * 100.0).otherwise(0.0))
+    most = F.greatest(as_written, F.when(whole, as_written).otherwise(weight * stretch), 0.95 * weight * F.least(F.lit(100.0), in_order), least)
+    empty = short == 0
+    return F.when(empty, 0.0).otherwise(F.rint(least)), F.when(empty, 0.0).otherwise(F.rint(most))
+
+
+def undecided_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Best pair per text among those whose bounds settle the score, and the pairs that may still be better.
+
+    pairs: line_no, first_geo_id, least and most.
+    """
+    settled = pairs.where("least = most").withColumn("match_score", F.col("most"))
+    best = settled.groupBy("line_no").agg(F.max("match_score").alias("reached"))
+    open_ = pairs.where("least < most").join(best, "line_no", "left").where("reached IS NULL OR most >= reached")
+    return settled, open_
+
+
 def postcode_from_text(query: Column | str) -> Column:
     """The postcode of a query text (address, postcode, city, province, country), stripped; null when it has too few parts.
 
@@ -106,6 +157,15 @@ def postcode_from_text(query: Column | str) -> Column:
     return TX.strip(F.try_element_at(F.split(query, ","), F.lit(-4)))
 
 
+def bounded_pairs(texts: DataFrame, entries: DataFrame, threshold: int) -> DataFrame:
+    """The pairs within a sector and postcode whose score can reach the threshold, with its bounds."""
+    texts = materialize(texts.withColumn("facts", text_facts(F.col("address_key"))))
+    entries = materialize(entries.withColumn("entry_facts", text_facts(F.col("address_key"))))
+    least, most = score_bounds(F.col("facts"), F.col("entry_facts"))
+    pairs = matching.block_pairs(texts, entries).withColumns({"least": least, "most": most})
+    return materialize(pairs.where(F.col("most") >= threshold).drop("facts", "entry_facts"))
+
+
 def match_weighted(locations: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD,
                    text_col: str = "geocode_query", id_col: str = "geo_id") -> DataFrame:
     """Match non-primary locations against lookup entries that carry only a long query text.
@@ -127,7 +187,9 @@ def match_weighted(locations: DataFrame, lookup: DataFrame, threshold: int = THR
     keys = matching.location_keys(locations).withColumn("postcode_vest", TX.clean_postcode("postcode_vest"))
     texts = keys.select("education_sector", "postcode_vest", "address_key").distinct()
     text = F.struct("education_sector", "postcode_vest", "address_key")
-    scored = score_pairs(matching.block_pairs(texts.withColumn("line_no", text), entries), "address_key", "entry_key")
-    best = matching.best_per_location(scored.where(F.col("score") >= threshold)
-                                      .withColumn("match_score", F.col("score").cast("double")))
+    settled, open_ = undecided_pairs(bounded_pairs(texts.withColumn("line_no", text), entries, threshold))
+    scored = score_pairs(open_, "address_key", "entry_key").withColumn("match_score", F.col("score").cast("double"))
+    columns = ["line_no", "first_geo_id", *place, "match_score"]
+    best = matching.best_per_location(settled.select(*columns).unionByName(
+        scored.where(F.col("score") >= threshold).select(*columns)))
     return keys.select("line_no", text.alias("text")).join(best.withColumnRenamed("line_no", "text"), "text", "left").drop("text")

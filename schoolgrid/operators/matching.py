@@ -26,9 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolgrid.functions import text as TX
+from schoolgrid.session import materialize
 
 THRESHOLD = 85
 PRIMARY = "primary"
+# Thresholds tried in turn for the most similar entry.  Below the last one the segments would
+# be single letters, which nearly every entry has.
+FALLING = (THRESHOLD, 70)
 # Places over which the entries of one postcode are spread when all of them must be scored.
 BLOCK_PARTS = 16
 
@@ -193,27 +197,31 @@ def block_pairs(keys: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     entries = lookup.where((F.col("postcode") != "") & (F.col("address_key") != "")).select(
         "education_sector", F.col("postcode").alias("postcode_vest"), F.col("address_key").alias("entry_key"),
-        "first_geo_id", "latitude", "longitude", F.pmod(F.xxhash64("address_key"), F.lit(BLOCK_PARTS)).cast("int").alias("part"))
+        "first_geo_id", "latitude", "longitude", *[c for c in lookup.columns if c == "entry_facts"],
+        F.pmod(F.xxhash64("address_key"), F.lit(BLOCK_PARTS)).cast("int").alias("part"))
     spread = keys.where((F.col("postcode_vest") != "") & (F.col("address_key") != "")).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_PARTS - 1))))
     return spread.join(entries, ["education_sector", "postcode_vest", "part"])
 
 
-def best_candidate(locations: DataFrame, lookup: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Most similar entry in the same sector and postcode for every non-primary location, no threshold.
+def best_candidate(locations: DataFrame, lookup: DataFrame, thresholds: tuple[int, ...] = FALLING) -> DataFrame:
+    """Most similar entry in the same sector and postcode for every non-primary location, however low its score.
 
-    Locations with a candidate at or above ``threshold`` are resolved by the
-    segment filter, since any such candidate beats every candidate below it.
-    Only the rest are scored against their whole postcode block.
+    The segment filter runs at falling thresholds, each time only for locations
+    still without a candidate, since any candidate at a threshold beats every
+    one below it.  Only locations with nothing alike are scored against their
+    whole postcode block.
     """
     keys = location_keys(locations)
-    strong = fuzzy_best(keys, lookup, threshold)
-    rest = keys.join(strong.select("line_no"), "line_no", "left_anti")
+    rest, best = keys, None
+    for threshold in thresholds:
+        found = materialize(fuzzy_best(rest, lookup, threshold))
+        best = found if best is None else best.unionByName(found)
+        rest = materialize(rest.join(found.select("line_no"), "line_no", "left_anti"))
     pairs = block_pairs(rest, lookup)
     longer = F.greatest(F.char_length("address_key"), F.char_length("entry_key"))
     pairs = pairs.withColumn("match_score", _score(F.levenshtein("address_key", "entry_key"), longer))
-    weak = best_per_location(pairs)
-    best = strong.unionByName(weak)
+    best = best.unionByName(best_per_location(pairs))
     return keys.select("line_no").join(best, "line_no", "left").select(
         "line_no", F.col("matched_geo_id").alias("best_geo_id"), F.col("match_score").alias("best_score"))
 

@@ -229,3 +229,31 @@ def test_cascade_equals_brute_force(spark, odd_dir):
     got = {r.line_no: (r.match_method, r.matched_geo_id, r.match_score, r.latitude)
            for r in matching.match_cascade(locs, lookup).collect()}
     assert got == want
+
+
+def test_score_bounds_settle_most_pairs_without_the_scorer(spark, mid_dir):
+    t = Inputs(spark, mid_dir)
+    geocoded = t.geocoded().withColumns({"postcode": fuzzy.postcode_from_text("geocode_query"), "full_address": F.col("geocode_query")})
+    texts = matching.location_keys(t.shared_locations()).dropDuplicates(["education_sector", "postcode_vest", "address_key"])
+    pairs = fuzzy.bounded_pairs(texts, matching.coordinate_lookup(geocoded), 0)
+    every = pairs.select("address_key", "entry_key", "least", "most").collect()
+    assert all(r.least <= fuzzy.weighted_score(r.address_key, r.entry_key) <= r.most for r in every)
+    _, open_ = fuzzy.undecided_pairs(pairs.where("most >= 85"))
+    assert open_.count() < 0.2 * len(every) and len(every) > 1_000
+
+
+def test_only_locations_with_nothing_alike_are_compared_with_their_whole_postcode(spark, monkeypatch):
+    streets = [f"{a}{b}straat {n}" for a in ("kerk", "molen", "haven") for b in ("", "veld", "dijk") for n in range(1, 60)]
+    entries = spark.createDataFrame([(i, "higher", "1234AB", a, 52.0, 5.0) for i, a in enumerate(streets)],
+                                    "geo_id long, education_sector string, postcode string, full_address string, latitude double, longitude double")
+    asked = ["kerkstraat 9x", "molenstr 7 a b", "havendijk 12", "zzz", "qqqq 1"]
+    locations = spark.createDataFrame([(i, "higher", "1234AB", a) for i, a in enumerate(asked)],
+                                      "line_no long, education_sector string, postcode_vest string, full_address string")
+    compared, block_pairs = [], matching.block_pairs
+    monkeypatch.setattr(matching, "block_pairs", lambda keys, lookup: compared.extend(keys.collect()) or block_pairs(keys, lookup))
+    lookup = matching.coordinate_lookup(entries)
+    found = {r.line_no: r.best_score for r in matching.best_candidate(locations, lookup).collect()}
+    keys = {r.line_no: r.address_key for r in matching.location_keys(locations).collect()}
+    best = {i: max(100 * (1 - levenshtein(k, e.address_key) / max(len(k), len(e.address_key))) for e in lookup.collect()) for i, k in keys.items()}
+    assert found == pytest.approx(best)
+    assert {r.line_no for r in compared} == {i for i, score in best.items() if score < 70} and len(compared) < len(asked)
