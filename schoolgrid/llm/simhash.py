@@ -7,12 +7,18 @@ differ in at most one or in none.  In a segment of 23 bits the anchors are the
 fingerprint goes to every anchor within 3 + 1 bits, so it meets each partner at
 the partner's nearest anchor.  The last segment must agree, so every word is an
 anchor there, with radius 0.  Fingerprints are compared per anchor.
+
+Many fingerprints crowd the anchors, so these are divided.  The bits outside the
+anchor's segment are cut into 4 + n parts; partners differ in at most 4 bits, so
+they agree in n of the parts.  A fingerprint goes to one place for each choice of
+n parts, and meets only those that have the same bits there.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +43,8 @@ RADIUS = 3
 # Rows that one call compares, about; an anchor with more than ANCHOR_ROWS is compared in parts.
 GROUP_ROWS = 10_000
 ANCHOR_ROWS = 32_768
+# Fingerprints that an anchor has on average before anchors are divided further.
+CROWD_ROWS = 4_096
 
 
 def fingerprint(text: str, width: int) -> int:
@@ -118,17 +126,41 @@ def anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(keys), np.concatenate(nearest)
 
 
-def _to_anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def divisions(agree: int) -> list[list[tuple[int, int]]]:
+    """For each segment, the bits to keep and a number, for every choice of so many agreeing parts of the other bits."""
+    out = []
+    for first, width, _ in SEGMENTS:
+        others = [bit for bit in range(64) if not first <= bit < first + width]
+        parts = [sum(1 << bit for bit in others[k::MOST_BITS + agree]) for k in range(MOST_BITS + agree)]
+        out.append([(sum(chosen), number) for number, chosen in enumerate(itertools.combinations(parts, agree))])
+    return out
+
+
+def parts_to_agree(n_prints: int) -> int:
+    """How many parts must agree, so that an anchor has about CROWD_ROWS of this many fingerprints at most."""
+    rows, agree = n_prints * len(_golay_errors(RADIUS + 1)[0][0]) / (1 << 12), 0
+    while rows / 2 ** (41 * agree / (MOST_BITS + agree)) > CROWD_ROWS and agree < MOST_BITS:
+        agree += 1
+    return agree
+
+
+def _to_anchors(frames: Iterator[pd.DataFrame], agree: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        place, key, nearest = anchors(frame["fingerprint"].to_numpy().view(np.uint64))
-        yield pd.DataFrame({"anchor": key, "nearest": nearest, "node": frame["node"].to_numpy()[place],
-                            "fingerprint": frame["fingerprint"].to_numpy()[place]})
+        prints, node = frame["fingerprint"].to_numpy(), frame["node"].to_numpy()
+        place, key, nearest = anchors(prints.view(np.uint64))
+        for segment, choices in enumerate(divisions(agree)):
+            here = key >> 32 == segment
+            at = place[here]
+            for mask, number in choices:
+                yield pd.DataFrame({"anchor": key[here] | number << 40, "agreed": prints[at] & np.uint64(mask).astype(np.int64),
+                                    "nearest": nearest[here], "node": node[at], "fingerprint": prints[at]})
 
 
 def _compare(rows: pd.DataFrame, most_bits: int) -> pd.DataFrame:
     """Links within each anchor, as few as connect what is linked there."""
-    rows = rows.sort_values(["anchor", "place"], ignore_index=True)
-    key = rows[["anchor", "place"]].to_numpy()
+    key_columns = ["anchor", "agreed", "place"]
+    rows = rows.sort_values(key_columns, ignore_index=True)
+    key = rows[key_columns].to_numpy()
     prints, node, parent = rows["fingerprint"].to_numpy().view(np.uint64), rows["node"].to_numpy(), np.arange(len(rows))
     own, other = (rows["own"] & rows["nearest"]).to_numpy(), rows["other"].to_numpy()
     starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(1)])
@@ -155,10 +187,12 @@ def similar_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataF
         raise ValueError(f"fingerprints can be compared up to {MOST_BITS} differing bits")
     n_rows = prints.count()
     spread = prints.repartition(prints.sparkSession.sparkContext.defaultParallelism) if n_rows else prints
-    placed = spread.mapInPandas(_to_anchors, "anchor long, nearest boolean, node long, fingerprint long")
-    placed = in_parts(placed, ["anchor"], "fingerprint", ANCHOR_ROWS)
-    groups = 1 + n_rows * 12 // GROUP_ROWS
-    return (placed.groupBy(F.pmod(F.xxhash64("anchor", "place"), F.lit(groups)).alias("bucket"))
+    agree = parts_to_agree(n_rows)
+    placed = spread.mapInPandas(lambda frames: _to_anchors(frames, agree),
+                                "anchor long, agreed long, nearest boolean, node long, fingerprint long")
+    placed = in_parts(placed, ["anchor", "agreed"], "fingerprint", ANCHOR_ROWS)
+    groups = 1 + n_rows * 12 * math.comb(MOST_BITS + agree, agree) // GROUP_ROWS
+    return (placed.groupBy(F.pmod(F.xxhash64("anchor", "agreed", "place"), F.lit(groups)).alias("bucket"))
             .applyInPandas(lambda rows: _compare(rows, most_bits), "a long, b long"))
 
 

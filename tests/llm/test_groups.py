@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from schoolgrid.llm import chat
+from schoolgrid.llm import simhash as simhash_groups
 from schoolgrid.llm.crowds import in_parts
 from schoolgrid.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from schoolgrid.llm.simhash import drop_near_duplicates, near_duplicates
@@ -45,6 +46,26 @@ def test_every_pair_of_a_crowded_key_meets_once(spark):
     assert seen == collections.Counter((a, b) for a in range(50) for b in range(50) if (a % 4 == 0) == (b % 4 == 0))
 
 
+@pytest.mark.parametrize("crowd_rows, agree", [(4_096, 0), (3, 1), (0.01, 2)])
+def test_similar_fingerprints_meet_however_anchors_are_divided(spark, monkeypatch, crowd_rows, agree):
+    monkeypatch.setattr(simhash_groups, "CROWD_ROWS", crowd_rows)
+    draw = random.Random(12)
+    prints = [draw.getrandbits(64) for _ in range(1_500)]
+    for p in prints[:1_000]:
+        prints.append(p ^ sum(1 << b for b in draw.sample(range(64), draw.choice([1, 3, 4, 4, 4, 5]))))
+    assert simhash_groups.parts_to_agree(len(prints)) == agree
+    rows = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)], "node long, fingerprint long")
+    array = np.array(prints, np.uint64)
+    near = np.argwhere(np.triu(np.bitwise_count(array[:, None] ^ array) <= 4, 1)).tolist()
+    found = [(r.a, r.b) for r in simhash_groups.similar_fingerprints(rows).collect()]
+    assert len(near) > 700 and groups_of(range(len(prints)), found) == groups_of(range(len(prints)), near)
+
+
+def test_anchors_hold_few_fingerprints_of_very_many():
+    for n in (10 ** 6, 10 ** 8, 10 ** 10):
+        assert n * 6 / 4_096 / 2 ** (41 * (k := simhash_groups.parts_to_agree(n)) / (4 + k)) <= simhash_groups.CROWD_ROWS
+
+
 @pytest.fixture(scope="module")
 def copies(spark):
     """Made-up documents with copies that differ in white space, repeated rows, and rows without id or text."""
