@@ -231,7 +231,8 @@ def match_cascade(locations: DataFrame, lookup: DataFrame, threshold: int = THRE
 
     An exact hit wins even when its coordinates are null (no fall-through).
     """
-    j = _exact_join(location_keys(locations), lookup)
+    # Written once: both the result and the search for the misses begin here.
+    j = materialize(_exact_join(location_keys(locations), lookup))
     misses = j.where(~F.col("matched")).select("line_no", "education_sector", "postcode_vest", "address_key")
     found = ["matched_geo_id", "match_score", "latitude", "longitude"]
     best = fuzzy_best(misses, lookup, threshold).select("line_no", F.struct(*found).alias("fuzzy"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
-from test_functions import register
+from test_functions import code_book, register
 
 from schoolgrid.operators import classify as C
 from schoolgrid.operators import cleaning, dedupe, reports
@@ -15,7 +15,7 @@ AS_OF = dt.date(2025, 1, 21)
 
 
 def _clean(spark, rows):
-    book = C.default_codebook(spark)
+    book = code_book(spark)
     return cleaning.clean_organizations(register(spark, rows), book, AS_OF), book
 
 

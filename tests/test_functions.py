@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -11,11 +12,16 @@ from schoolgrid.functions import status as ST
 from schoolgrid.functions import text as TX
 from schoolgrid.operators import classify as C
 from schoolgrid.operators import cleaning, profile
-from schoolgrid.sources.tables import REGISTER_SCHEMA, REGISTER_TEXT_COLUMNS
+from schoolgrid.sources.tables import REGISTER_SCHEMA, REGISTER_TEXT_COLUMNS, read_codebook
 
 AS_OF = dt.date(2025, 1, 21)
 
 
+def code_book(spark):
+    """The code book of the test tables."""
+    return read_codebook(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "soort_codes.parquet"))
+
+
 def register(spark, rows: list[dict]):
     """A register with the declared schema; unspecified fields are null."""
     full = [(i + 1, *[r.get(c) for c in REGISTER_TEXT_COLUMNS], None) for i, r in enumerate(rows)]
@@ -85,7 +91,7 @@ def test_lifetime_functions(spark):
 
 
 def test_classification_of_unknown_and_iloc(spark):
-    book = C.default_codebook(spark)
+    book = code_book(spark)
     reg = register(spark, [{"code_soort": "ILOC"}, {"code_soort": "ZZ1"}, {"code_soort": None},
                            {"code_soort": "bas"}, {"code_soort": " VOS"}])
     out = C.classify_organizations(reg, book).orderBy("line_no")
@@ -100,7 +106,7 @@ def test_classification_of_unknown_and_iloc(spark):
 
 
 def test_facility_label_uses_splitting_sector(spark):
-    book = C.default_codebook(spark)
+    book = code_book(spark)
     clean = cleaning.clean_organizations(register(spark, [{"code_soort": "ILOC"}, {"code_soort": "BAS"},
                                                           {"code_soort": "XX"}]), book, AS_OF)
     out = C.facility_type(clean, book).orderBy("line_no")
@@ -127,4 +133,4 @@ def test_filter_by_code_list_is_exact(spark):
     reg = register(spark, [{"code_soort": "ROC"}, {"code_soort": "ROC "}, {"code_soort": None},
                            {"code_soort": "VAK"}])
     assert sorted(one(C.filter_by_codes(reg, ["ROC", "VAK"]), "line_no")) == [1, 4]
-    assert sorted(one(C.filter_by_sector_codes(reg, C.default_codebook(spark), "vocational"), "line_no")) == [1, 4]
+    assert sorted(one(C.filter_by_sector_codes(reg, code_book(spark), "vocational"), "line_no")) == [1, 4]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from schoolgrid import queries as Q
-from schoolgrid.operators import dedupe
+from schoolgrid.operators import dedupe, matching, reports
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -14,10 +14,26 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["clean_organizations", "sector_locations", "match_cascade", "lifetime_fields",
-                                  "audit_codes", "organization_summary", "geocode_with_provider",
-                                  "geocode_gazetteer", "late_changes", "sort_by_recency"])
-def test_no_python_in_native_queries(spark, small_dir, name):
+# Plans as the queries run them, before any of their steps is written.
+STEPS = {
+    "clean": lambda t: t.clean(),
+    "sector tables": lambda t: t.locations(),
+    "lifetimes": lambda t: t.lifetimes(),
+    "exact match": lambda t: matching.match_exact(t.locations(), t.lookup()),
+    "similar addresses": lambda t: matching.fuzzy_best(matching.location_keys(t.locations()), t.lookup()),
+    "audit": lambda t: reports.audit_cells(t.register(), t.book()),
+}
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_steps_stay_native(spark, small_dir, step):
+    text = plan(STEPS[step](Q.Inputs(spark, small_dir)))
+    assert "org_register.parquet" in text
+    assert not any(node in text for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("name", ["geocode_with_provider", "geocode_gazetteer", "late_changes"])
+def test_queries_stay_native(spark, small_dir, name):
     text = plan(getattr(Q, name)(spark, small_dir))
     assert not any(node in text for node in PYTHON_NODES)
 
