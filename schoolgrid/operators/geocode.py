@@ -26,6 +26,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,14 +34,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolgrid.functions import text as TX
-from schoolgrid.session import Folder
+from schoolgrid.session import Folder, materialize
 
 MAX_ATTEMPTS = 3
 TERMINAL = ("ok", "error")
 # Pause, in seconds, before the call that follows a reply with this outcome.
 PAUSE_AFTER = {"timeout": 1.0, "quota": 60.0}
 POLL_SECONDS = 0.5
-# Queries whose results are kept at a time: so many at most are asked for again after a stop.
+# Queries whose results are kept at a time: about so many at most are put to a live service again after a stop.
 QUERIES_AT_ONCE = 20_000
 
 CALL_LOG_SCHEMA = T.StructType([
@@ -94,7 +95,12 @@ def resolve_replies(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFra
 
 
 class RecordedService:
-    """A service replayed from its recorded replies: call n of a query gets reply n."""
+    """A service replayed from its recorded replies: call n of a query gets reply n.
+
+    Every slice of queries reads the whole record, so there are few slices however many queries.
+    """
+
+    most_slices = 4
 
     def __init__(self, replies: DataFrame):
         self.replies = replies.select("query", "reply_id", "outcome", "latitude", "longitude")
@@ -197,6 +203,8 @@ class LiveService:
     injectable for tests.
     """
 
+    most_slices: ClassVar[int | None] = None  # the calls of a slice outweigh all else
+
     call: Callable[[str], tuple[str, float | None, float | None]]
     journal: CallJournal | None = None
     partitions: int = 8
@@ -274,16 +282,23 @@ def geocode_queries(queries: DataFrame, service, answered: DataFrame | None = No
 def answer_queries(queries: DataFrame, service, answered_path: str, at_once: int = QUERIES_AT_ONCE) -> DataFrame:
     """Ask the service for the queries that answered_path has no result for; returns all results kept there.
 
-    Queries are sent in slices of about ``at_once``, and the results of each
-    are kept before the next, so a later run goes on from there.
+    Queries are sent in slices of about ``at_once``, or in as many as the
+    service allows, and the results of each are kept before the next, so a
+    later run goes on from there.  The queries still to be sent are found once
+    for all slices.
     """
     spark = queries.sparkSession
     answered = read_results(spark, answered_path)
-    queries = queries.select("query").distinct()
-    slices = max(1, -(-queries.count() // at_once))
+    todo = queries.select("query").where(F.col("query").isNotNull()).distinct()
+    if answered is not None:
+        todo = todo.join(answered.select("query"), "query", "left_anti")
+    todo = materialize(todo)
+    slices = max(1, -(-todo.count() // at_once))
+    if service.most_slices:
+        slices = min(slices, service.most_slices)
     for i in range(slices):
-        part = queries.where(F.pmod(F.xxhash64("query"), F.lit(slices)) == i)
-        geocode_queries(part, service, answered).write.mode("append").parquet(answered_path)
+        part = todo.where(F.pmod(F.xxhash64("query"), F.lit(slices)) == i)
+        geocode_queries(part, service).write.mode("append").parquet(answered_path)
     return read_results(spark, answered_path)
 
 

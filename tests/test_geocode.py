@@ -122,6 +122,16 @@ def test_a_stopped_geocoding_job_goes_on_from_its_answers(spark, small_dir, scra
     assert done.locations.count() == locations.where("education_sector != 'primary'").count()
 
 
+def test_a_record_of_replies_is_read_a_few_times_however_many_queries(spark, scratch):
+    # Made-up queries and replies.
+    replies = spark.createDataFrame([(f"q{i}", i, "ok", 52.0, 4.0) for i in range(60)], LOG)
+    service = CountedReplies(replies, 1_000)
+    queries = replies.select("query")
+    found = geocode.answer_queries(queries, service, f"{scratch}/answers", at_once=2)
+    assert sorted(service.sent) == sorted(r.query for r in found.collect()) == sorted(f"q{i}" for i in range(60))
+    assert 1 < 1_000 - service.left <= 4
+
+
 class Clock:
     """A made-up clock that only sleeping moves."""
 

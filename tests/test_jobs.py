@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from schoolgrid.functions import dates as D
 from schoolgrid.operators import cleaning, dedupe, geocode, profile
 from schoolgrid.plans import jobs
-from schoolgrid.plans.snapshots import snapshot_map_points
+from schoolgrid.plans.snapshots import each_day, snapshot_locations, snapshot_map_points
 from schoolgrid.queries import Inputs
+from schoolgrid.sources.tables import REGISTER_SCHEMA
 
 AS_OF = dt.date(2025, 1, 21)
 
@@ -108,3 +109,18 @@ def test_yearly_layers_equal_a_run_over_the_records_valid_then(spark, small_dir,
             points = jobs.refine(locations, t.book(), jobs.geocoded_lookup(geo.locations), day)
             want += Counter(map(str, points.select(F.lit(day).alias("snapshot_day"), "*").collect()))
         assert found == want and len(want) > 20
+
+
+def test_a_record_is_kept_once_for_all_days_on_which_it_is_the_latest(spark, small_dir):
+    # Made-up records of one address; each is later opened than the one before.
+    def record(line_no, opened, begin, end):
+        given = {"line_no": line_no, "code_soort": "VOS", "naam_straat_vest": "Laan", "nr_huis_vest": "1", "postcode_vest": "1234AB",
+                 "dt_in_bedrijf": opened, "dt_begin_record": begin, "dt_einde_record": end}
+        return tuple(given.get(c) for c in REGISTER_SCHEMA.names)
+
+    register = spark.createDataFrame([record(1, "01-01-1990", "01-01-2000", None), record(2, "01-01-1995", "01-01-2013", "31-12-2014"),
+                                      record(3, "01-01-1999", None, None), record(4, "01-01-1980", "01-01-2000", None)], REGISTER_SCHEMA)
+    days = [dt.date(year, 12, 31) for year in range(2012, 2017)]
+    kept = snapshot_locations(register, Inputs(spark, small_dir).book(), days)
+    assert sorted(r.line_no for r in kept.collect()) == [1, 2]
+    assert {r.snapshot_day.year: r.line_no for r in each_day(kept).collect()} == {2012: 1, 2013: 2, 2014: 2, 2015: 1, 2016: 1}
