@@ -6,12 +6,14 @@ decides ties later on, so it is fixed once, in a written table.
 
 from __future__ import annotations
 
+import functools
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolgrid.sources import tables as S
+from schoolgrid.sources.csv_records import numbered_records
 
 # Texts that stand for a missing value, quoted or not.
 MISSING = [
@@ -35,24 +37,13 @@ def load_register_files(spark: SparkSession, path: str, out_dir: str, missing: l
     columns, also from file to file; a file that lacks a required column is
     refused.  All fields stay text as written, but for the texts in missing.
 
-    A file whose values span lines is read by one task from start to end, so
-    its rows get ascending ids there; the row counts of the files before it
-    turn them into positions.  Those counts are kept as the table files.
+    A large file is read by many tasks, also where its values span lines.
     """
-    parts = []
-    for files in _by_header(spark, path).values():
-        part = S.read_text_csv(spark, files, S.REGISTER_TEXT_COLUMNS, rename=str.lower, with_file=True)
-        parts.append(part.withColumn("place", F.monotonically_increasing_id()))
-    read = parts[0]
-    for part in parts[1:]:
-        read = read.unionByName(part)
-    read = S.write_parquet(read, f"{out_dir}/as_delivered")
-
-    before = F.sum("records").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
-    files = (read.groupBy("file").agg(F.count(F.lit(1)).alias("records"), F.min("place").alias("first_place"))
-             .withColumn("records_before", F.coalesce(before, F.lit(0))))
-    files = S.write_parquet(files, f"{out_dir}/files")
-
-    number = F.col("records_before") + F.col("place") - F.col("first_place") + 1
+    layouts = _by_header(spark, path)
+    fields = [S.text_csv_fields("text", headers, S.REGISTER_TEXT_COLUMNS, path=files, rename=str.lower)
+              for headers, files in layouts.items()]
+    records = numbered_records(spark, list(layouts.values()), out_dir)
+    parts = [records.where(F.col("layout") == layout).select("record_no", read) for layout, read in enumerate(fields)]
     texts = [F.when(~F.col(c).isin(missing), F.col(c)).alias(c) for c in S.REGISTER_TEXT_COLUMNS]
-    return S.write_parquet(read.join(files, "file").select(number.alias("record_no"), *texts), f"{out_dir}/register")
+    register = functools.reduce(DataFrame.unionByName, [part.select("record_no", *texts) for part in parts])
+    return S.write_parquet(register, f"{out_dir}/register")

@@ -81,6 +81,33 @@ def test_delivered_files_number_their_records_in_path_order(spark, scratch):
     assert [r.code_soort for r in rows[-2:]] == ["VOS", None]
 
 
+def test_a_large_delivered_file_is_read_by_many_tasks(spark, scratch):
+    folder = os.path.join(scratch, "delivery")
+    # Made-up names: over many lines, with blank ones, with quotes, and one that looks like the end of a record.
+    names = ["plain", "two\nlines", 'three\n\n"lines", and more', "a,b\n" * 60 + "end", '"', 'v,v\n"v","v', ' "padded" ']
+    records = [{"naam_volledig": f"{names[i % len(names)]}{i}"} for i in range(400)]
+    delivered(folder, "a.csv", S.REGISTER_TEXT_COLUMNS, *records)
+    with open(os.path.join(folder, "a.csv"), "a") as f:  # a quote within an unquoted field is a sign like others
+        f.write("\n" + ",".join(['12" v'] * len(S.REGISTER_TEXT_COLUMNS)) + "\n" + ",".join(["last"] * len(S.REGISTER_TEXT_COLUMNS)) + "\n")
+    with open(os.path.join(folder, "a.csv"), newline="") as f, open(os.path.join(folder, "b.csv"), "w", newline="") as other:
+        other.write(f.read().replace("\n", "\r\n"))
+    plain = [[r.naam_volledig for r in S.read_text_csv(spark, os.path.join(folder, name), S.REGISTER_TEXT_COLUMNS, rename=str.lower).collect()]
+             for name in ("a.csv", "b.csv")]
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 1000)
+    try:
+        rows = load_register_files(spark, folder, os.path.join(scratch, "loaded")).orderBy("record_no").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert [r.record_no for r in rows] == list(range(1, 805))
+    assert [r.naam_volledig for r in rows] == plain[0] + plain[1]
+    assert plain[0] == [r["naam_volledig"] for r in records] + ['12" v', "last"]
+    assert {r.code_stand_record for r in rows} == {"v", '12" v', "last"}
+    lines = spark.read.parquet(os.path.join(scratch, "loaded", "lines"))
+    assert lines.groupBy("file", "block").count().count() > 20
+
+
 def test_a_delivered_file_without_a_required_column_is_refused(spark, scratch):
     folder = os.path.join(scratch, "delivery")
     delivered(folder, "a.csv", S.REGISTER_TEXT_COLUMNS, {})
