@@ -51,3 +51,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     read_schema = text[text.index("ReadSchema: struct<"):].split(">", 1)[0]
     assert "naam_volledig" not in read_schema and "internetadres" not in read_schema
     assert "naam_straat_vest" in read_schema
+
+
+def test_dates_are_cast_without_a_date_pattern(spark, small_dir):
+    text = plan(Q.Inputs(spark, small_dir).clean())
+    assert "gettimestamp" not in text.lower() and "as date" in text.lower()
