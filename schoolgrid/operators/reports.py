@@ -53,15 +53,17 @@ def _bool_text(c: str) -> Column:
 
 def organization_summary(clean: DataFrame) -> DataFrame:
     """Clean register: total, per sector ('' included), per sector and activity, missing key fields."""
-    s = F.col("education_sector")
+    fields = ("nr_administratie", "code_soort", "postcode_vest")
+    # Few rows differ in what is counted, so equal ones are counted before they are put into cells.
+    alike = clean.groupBy("education_sector", "is_active", *[TX.is_blank(c).cast("long").alias(c) for c in fields]).agg(F.count(F.lit(1)).alias("n"))
+    s, n = F.col("education_sector"), F.col("n")
     cells = [
-        cell("total"),
-        cell("by_sector", s),
-        cell("by_sector_activity", s, _bool_text("is_active")),
-        *[cell("missing", None, F.lit(c), None, TX.is_blank(c).cast("long"))
-          for c in ("nr_administratie", "code_soort", "postcode_vest")],
+        cell("total", weight=n),
+        cell("by_sector", s, weight=n),
+        cell("by_sector_activity", s, _bool_text("is_active"), weight=n),
+        *[cell("missing", None, F.lit(c), None, F.col(c) * n) for c in fields],
     ]
-    return sum_cells(clean, cells)
+    return sum_cells(alike, cells)
 
 
 def programme_summary(programmes: DataFrame) -> DataFrame:

@@ -181,15 +181,17 @@ def geocoded_lookup(geocoded: DataFrame) -> DataFrame:
     return matching.coordinate_lookup(g)
 
 
-def map_points(locations: DataFrame, book: DataFrame, coordinates: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Every sector location with lifetime fields and its coordinates, if any."""
+def map_points(locations: DataFrame, book: DataFrame, coordinates: DataFrame | None, as_of: _dt.date) -> DataFrame:
+    """Every sector location with lifetime fields and its coordinates, if any; without coordinates they are null."""
     life = lifetime.lifetime_fields(locations, book, as_of)
+    if coordinates is None:
+        return life.withColumns({c: F.lit(None).cast("double") for c in COORDINATE_COLUMNS}).select(*REFINED_COLUMNS)
     return life.join(coordinates.select("line_no", *COORDINATE_COLUMNS), "line_no", "left").select(*REFINED_COLUMNS)
 
 
 def refine(locations: DataFrame, book: DataFrame, lookup: DataFrame | None, as_of: _dt.date) -> DataFrame:
     """Map points: every sector location with lifetime fields and matched coordinates."""
-    return map_points(locations, book, matching.attach_coordinates(locations, lookup), as_of)
+    return map_points(locations, book, matching.attach_coordinates(locations, lookup) if lookup is not None else None, as_of)
 
 
 def for_each_sector(work: Callable[[str], Result], at_once: int = 1) -> dict[str, Result]:
@@ -305,7 +307,7 @@ def register_to_map_points(spark: SparkSession, register_path: str, book_path: s
     def publish(sector: str) -> tuple[Stage, Stage]:
         rows = locations.where(F.col("education_sector") == sector)
         if sector == matching.PRIMARY:
-            made_from, coordinates = [sectors], matching.attach_coordinates(rows, None)
+            made_from, coordinates = [sectors], None
         else:
             found = run.stage(f"geocoded_locations/{sector}", [sectors], lambda: geocoded(rows))
             run.stage(f"geocode_coverage/{sector}", [found], lambda: profile.geocode_coverage(found.table))

@@ -6,6 +6,8 @@ import pytest
 
 from schoolgrid import queries as Q
 from schoolgrid.operators import dedupe, matching, reports
+from schoolgrid.plans import jobs
+from schoolgrid.session import materialize
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -53,6 +55,13 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "naam_straat_vest" in read_schema
 
 
+def test_points_without_coordinates_are_made_without_a_join(spark, small_dir):
+    t = Q.Inputs(spark, small_dir)
+    points = jobs.refine(materialize(t.locations()), t.book(), None, Q.AS_OF)
+    assert "Exchange hashpartitioning" not in plan(points)
+    assert points.where("latitude IS NULL AND longitude IS NULL").count() == t.locations().count()
+
+
 def test_dates_are_cast_without_a_date_pattern(spark, small_dir):
     text = plan(Q.Inputs(spark, small_dir).clean())
     assert "gettimestamp" not in text.lower() and "as date" in text.lower()
